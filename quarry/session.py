@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", app: str = "quarry", shuffle_partiti
     """
     b = (SparkSession.builder.master(master).appName(app)
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -80,3 +81,32 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str):
     """Read one Parquet table from a folder of tables."""
     return spark.read.parquet(table_path(root, name))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for pandas UDFs).
+
+    Zips the package into the shared folder and registers it with
+    ``addPyFile``, once per Spark application.  A cluster that already has the
+    package installed on every executor loses nothing but one small upload.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    ws = new_workspace(spark, "pyfiles")
+    local_dir = ws if "://" not in ws or ws.startswith("file:") else tempfile.mkdtemp(prefix="quarry-zip-")
+    local_zip = os.path.join(local_dir.replace("file:", ""), "quarry.zip")
+    with zipfile.ZipFile(local_zip, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(local_zip)
+    _SHIPPED.add(app)
