@@ -72,7 +72,10 @@ def _norm(v, digits: int):
         except (ValueError, AttributeError):
             pass
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat(sep=" ")
+        v = v.replace(tzinfo=None)
+        if v.time() == dt.time(0):
+            return v.date().isoformat()
+        return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "isoformat"):
