@@ -76,10 +76,10 @@ def iso_week_monday(col) -> Column:
     return F.date_add(week1_monday, (w - 1) * 7)
 
 
-def minutes_between(start, end) -> Column:
-    """Minute boundaries crossed from ``start`` to ``end`` (10:00:59 to 10:01:01 is 1;
-    negative when ``end`` is earlier)."""
-    return F.timestampdiff("MINUTE", F.date_trunc("minute", _c(start)), F.date_trunc("minute", _c(end)))
+def minutes_between(start: str, end: str) -> Column:
+    """Minute boundaries crossed from column ``start`` to column ``end``
+    (10:00:59 to 10:01:01 is 1; negative when ``end`` is earlier)."""
+    return F.expr(f"timestampdiff(MINUTE, date_trunc('minute', `{start}`), date_trunc('minute', `{end}`))")
 
 
 def to_local_time(ts, zone: str = "America/Los_Angeles") -> Column:
