@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import concat_fields
 from quarry.session import new_workspace, read_table
 from quarry.sources import tables as T
+from quarry.streaming.jobs import land_feed, stream_file_arrivals, stream_upsert
 
 NULL_MARK = "\\N"  # the feeds' spelling of a missing value
 
@@ -463,6 +464,69 @@ def weekly_drop_windows(spark: SparkSession, root: str) -> DataFrame:
     return drop_windows(read_table(spark, root, "race_results").select("file_date"))
 
 
+# --------------------------------------------------------------------------- streaming forms
+
+
+def stream_lap_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Lap-time files ingested once each, as they arrive, into a Parquet sink."""
+    load = RacingLoad(spark, root, "stream_lap_arrivals")
+    laps = load.raw("lap_times")
+    landing = load.path("landing/lap_times")
+    land_feed(laps, landing, ["file_date"])
+    sink = load.path("raw/lap_times")
+
+    def rename(s: DataFrame) -> DataFrame:
+        return s.select(*[F.col(src).cast(t).alias(dst) for src, dst, t in LAP_COLUMNS], "ingestion_date")
+
+    stream_file_arrivals(spark, landing, laps.schema, sink, load.path("_checkpoints/lap_times"), rename)
+    return spark.read.parquet(sink).select(*[d for _, d, _ in LAP_COLUMNS], "ingestion_date")
+
+
+def results_stream_handler(load: RacingLoad, races: DataFrame, drivers: DataFrame, teams: DataFrame):
+    """The per-batch work of the streaming results load: merge the batch's
+    drops, re-present the races it touches, refresh their seasons' standings."""
+    spark = load.spark
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        upsert_drops(results_batch(batch), load.path("results"), ["result_id", "race_id"],
+                     load.path("_staging_results"), [F.col("driver_id").asc_nulls_last()])
+        results = spark.read.parquet(load.path("results"))
+        touched = batch.select(F.col("raceId").cast("bigint").alias("race_id")).distinct()
+        rows = presentation_rows(results.join(touched, "race_id", "left_semi"), races, drivers, teams)
+        T.upsert(rows, load.path("race_results"), ["race_id", "driver_id"], ["race_id"],
+                 load.path("_staging_presentation"), validate=False)
+        presentation = spark.read.parquet(load.path("race_results"))
+        refresh_standings(presentation, touched, load.path("driver_standings"), load.path("_staging_ds"),
+                          ["driver_id"], ["driver_name"])
+
+    return handle
+
+
+def stream_results_job(load: RacingLoad, drops_per_batch: int = 1, checkpoint: str | None = None) -> DataFrame:
+    spark = load.spark
+    races, drivers, teams = load.races(), load.drivers(), load.teams()
+    feed = load.raw("race_results")
+    landing = load.path("landing/race_results")
+    if not T.path_exists(spark, landing):
+        land_feed(feed, landing, ["file_date"])
+    stream_upsert(spark, landing, feed.schema, checkpoint or load.path("_checkpoints/results"),
+                  results_stream_handler(load, races, drivers, teams), max_files=drops_per_batch)
+    return spark.read.parquet(load.path("driver_standings")).select(
+        "race_year", "driver_id", "driver_name", "total_points", "number_wins", "rank")
+
+
+def stream_results_upsert(spark: SparkSession, root: str, drops_per_batch: int = 16) -> DataFrame:
+    """Results drops merged as a stream, driver standings refreshed per batch.
+
+    Each micro-batch takes whole drops (one file per drop); because the merge
+    is version-aware, batches of several drops, or drops arriving out of
+    order, end in the same tables as one drop at a time in date order.
+    """
+    return stream_results_job(RacingLoad(spark, root, "stream_results"), drops_per_batch)
+
+
 # --------------------------------------------------------------------------- DuckDB statements of the same results
 
 DRIVER_SEASON_LAPS_SQL = """

@@ -19,6 +19,7 @@ from quarry.functions.text import collated
 from quarry.operators.profile import max_lengths
 from quarry.session import new_workspace, read_table
 from quarry.sources import tables as T
+from quarry.streaming.jobs import file_stream, land_feed, stream_windows_to_table
 
 PARTITIONS = ["year", "month"]
 SILVER_RENAMES = {"VendorID": "vendor_id", "RatecodeID": "rate_code_id", "PULocationID": "pu_location_id",
@@ -214,6 +215,31 @@ def trips_transcode(spark: SparkSession, root: str, codec: str = "gzip") -> Data
     return T.transcode_parquet(spark, f"{root.rstrip('/')}/trips.parquet", dst, codec)
 
 
+def daily_windows(stream: DataFrame) -> DataFrame:
+    """Trips and fares per 24-hour window of pickup wall-clock time, from midnight."""
+    g = stream.groupBy(F.window("lpep_pickup_datetime", "24 hours").alias("w")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("fare_amount").cast("decimal(18,4)")).alias("fare"))
+    return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips",
+                    F.col("fare").cast("double").alias("fare_amount"))
+
+
+def trips_daily_windows_job(spark: SparkSession, landing: str, schema, sink: str, checkpoint: str,
+                            max_files: int | None = None) -> DataFrame:
+    s = file_stream(spark, landing, schema, max_files).select("lpep_pickup_datetime", "fare_amount")
+    stream_windows_to_table(spark, daily_windows(s), sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def stream_trip_daily_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming trip counts and fares per day window over the month folders as they arrive."""
+    ws = new_workspace(spark, "stream_trip_windows")
+    trips = _trips(spark, root)
+    landing = f"{ws}/landing/trip_data_green"
+    land_feed(trips, landing, PARTITIONS)
+    return trips_daily_windows_job(spark, landing, trips.schema, f"{ws}/windows", f"{ws}/_checkpoints/windows")
+
+
 # --------------------------------------------------------------------------- DuckDB statements of the same results
 
 TRIPS_SILVER_SQL = """
@@ -287,3 +313,10 @@ FROM taxi_zones z LEFT JOIN trips t ON t.PULocationID = z.location_id
 WHERE lower(strip_accents(z.zone)) = 'saint-eloi park'
 GROUP BY 1, 2, 3
 """
+
+STREAM_TRIP_DAILY_WINDOWS_SQL = """
+SELECT date_trunc('day', lpep_pickup_datetime) AS window_start,
+       date_trunc('day', lpep_pickup_datetime) + INTERVAL 1 DAY AS window_end, count(*) AS trips,
+       CAST(sum(CAST(fare_amount AS DECIMAL(18, 4))) AS DOUBLE) AS fare_amount
+FROM trips GROUP BY 1, 2
+"""
