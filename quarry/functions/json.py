@@ -24,11 +24,13 @@ def json_to_columns(df: DataFrame, col: str, schema: str, rename: dict[str, str]
 
 
 def json_explode(df: DataFrame, col: str, element_schema: str, outer: bool = False) -> DataFrame:
-    """One row per element of a JSON array of objects (``CROSS APPLY OPENJSON``).
+    """One row per element of a JSON array of objects (``CROSS APPLY OPENJSON``);
+    ``element_schema`` is DDL of the object's fields (``"a int, b string"``).
 
     An empty or unparseable array drops the parent row unless ``outer``.
     """
-    arr = F.from_json(F.col(col), f"array<{element_schema}>")
+    from pyspark.sql.types import ArrayType, StructType
+    arr = F.from_json(F.col(col), ArrayType(StructType.fromDDL(element_schema)))
     gen = F.inline_outer(arr) if outer else F.inline(arr)
     keep = [c for c in df.columns if c != col]
     return df.select(*keep, gen)

@@ -206,29 +206,42 @@ def ingest_manifest(spark: SparkSession, manifest: list[dict], raw_root: str, lo
     ``manifest`` entries hold ``source`` (path), ``format``, ``sink`` (name) and
     optional reader ``options``.  Returns one status row per entry.
     """
-    status = []
+    status = None
     clock = T.clock(now)
     for entry in manifest:
         src = spark.read.format(entry.get("format", "csv")).options(**entry.get("options", {})).load(entry["source"])
         out = f"{raw_root.rstrip('/')}/{entry['sink']}"
         src.withColumns({"load_id": F.lit(load_id), "load_time": clock}).write.mode("overwrite").parquet(out)
-        status.append((entry["sink"], entry["source"], out))
-    return spark.createDataFrame(status, "sink string, source string, path string")
+        written = spark.read.parquet(out).groupBy("load_id").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(entry["sink"]).alias("sink"), F.lit(entry["source"]).alias("source"), F.lit(out).alias("path"),
+            "load_id", "rows")
+        status = written if status is None else status.unionByName(written)
+    return status
 
 
-def validate_files(spark: SparkSession, paths_glob: str, n_columns: int = 13, min_bytes: int = 1024,
+def validate_files(spark: SparkSession, paths: list[str], n_columns: int = 13, min_bytes: int = 1024,
                    sep: str = "\t") -> DataFrame:
-    """Status per file of a folder: size and header width checks.
+    """Status per candidate file (or folder of part files): exists, size and
+    header width; ``ok`` only for files of at least ``min_bytes`` whose header
+    has exactly ``n_columns`` fields.
 
-    One ``binaryFile`` scan gives path and length; the header width is read
-    from the first line of each file.  ``ok`` is true only for files of at
-    least ``min_bytes`` whose header has exactly ``n_columns`` fields.
+    One ``binaryFile`` scan over the existing paths gives path, length and the
+    first line; absent paths get a status row without reading anything.
     """
-    files = spark.read.format("binaryFile").load(paths_glob).select("path", "length", "content")
-    first_line = F.split(F.decode(F.col("content"), "UTF-8"), "\n").getItem(0)
-    width = F.size(F.split(first_line, sep if sep != "\t" else "\t"))
-    return files.select("path", "length", width.alias("columns"),
-                        ((F.col("length") >= min_bytes) & (width == n_columns)).alias("ok"))
+    present = [p for p in paths if T.path_exists(spark, p)]
+    absent = spark.createDataFrame([(p,) for p in paths if p not in present], "source string")
+    status = absent.select("source", F.lit(False).alias("exists"), F.lit(None).cast("bigint").alias("length"),
+                           F.lit(None).cast("int").alias("columns"), F.lit(False).alias("ok"))
+    if not present:
+        return status
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+             .load(present).select("path", "length", "content"))
+    first_line = F.split(F.decode(F.substring("content", 1, 65536), "UTF-8"), "\n").getItem(0)
+    width = F.size(F.split(first_line, sep)).cast("int")
+    found = files.select(F.col("path").alias("source"), F.lit(True).alias("exists"), "length",
+                         width.alias("columns"),
+                         ((F.col("length") >= min_bytes) & (width == n_columns)).alias("ok"))
+    return found.unionByName(status)
 
 
 # --------------------------------------------------------------------------- DuckDB statements of the same results

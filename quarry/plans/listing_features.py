@@ -281,3 +281,109 @@ def listing_vif(spark: SparkSession, root: str) -> DataFrame:
 def linear_fit(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line of price on each numeric feature."""
     return M.linear_fit(_numeric(spark, root), "price", FEATURES)
+
+
+# --------------------------------------------------------------------------- stage tables
+
+AMENITY_TOP_K = 30
+VERIFICATION_TOP_K = 10
+# Skewed counts that get a log transform in the exploration table (with price).
+LOG_COLUMNS = ["accommodates", "bedrooms", "beds", "bathrooms", "minimum_nights", "maximum_nights",
+               "availability_30", "availability_60", "availability_90", "availability_365", "number_of_reviews",
+               "number_of_reviews_ltm", "reviews_per_month", "host_listings_count", "host_total_listings_count",
+               "host_response_rate", "host_acceptance_rate", "amenity_count"]
+EXCLUDED_ROOM_TYPES = ["Shared room", "Hotel room"]
+DATE_COLUMNS = ["host_since", "first_review", "last_review"]
+
+
+def prepare(raw: DataFrame) -> DataFrame:
+    """Feature preparation of raw listings.
+
+    Presence flags for free text; bedrooms inferred from the original name and
+    description where missing; bedrooms and beds filled with the rounded mean
+    of their property type, then bathrooms with the mean of their bedroom
+    count; price, host rates (missing rates become 0 after parsing) and t/f
+    flags parsed; bathroom text split into number and type; the commonest
+    amenities and verification methods as 0/1 columns.
+    """
+    df = raw.withColumn("price", F.regexp_replace("price", r"[$,]", "").try_cast("double"))
+    df = df.withColumn("bedrooms", F.coalesce(F.col("bedrooms"),
+                                              C.infer_count_from_text(["name", "description"])))
+    df = C.fill_group_mean(df, "bedrooms", "property_type")
+    df = C.fill_group_mean(df, "beds", "property_type")
+    baths, typ = C.parse_quantity_text(F.col("bathrooms_text"), F.col("room_type"), F.col("bedrooms"))
+    df = df.withColumn("bathrooms", baths).withColumn("bathroom_type", typ)
+    df = C.fill_group_mean(df.withColumn("bathrooms", F.col("bathrooms")), "bathrooms", "bedrooms", digits=1)
+    df = df.withColumns({c: F.coalesce(parse_percent(c), F.lit(0.0)) for c in HOST_RATES})
+    df = df.withColumns({c: parse_flag(c) for c in HOST_FLAGS})
+    df = df.withColumn("host_response_time", F.coalesce(F.nullif("host_response_time", F.lit("N/A")),
+                                                        F.lit("unknown")))
+    df = C.presence_flags(df, FREE_TEXT)
+    amen = json_string_list("amenities")
+    df = df.withColumn("__amen", amen).withColumn("amenity_count", F.size("__amen"))
+    df = C.multi_hot_wide(df, "__amen", C.top_items(df, "__amen", AMENITY_TOP_K), "amenity_")
+    ver = verification_lists(df).withColumnRenamed("items", "__ver")
+    df = df.join(ver, "id", "left")
+    df = C.multi_hot_wide(df, "__ver", C.top_items(ver, "__ver", VERIFICATION_TOP_K), "verification_")
+    return df.drop("__amen", "__ver", "amenities", "host_verifications", "bathrooms_text", "name")
+
+
+def prepare_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared listing features, written and read back."""
+    path = f"{new_workspace(spark, 'prepare_listings')}/listings_prepared"
+    prepare(_listings(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def explore(prepared: DataFrame) -> DataFrame:
+    """Exploration table: 3-sigma upper price cut, shared and hotel rooms
+    dropped, neighbourhood and bedroom-band figures attached, missing ratings
+    filled with the mean, and ``log_`` columns of price and 18 skewed counts."""
+    df = M.sigma_filter(prepared, "price", 3.0).filter(
+        ~F.coalesce(F.col("room_type").isin(*EXCLUDED_ROOM_TYPES), F.lit(False)))
+    df = df.withColumn("bedroom_band", C.bucketize(F.col("bedrooms"), [-1, 0, 1, 3, 1e9], BEDROOM_BAND_LABELS))
+    area = df.groupBy("neighbourhood_cleansed").agg(
+        F.avg("price").alias("area_price_avg"), F.avg("number_of_reviews").alias("area_reviews_avg"),
+        F.avg("review_scores_rating").alias("area_rating_avg"))
+    band = df.groupBy("bedroom_band").agg(F.avg("price").alias("band_price_avg"))
+    df = df.join(area, "neighbourhood_cleansed", "left").join(band, "bedroom_band", "left")
+    df = C.fill_mean(df, ["review_scores_rating"])
+    return C.log1p_columns(df, ["price"] + LOG_COLUMNS, replace=False)
+
+
+def explore_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Exploration table of prepared listings, written and read back."""
+    path = f"{new_workspace(spark, 'explore_listings')}/listings_explored"
+    explore(prepare(_listings(spark, root))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def model_matrix(explored: DataFrame, workspace: str) -> DataFrame:
+    """Model matrix: date parts, collinear features pruned against price,
+    ordinal response time, one-hot room type; correlation diagnostics
+    (pairs dropped, eigenvalues, VIF) written beside it."""
+    from quarry.functions.dates import date_parts
+    df = explored
+    for c in DATE_COLUMNS:
+        if c in df.columns:
+            df = date_parts(df, c).drop(c)
+    feats = [c for c in FEATURES if c in df.columns]
+    pairs = M.prune_collinear(df, "price", feats, 0.7)
+    dropped = sorted({r.dropped for r in pairs.select("dropped").collect()})
+    pairs.write.mode("overwrite").parquet(f"{workspace}/collinear_pairs")
+    kept = [c for c in feats if c not in dropped]
+    M.corr_eigenvalues(df, ["price"] + kept).write.mode("overwrite").parquet(f"{workspace}/eigenvalues")
+    M.vif(df, kept).write.mode("overwrite").parquet(f"{workspace}/vif")
+    df = df.drop(*dropped)
+    df = df.withColumn("host_response_time_code", C.ordinal_encode("host_response_time", RESPONSE_TIME_ORDER))
+    df = C.one_hot_wide(df, "room_type", "room_type_")
+    return df
+
+
+def listing_model_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Model matrix of explored listings, written with its diagnostics and read back."""
+    ws = new_workspace(spark, "listing_model_matrix")
+    explored_path = f"{ws}/listings_explored"
+    explore(prepare(_listings(spark, root))).write.mode("overwrite").parquet(explored_path)
+    model_matrix(spark.read.parquet(explored_path), ws).write.mode("overwrite").parquet(f"{ws}/model_matrix")
+    return spark.read.parquet(f"{ws}/model_matrix")

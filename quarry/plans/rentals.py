@@ -171,11 +171,11 @@ BEST_LAYOUTS_SQL = _CLEAN + """
              AND accommodates <= 2 * bedrooms
         GROUP BY 1, 2, 3, 4),
 h AS (SELECT *, revenue_grouped / nullif(accommodates, 0) / nb_properties AS revenue_per_head FROM g),
-k AS (SELECT *, CAST(row_number() OVER (PARTITION BY room_type, bedrooms, accommodates
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY room_type, bedrooms, accommodates
                      ORDER BY revenue_per_head DESC NULLS LAST, neighbourhood_cleansed ASC NULLS LAST) AS INT)
                 AS rank_in_layout FROM h)
 SELECT room_type, bedrooms, accommodates, rank_in_layout, neighbourhood_cleansed, revenue_per_head, nb_properties
-FROM k WHERE rank_in_layout <= 3
+FROM ranked WHERE rank_in_layout <= 3
 """
 
 LET_VERSUS_RENT_SQL = _CLEAN + """

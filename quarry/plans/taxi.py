@@ -320,3 +320,15 @@ SELECT date_trunc('day', lpep_pickup_datetime) AS window_start,
        CAST(sum(CAST(fare_amount AS DECIMAL(18, 4))) AS DOUBLE) AS fare_amount
 FROM trips GROUP BY 1, 2
 """
+
+PAYMENT_ELEMENT = "sub_type smallint, value string"
+
+
+def payment_type_lookup(lines: DataFrame) -> DataFrame:
+    """A JSON-lines payment-type lookup (``payment_type`` and an array
+    ``payment_type_desc`` of ``{sub_type, value}``) to one typed row per
+    sub-type; a type with an empty array yields no row."""
+    from quarry.functions.json import json_explode, json_value
+    rows = lines.select(json_value("value", "$.payment_type", "smallint").alias("payment_type"),
+                        F.get_json_object("value", "$.payment_type_desc").alias("desc"))
+    return json_explode(rows, "desc", PAYMENT_ELEMENT).withColumnRenamed("value", "payment_type_desc")
