@@ -387,3 +387,245 @@ def listing_model_matrix(spark: SparkSession, root: str) -> DataFrame:
     explore(prepare(_listings(spark, root))).write.mode("overwrite").parquet(explored_path)
     model_matrix(spark.read.parquet(explored_path), ws).write.mode("overwrite").parquet(f"{ws}/model_matrix")
     return spark.read.parquet(f"{ws}/model_matrix")
+
+
+# --------------------------------------------------------------------------- DuckDB statements of the same results
+
+_PRICED = "WITH l AS (SELECT * REPLACE (TRY_CAST(replace(replace(price, '$', ''), ',', '') AS DOUBLE) AS price) " \
+          "FROM listings)\n"
+# Unicode white space, spelled out for an engine whose \s is ASCII only.
+_WS = r"\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+
+
+def _has_text_sql(c: str) -> str:
+    return f"CAST(coalesce(regexp_matches({c}, '[^{_WS}]'), false) AS INT)"
+
+
+LISTING_PRESENCE_FLAGS_SQL = "SELECT id, " + ", ".join(
+    f"{_has_text_sql(c)} AS has_{c}" for c in FREE_TEXT) + " FROM listings"
+
+def _words_sql(c: str) -> str:
+    words = "|".join(C.NUMBER_WORDS)
+    m = f"lower(nullif(regexp_extract({c}, '(?i)\\b({words})\\s*{C.WORD_KEYWORD}\\b', 1), ''))"
+    return "CASE " + m + " " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in C.NUMBER_WORDS.items()) + " END"
+
+
+def _digits_sql(c: str) -> str:
+    return f"TRY_CAST(nullif(regexp_extract({c}, '(?i)(\\d+)\\s*{C.DIGIT_KEYWORD}\\b', 1), '') AS INT)"
+
+
+BEDROOM_TEXT_INFERENCE_SQL = f"""
+SELECT id, CAST(CASE WHEN coalesce(regexp_matches(name, '(?i)\\bstudio\\b'), false)
+                       OR coalesce(regexp_matches(description, '(?i)\\bstudio\\b'), false) THEN 0
+                  ELSE coalesce(greatest({_digits_sql('name')}, {_digits_sql('description')}),
+                                greatest({_words_sql('name')}, {_words_sql('description')})) END AS INT)
+       AS bedrooms_inferred
+FROM listings WHERE bedrooms IS NULL
+"""
+
+GROUP_MEAN_FILL_SQL = """
+WITH m AS (SELECT property_type, avg(bedrooms) AS mb, avg(beds) AS mbe FROM listings
+           WHERE property_type IS NOT NULL GROUP BY 1)
+SELECT l.id, l.property_type, CAST(coalesce(l.bedrooms, round_even(m.mb, 0)) AS INT) AS bedrooms_filled,
+       CAST(coalesce(l.beds, round_even(m.mbe, 0)) AS INT) AS beds_filled
+FROM listings l LEFT JOIN m ON l.property_type = m.property_type
+"""
+
+BATHROOM_TEXT_PARSE_SQL = """
+WITH b AS (SELECT id, room_type, bedrooms, bathrooms_text AS t,
+                  TRY_CAST(nullif(regexp_extract(bathrooms_text, '(\\d+(?:\\.\\d+)?)', 1), '') AS DOUBLE) AS num
+           FROM listings),
+c AS (SELECT *, coalesce(num, CASE WHEN t IN ('Shared half-bath', 'Private half-bath') THEN 0.5 END) AS baths,
+             CASE WHEN num IS NOT NULL AND
+                       contains(lower(regexp_extract(t, '(?s)\\d+(?:\\.\\d+)?\\s*(.*)', 1)), 'private')
+                  THEN 'private' ELSE 'shared' END AS t1 FROM b)
+SELECT id, baths AS bathrooms,
+       CASE WHEN baths IS NOT NULL AND bedrooms IS NOT NULL AND baths >= bedrooms THEN 'private'
+            WHEN room_type = 'Entire home/apt' THEN 'private' ELSE t1 END AS bathroom_type
+FROM c
+"""
+
+_AMENITY_ITEMS = f"""
+a AS (SELECT id, CASE WHEN json_valid(amenities) AND json_type(amenities) = 'ARRAY'
+                      THEN CAST(amenities AS JSON)::VARCHAR[] END AS items FROM listings),
+e AS (SELECT DISTINCT id, regexp_replace(x, '^[{_WS}]+|[{_WS}]+$', '', 'g') AS item
+      FROM (SELECT id, unnest(items) AS x FROM a)),
+i AS (SELECT * FROM e WHERE item IS NOT NULL AND item <> '')
+"""
+
+AMENITY_COUNTS_SQL = "WITH " + _AMENITY_ITEMS + "SELECT item AS amenity, count(*) AS listings FROM i GROUP BY 1"
+
+AMENITY_MULTI_HOT_SQL = "WITH " + _AMENITY_ITEMS + """,
+top AS (SELECT item FROM (SELECT item, count(*) AS n FROM i GROUP BY 1) ORDER BY n DESC, item LIMIT 30),
+ids AS (SELECT id FROM listings)
+SELECT ids.id, top.item AS amenity,
+       CAST(EXISTS (SELECT 1 FROM i WHERE i.id = ids.id AND i.item = top.item) AS INT) AS has_amenity
+FROM ids, top
+"""
+
+_VERIFICATIONS = """
+v AS (SELECT id, CASE WHEN host_verifications IS NULL OR trim(host_verifications) = 'None' THEN []
+                      ELSE string_split(regexp_replace(regexp_replace(host_verifications, '^\\s*\\[', ''),
+                                                       '\\]\\s*$', ''), ',') END AS parts FROM listings),
+i AS (SELECT DISTINCT id, item FROM (
+        SELECT id, regexp_replace(unnest(parts), '^[\\s''"]+|[\\s''"]+$', '', 'g') AS item FROM v)
+      WHERE item <> '')
+"""
+
+VERIFICATION_MULTI_HOT_SQL = "WITH " + _VERIFICATIONS + """,
+top AS (SELECT item FROM (SELECT item, count(*) AS n FROM i GROUP BY 1) ORDER BY n DESC, item LIMIT 10),
+ids AS (SELECT id FROM listings)
+SELECT ids.id, top.item AS method,
+       CAST(EXISTS (SELECT 1 FROM i WHERE i.id = ids.id AND i.item = top.item) AS INT) AS has_method
+FROM ids, top
+"""
+
+
+def _rate_sql(c: str) -> str:
+    return f"TRY_CAST(trim(replace({c}, '%', '')) AS DOUBLE) AS {c}"
+
+
+def _flag_sql(c: str) -> str:
+    return f"CASE {c} WHEN 't' THEN 1 WHEN 'f' THEN 0 END AS {c}"
+
+
+HOST_RATE_FLAGS_SQL = "SELECT id, " + ", ".join([_rate_sql(c) for c in HOST_RATES] + [_flag_sql(c) for c in HOST_FLAGS]) \
+    + " FROM listings"
+
+BINARY_FLAG_COLUMNS_SQL = "WITH h AS (" + HOST_RATE_FLAGS_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} = 0) AS zeros, count(*) FILTER (WHERE {c} = 1) AS ones, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"(count(*) FILTER (WHERE {c} = 0) + count(*) FILTER (WHERE {c} = 1) = count(*) "
+    f"AND count(*) FILTER (WHERE {c} = 0) > 0 AND count(*) FILTER (WHERE {c} = 1) > 0) AS is_binary FROM h"
+    for c in HOST_RATES + HOST_FLAGS)
+
+RESPONSE_TIME_ORDINAL_SQL = "SELECT id, host_response_time, CAST(CASE host_response_time " + " ".join(
+    f"WHEN '{v}' THEN {i}" for i, v in enumerate(RESPONSE_TIME_ORDER)) + " END AS INT) AS response_time_code FROM listings"
+
+ROOM_TYPE_ONE_HOT_SQL = """
+WITH lv AS (SELECT DISTINCT room_type AS level FROM listings WHERE room_type IS NOT NULL),
+kept AS (SELECT level FROM lv WHERE level <> (SELECT max(level) FROM lv))
+SELECT l.id, 'room_type_' || trim(regexp_replace(lower(k.level), '[^a-z0-9]+', '_', 'g'), '_') AS column_name,
+       CAST(coalesce(l.room_type = k.level, false) AS INT) AS value
+FROM listings l, kept k
+"""
+
+LISTING_BANDS_SQL = """
+WITH m AS (SELECT max(bedrooms) + 1 AS top FROM listings)
+SELECT id,
+       CASE WHEN availability_365 <= 90 THEN '0-3 Months' WHEN availability_365 <= 180 THEN '3-6 Months'
+            WHEN availability_365 <= 270 THEN '6-9 Months' ELSE '9-12 Months' END AS availability_band,
+       CASE WHEN bedrooms > -1 AND bedrooms <= 0 THEN 'Studio' WHEN bedrooms > 0 AND bedrooms <= 1 THEN 'One Bedroom'
+            WHEN bedrooms > 1 AND bedrooms <= 3 THEN '2-3 Bedrooms'
+            WHEN bedrooms > 3 AND bedrooms <= (SELECT top FROM m) THEN 'Many Bedrooms' END AS bedroom_band
+FROM listings
+"""
+
+PARTIAL_NULL_GROUPS_SQL = """
+SELECT property_type, bedrooms, count(*) AS listings FROM listings
+WHERE property_type IS NOT NULL AND bedrooms IS NOT NULL
+  AND property_type IN (SELECT property_type FROM listings WHERE bedrooms IS NULL AND property_type IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+ROOM_TYPE_VALUE_COUNTS_SQL = """
+WITH g AS (SELECT room_type, count(*) AS frequency FROM listings GROUP BY 1)
+SELECT room_type, frequency, round_even(100.0 * frequency / (SELECT count(*) FROM listings), 2) AS percent,
+       CAST(row_number() OVER (ORDER BY frequency DESC, room_type) AS INT) AS position
+FROM g WHERE room_type IS NOT NULL
+"""
+
+RATING_MEAN_FILL_SQL = _PRICED + """
+SELECT id, coalesce(review_scores_rating, (SELECT avg(review_scores_rating) FROM l)) AS rating_filled,
+       CASE WHEN price > -1 THEN ln(price + 1) END AS log_price,
+       CASE WHEN number_of_reviews > -1 THEN ln(number_of_reviews + 1) END AS log_number_of_reviews,
+       CASE WHEN reviews_per_month > -1 THEN ln(reviews_per_month + 1) END AS log_reviews_per_month,
+       CASE WHEN minimum_nights > -1 THEN ln(minimum_nights + 1) END AS log_minimum_nights
+FROM l
+"""
+
+LISTING_DESCRIBE_SQL = _PRICED + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, CAST(min({c}) AS DOUBLE) AS min, "
+    f"quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, "
+    f"CAST(max({c}) AS DOUBLE) AS max FROM l" for c in DESCRIBED)
+
+PRICE_SIGMA_FILTER_SQL = _PRICED + """
+SELECT id, price FROM l WHERE price <= (SELECT avg(price) + 3 * stddev_samp(price) FROM l)
+"""
+
+PRICE_BOX_STATS_SQL = _PRICED + """
+, q AS (SELECT room_type, count(price) AS n, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
+               quantile_cont(price, 0.75) AS q3 FROM l WHERE price IS NOT NULL GROUP BY 1),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.room_type, n, q1, median, q3, iqr,
+       min(price) FILTER (WHERE price >= lo) AS lower_whisker, max(price) FILTER (WHERE price <= hi) AS upper_whisker,
+       count(*) FILTER (WHERE price < lo OR price > hi) AS outliers
+FROM f JOIN l ON l.room_type IS NOT DISTINCT FROM f.room_type AND l.price IS NOT NULL
+GROUP BY f.room_type, n, q1, median, q3, iqr
+"""
+
+PRICE_HISTOGRAM_SQL = _PRICED + """
+, s AS (SELECT min(price) AS lo, max(price) AS hi, (max(price) - min(price)) / 20 AS w FROM l),
+b AS (SELECT least(CAST(floor((price - lo) / w) AS INT), 19) AS bin FROM l, s WHERE price IS NOT NULL),
+g AS (SELECT unnest(range(20)) AS bin)
+SELECT CAST(g.bin AS INT) AS bin, lo + g.bin * w AS lower, lo + (g.bin + 1) * w AS upper,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS count
+FROM g, s
+"""
+
+PRICE_DENSITY_CURVE_SQL = _PRICED + """
+, s AS (SELECT count(price) AS n, stddev_samp(price) AS sd, min(price) AS lo, max(price) AS hi FROM l),
+h AS (SELECT *, sd * pow(n, -0.2) AS h FROM s),
+g AS (SELECT CAST(unnest(range(50)) AS INT) AS grid_index),
+x AS (SELECT grid_index, CASE WHEN grid_index = 49 THEN hi ELSE lo + grid_index * (hi - lo) / 49 END AS x, n, h
+      FROM g, h)
+SELECT grid_index, x, sum(exp(-0.5 * pow((x - price) / h, 2))) / (n * h * sqrt(2 * pi())) AS density
+FROM x, l WHERE l.price IS NOT NULL GROUP BY grid_index, x, n, h
+"""
+
+LISTING_GEO_DENSITY_SQL = """
+WITH p AS (SELECT * FROM listings WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT CAST(floor(latitude / 0.01) AS BIGINT) AS cell_lat, CAST(floor(longitude / 0.01) AS BIGINT) AS cell_lon,
+       count(*) AS listings, (SELECT avg(latitude) FROM p) AS center_lat, (SELECT avg(longitude) FROM p) AS center_lon
+FROM p GROUP BY 1, 2
+"""
+
+
+def _pair_sql(a: str, b: str, extra: str = "") -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+            f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND var_pop({a}) FILTER (WHERE {both}) > 0 "
+            f"AND var_pop({b}) FILTER (WHERE {both}) > 0 THEN greatest(-1.0, least(1.0, corr({a}, {b}))) END AS r, "
+            f"count(*) FILTER (WHERE {both}) AS n{extra} FROM l")
+
+
+LISTING_CORR_MATRIX_SQL = _PRICED + "\nUNION ALL\n".join(
+    _pair_sql(a, b) for i, a in enumerate(sorted(NUMERIC)) for b in sorted(NUMERIC)[i + 1:])
+
+_WITH_PRICE = _PRICED + ", rp AS (" + "\nUNION ALL\n".join(_pair_sql(c, "price") for c in NUMERIC) + ")\n"
+
+TOP_PRICE_CORRELATES_SQL = _WITH_PRICE + """
+, k AS (SELECT col_a AS column_name, r FROM rp WHERE r IS NOT NULL)
+SELECT 'positive' AS side, CAST(position AS INT) AS position, column_name, r FROM (
+  SELECT *, row_number() OVER (ORDER BY r DESC, column_name) AS position FROM k) WHERE position <= 10
+UNION ALL
+SELECT 'negative', CAST(position AS INT), column_name, r FROM (
+  SELECT *, row_number() OVER (ORDER BY r ASC, column_name) AS position FROM k) WHERE position <= 3
+"""
+
+LINEAR_FIT_SQL = _PRICED + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, regr_count(price, {c}) AS n, "
+    f"CASE WHEN regr_count(price, {c}) >= 2 AND regr_sxx(price, {c}) > 0 THEN regr_slope(price, {c}) END AS slope, "
+    f"CASE WHEN regr_count(price, {c}) >= 2 AND regr_sxx(price, {c}) > 0 THEN regr_intercept(price, {c}) END "
+    f"AS intercept, "
+    f"CASE WHEN regr_count(price, {c}) >= 2 AND regr_sxx(price, {c}) > 0 THEN regr_r2(price, {c}) END AS r2 FROM l"
+    for c in FEATURES)
+
+PRUNE_COLLINEAR_SQL = _WITH_PRICE + ", pairs AS (" + "\nUNION ALL\n".join(
+    _pair_sql(a, b) for i, a in enumerate(sorted(FEATURES)) for b in sorted(FEATURES)[i + 1:]) + """)
+SELECT p.col_a, p.col_b, p.r,
+       CASE WHEN coalesce(abs(ra.r), -1) < coalesce(abs(rb.r), -1) THEN p.col_a ELSE p.col_b END AS dropped
+FROM pairs p LEFT JOIN rp ra ON ra.col_a = p.col_a LEFT JOIN rp rb ON rb.col_a = p.col_b
+WHERE p.r IS NOT NULL AND abs(p.r) > 0.7
+"""
