@@ -46,24 +46,85 @@ def _long_table(df: DataFrame, structs: list[Column]) -> DataFrame:
 # --------------------------------------------------------------------------- correlation
 
 
+def _moment_partials(cols: list[str]):
+    """Per Arrow batch: the masked Gram matrices of the columns, flattened."""
+    k = len(cols)
+
+    def run(batches):
+        acc = np.zeros((4, k, k))
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype="float64", na_value=np.nan)
+            m = (~np.isnan(x)).astype("float64")
+            x0 = np.where(m > 0, x, 0.0)
+            acc[0] += m.T @ m            # rows with both present
+            acc[1] += x0.T @ m           # sum of a over rows with both present
+            acc[2] += (x0 * x0).T @ m    # sum of a^2 over rows with both present
+            acc[3] += x0.T @ x0          # sum of a*b over rows with both present
+        yield pd.DataFrame({"m": [acc.ravel().tolist()]})
+
+    return run
+
+
+def moment_matrices(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]:
+    """Pairwise-complete moment sums of the columns in one pass over the rows.
+
+    Each task folds its Arrow batches into four k-by-k matrices with numpy
+    (``N[a,b]`` rows with a and b present, ``S[a,b]`` the sum of a over them,
+    ``Q[a,b]`` the sum of a squared, ``P[a,b]`` the sum of a times b); the
+    per-task matrices are summed element-wise by a Spark aggregate and only
+    the 4 k^2 totals reach the driver.
+    """
+    from quarry.session import ship_package
+    ship_package(df.sparkSession)
+    cols = list(cols)
+    k = len(cols)
+    x = df.select(*[_d(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    names = [f"c{i}" for i in range(k)]
+    parts = x.mapInPandas(_moment_partials(names), "m array<double>")
+    total = parts.select(F.posexplode("m").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v"))
+    flat = np.zeros(4 * k * k)
+    for r in total.collect():
+        flat[r["i"]] = r["v"]
+    n, s_, q, p = flat.reshape(4, k, k)
+    return {"N": n, "S": s_, "Q": q, "P": p, "cols": cols}
+
+
+def pair_stats(mm: dict, a: int, b: int) -> tuple[int, float, float, float, float, float]:
+    """n, means and centred sums (sxx of a, syy of b, sxy) over rows with a and b present."""
+    n = mm["N"][a, b]
+    if n == 0:
+        return 0, float("nan"), float("nan"), 0.0, 0.0, 0.0
+    sa, sb = mm["S"][a, b], mm["S"][b, a]
+    sxx = mm["Q"][a, b] - sa * sa / n
+    syy = mm["Q"][b, a] - sb * sb / n
+    sxy = mm["P"][a, b] - sa * sb / n
+    return int(n), float(sa / n), float(sb / n), float(max(sxx, 0.0)), float(max(syy, 0.0)), float(sxy)
+
+
+def _pearson(n: int, sxx: float, syy: float, sxy: float) -> float | None:
+    scale = max(sxx, syy, 1.0)
+    if n < 2 or sxx <= 1e-12 * scale or syy <= 1e-12 * scale:
+        return None
+    return float(max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy))))
+
+
 def pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each (a, b): rows with both non-NULL and the centred sums of squares
-    and cross products over them, in one aggregate.  Long form:
-    ``col_a, col_b, n, sxx, syy, sxy``."""
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        ya, xb = _d(a), _d(b)
-        aggs += [F.regr_count(ya, xb).alias(f"n{i}"), F.regr_sxx(ya, xb).alias(f"sb{i}"),
-                 F.regr_syy(ya, xb).alias(f"sa{i}"), F.regr_sxy(ya, xb).alias(f"sab{i}")]
-    one = df.agg(*aggs)
-    structs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{i}").alias("n"),
-                        F.col(f"sa{i}").alias("sxx"), F.col(f"sb{i}").alias("syy"), F.col(f"sab{i}").alias("sxy"))
-               for i, (a, b) in enumerate(pairs)]
-    return _long_table(one, structs)
+    """For each (a, b): rows with both present and the centred sums of squares
+    and cross products over them: ``col_a, col_b, n, sxx, syy, sxy``."""
+    cols = sorted({c for p in pairs for c in p})
+    mm = moment_matrices(df, cols)
+    idx = {c: i for i, c in enumerate(cols)}
+    rows = []
+    for a, b in pairs:
+        n, _, _, sxx, syy, sxy = pair_stats(mm, idx[a], idx[b])
+        rows.append((a, b, n, sxx, syy, sxy))
+    return df.sparkSession.createDataFrame(
+        rows, "col_a string, col_b string, n bigint, sxx double, syy double, sxy double")
 
 
 def _r(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
-    ok = (n >= 2) & (sxx > 0) & (syy > 0)
+    scale = F.greatest(sxx, syy, F.lit(1.0))
+    ok = (n >= 2) & (sxx > F.lit(1e-12) * scale) & (syy > F.lit(1e-12) * scale)
     r = sxy / F.sqrt(sxx * syy)
     # clamp rounding noise just outside [-1, 1]
     return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
@@ -187,20 +248,17 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def covariance_summary(df: DataFrame, cols: Sequence[str], centred: bool = True) -> tuple[int, np.ndarray]:
     """Row count and the k-by-k matrix of sample covariances (``centred``) or
-    raw cross products ``X'X`` (uncentred), from one aggregate."""
+    raw cross products ``X'X`` (uncentred) of complete rows, from one pass."""
     cols = list(cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    idx = list(itertools.combinations_with_replacement(range(len(cols)), 2))
-    for i, j in idx:
-        a, b = F.col(cols[i]), F.col(cols[j])
-        aggs.append((F.covar_samp(a, b) if centred else F.sum(a * b)).alias(f"m{i}_{j}"))
-    row = df.agg(*aggs).first()
-    k = len(cols)
-    m = np.full((k, k), np.nan)
-    for i, j in idx:
-        v = row[f"m{i}_{j}"]
-        m[i, j] = m[j, i] = np.nan if v is None else float(v)
-    return int(row["n"]), m
+    mm = moment_matrices(df, cols)
+    n = int(mm["N"][0, 0]) if cols else 0
+    if not centred:
+        return n, mm["P"]
+    if n < 2:
+        return n, np.full((len(cols), len(cols)), np.nan)
+    mean = np.diag(mm["S"]) / n
+    cov = (mm["P"] - n * np.outer(mean, mean)) / (n - 1)
+    return n, cov
 
 
 def corr_eigenvalues(df: DataFrame, cols: Sequence[str], above: float = 0.1) -> DataFrame:
@@ -249,21 +307,19 @@ def vif(df: DataFrame, cols: Sequence[str], centred: bool = False, limit: float
 def linear_fit(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
     """Least-squares line of ``y`` on each ``x`` over rows with both present:
     ``column_name, n, slope, intercept, r2``; NULL when n < 2 or x is constant."""
-    aggs = []
-    for i, x in enumerate(xs):
-        yy, xx = _d(y), _d(x)
-        aggs += [F.regr_count(yy, xx).alias(f"n{i}"), F.regr_slope(yy, xx).alias(f"s{i}"),
-                 F.regr_intercept(yy, xx).alias(f"i{i}"), F.regr_r2(yy, xx).alias(f"r{i}"),
-                 F.regr_sxx(yy, xx).alias(f"v{i}")]
-    one = df.agg(*aggs)
-    structs = []
-    for i, x in enumerate(xs):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"v{i}") > 0)
-        structs.append(F.struct(F.lit(x).alias("column_name"), F.col(f"n{i}").alias("n"),
-                                F.when(ok, F.col(f"s{i}")).alias("slope"),
-                                F.when(ok, F.col(f"i{i}")).alias("intercept"),
-                                F.when(ok, F.col(f"r{i}")).alias("r2")))
-    return _long_table(one, structs)
+    cols = [y] + [x for x in xs if x != y]
+    mm = moment_matrices(df, cols)
+    rows = []
+    for i, x in enumerate(cols[1:], start=1):
+        n, mx, my, sxx, syy, sxy = pair_stats(mm, i, 0)
+        if n < 2 or sxx <= 1e-12 * max(sxx, syy, 1.0):
+            rows.append((x, n, None, None, None))
+            continue
+        slope = sxy / sxx
+        r2 = 1.0 if syy <= 0 else min(1.0, sxy * sxy / (sxx * syy))
+        rows.append((x, n, float(slope), float(my - slope * mx), float(r2)))
+    return df.sparkSession.createDataFrame(rows, "column_name string, n bigint, slope double, intercept double, "
+                                                 "r2 double")
 
 
 # --------------------------------------------------------------------------- distributions

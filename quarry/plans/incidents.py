@@ -15,6 +15,7 @@ from quarry.functions.dates import hhmm, minute_of_day, parse_month_year
 from quarry.operators import profile as D
 from quarry.operators.stats import attach_scalars
 from quarry.session import new_workspace, read_table
+from quarry.sources import tables as T
 
 REDACTION_MARKER = "PERSONALLY IDENTIFIABLE INFORMATION"  # substring of withheld cells
 SPARSE_K = 7
@@ -35,11 +36,8 @@ def _incidents(spark: SparkSession, root: str) -> DataFrame:
 def latest_versions(df: DataFrame) -> DataFrame:
     """One row per non-NULL report id: the highest version (NULL lowest), ties
     broken by the tie order with NULLs last."""
-    order = [F.col("report_version").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in TIE_ORDER
-                                                           if c in df.columns]
-    w = Window.partitionBy("report_id").orderBy(*order)
-    return (df.filter(F.col("report_id").isNotNull()).withColumn("__rn", F.row_number().over(w))
-            .filter("__rn = 1").drop("__rn"))
+    order = [("report_version", True)] + [(c, False) for c in TIE_ORDER if c in df.columns]
+    return T.first_by(df.filter(F.col("report_id").isNotNull()), ["report_id"], order)
 
 
 def incident_latest_version(spark: SparkSession, root: str) -> DataFrame:

@@ -86,9 +86,7 @@ def processed_drivers(racers: DataFrame, file_date: str) -> DataFrame:
 def processed_teams(teams: DataFrame, file_date: str) -> DataFrame:
     """One drop of the constructors feed; repeated copies of a team count once."""
     drop = teams.filter(F.col("file_date") == F.lit(file_date))
-    drop = T.latest_per_key(drop, ["constructorId"],
-                            [F.col("constructorRef").asc_nulls_last(), F.col("name").asc_nulls_last(),
-                             F.col("nationality").asc_nulls_last()])
+    drop = T.first_by(drop, ["constructorId"], [("constructorRef", False), ("name", False), ("nationality", False)])
     return drop.select(
         F.col("constructorId").cast("bigint").alias("constructor_id"),
         F.col("constructorRef").alias("constructor_ref"),
@@ -131,20 +129,19 @@ def results_batch(feed: DataFrame) -> DataFrame:
     cols = [(_nullify_mark(F.col(src)) if src == "time" else F.col(src)).cast(t).alias(dst)
             for src, dst, t in RESULT_COLUMNS]
     renamed = feed.select(*cols)
-    deduped = T.latest_per_key(renamed, ["file_date", "race_id", "driver_id"],
-                               [F.col("result_id").asc_nulls_last()])
+    deduped = T.first_by(renamed, ["file_date", "race_id", "driver_id"], [("result_id", False)])
     return deduped.withColumn("ingestion_date", F.current_timestamp())
 
 
 def upsert_drops(batch: DataFrame, path: str, keys: list[str], staging: str,
-                 tiebreak: list[Column]) -> None:
+                 tiebreak: list[str]) -> None:
     """Merge a batch of drops into the race-partitioned table at ``path``.
 
     The batch is first collapsed to one row per key, the one from its latest
-    drop (``tiebreak`` orders rows of one drop that share a key), then merged
-    with ``file_date`` as the version.
+    drop (``tiebreak`` columns, largest first, order rows of one drop that
+    share a key), then merged with ``file_date`` as the version.
     """
-    collapsed = T.collapse_batch(batch, keys, [F.col("file_date").desc()] + tiebreak)
+    collapsed = T.collapse_batch(batch, keys, [("file_date", True)] + [(c, True) for c in tiebreak])
     T.upsert(collapsed, path, keys, ["race_id"], staging, version="file_date", validate=False)
 
 
@@ -153,13 +150,10 @@ def ingest_results_job(feed: DataFrame, path: str, staging: str, drops: list[str
 
     Returns False, writing nothing, when the selected drops hold no rows.
     """
-    if drops is not None:
-        feed = feed.filter(F.col("file_date").isin(*drops))
-    batch = results_batch(feed)
-    if batch.isEmpty():
+    batch = results_batch(feed if drops is None else feed.filter(F.col("file_date").isin(*drops)))
+    if drops is not None and batch.isEmpty():
         return False
-    upsert_drops(batch, path, ["result_id", "race_id"], staging,
-                 [F.col("driver_id").asc_nulls_last()])
+    upsert_drops(batch, path, ["result_id", "race_id"], staging, ["driver_id"])
     return True
 
 
@@ -175,14 +169,10 @@ def laps_batch(feed: DataFrame) -> DataFrame:
 
 def ingest_lap_times_job(feed: DataFrame, path: str, staging: str, drops: list[str] | None = None) -> bool:
     """Incremental load of lap-time drops, upserted on (race, driver, lap)."""
-    if drops is not None:
-        feed = feed.filter(F.col("file_date").isin(*drops))
-    batch = laps_batch(feed)
-    if batch.isEmpty():
+    batch = laps_batch(feed if drops is None else feed.filter(F.col("file_date").isin(*drops)))
+    if drops is not None and batch.isEmpty():
         return False
-    upsert_drops(batch, path, ["race_id", "driver_id", "lap"], staging,
-                 [F.col("position").asc_nulls_last(), F.col("milliseconds").asc_nulls_last(),
-                  F.col("time").asc_nulls_last()])
+    upsert_drops(batch, path, ["race_id", "driver_id", "lap"], staging, ["position", "milliseconds", "time"])
     return True
 
 
@@ -194,8 +184,7 @@ def presentation_rows(results: DataFrame, races: DataFrame, drivers: DataFrame,
     vanish); one row per (race, driver), the latest drop then the larger result id."""
     r = results.select("race_id", "driver_id", "constructor_id", "result_id", "grid", "fastest_lap",
                        F.col("time").alias("race_time"), "points", "position", "file_date")
-    r = T.latest_per_key(r, ["race_id", "driver_id"],
-                         [F.col("file_date").desc_nulls_last(), F.col("result_id").desc_nulls_last()])
+    r = T.first_by(r, ["race_id", "driver_id"], [("file_date", True), ("result_id", True)])
     ra = races.select("race_id", "race_year", "race_name", F.col("race_timestamp").alias("race_date"))
     d = drivers.select("driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
                        F.col("nationality").alias("driver_nationality"))
@@ -491,7 +480,7 @@ def results_stream_handler(load: RacingLoad, races: DataFrame, drivers: DataFram
         if batch.isEmpty():
             return
         upsert_drops(results_batch(batch), load.path("results"), ["result_id", "race_id"],
-                     load.path("_staging_results"), [F.col("driver_id").asc_nulls_last()])
+                     load.path("_staging_results"), ["driver_id"])
         results = spark.read.parquet(load.path("results"))
         touched = batch.select(F.col("raceId").cast("bigint").alias("race_id")).distinct()
         rows = presentation_rows(results.join(touched, "race_id", "left_semi"), races, drivers, teams)
@@ -517,7 +506,7 @@ def stream_results_job(load: RacingLoad, drops_per_batch: int = 1, checkpoint: s
         "race_year", "driver_id", "driver_name", "total_points", "number_wins", "rank")
 
 
-def stream_results_upsert(spark: SparkSession, root: str, drops_per_batch: int = 16) -> DataFrame:
+def stream_results_upsert(spark: SparkSession, root: str, drops_per_batch: int = 64) -> DataFrame:
     """Results drops merged as a stream, driver standings refreshed per batch.
 
     Each micro-batch takes whole drops (one file per drop); because the merge

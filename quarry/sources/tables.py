@@ -107,9 +107,45 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
 # --------------------------------------------------------------------------- K4
 
 
+_NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double")
+
+
+def _is_numeric(t: str) -> bool:
+    return t in _NUMERIC or t.startswith("decimal")
+
+
+def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]]) -> DataFrame:
+    """Keep, for each key, the first row under ``order`` -- a list of
+    ``(column, descending)``, NULLs last in every column.
+
+    Built as an aggregate (``min_by``/``max_by`` over an ordering struct), so
+    rows are combined on each executor before the shuffle: a key holding a
+    large share of the rows (many repeated copies) costs one partial row per
+    task, not one task for all its rows.  Descending non-numeric columns need
+    every other column to be descending or numeric.  Rows equal on every
+    order column are interchangeable.
+    """
+    keys = _as_list(keys)
+    types = dict(df.dtypes)
+    use_max = any(d and not _is_numeric(types[c]) for c, d in order) or all(d for _, d in order)
+    parts = []
+    for c, desc in order:
+        col = F.col(c)
+        if use_max:
+            if not desc and not _is_numeric(types[c]):
+                raise ValueError(f"cannot order {c} ascending among descending text columns")
+            parts += [col.isNotNull(), col if desc else -col]
+        else:
+            parts += [col.isNull(), -col if desc else col]
+    value_cols = [c for c in df.columns if c not in keys]
+    pick = F.max_by if use_max else F.min_by
+    row = pick(F.struct(*[F.col(c) for c in value_cols]), F.struct(*parts)).alias(_RANK)
+    return df.groupBy(*keys).agg(row).select(*keys, f"{_RANK}.*").select(*df.columns)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep, for each key, the first row under ``order`` (a total order gives a
-    deterministic survivor).  One shuffle on the keys."""
+    """Keep, for each key, the first row under sort expressions ``order``
+    (a window; use :func:`first_by` on large inputs)."""
     w = Window.partitionBy(*_as_list(keys)).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
@@ -127,14 +163,15 @@ def merge_frames(target: DataFrame, source: DataFrame, keys: Sequence[str],
     cols = source.columns
     t = target.select(*cols).withColumn(_PRIO, F.lit(0))
     s = source.withColumn(_PRIO, F.lit(1))
-    order = ([F.col(version).desc_nulls_last()] if version else []) + [F.col(_PRIO).desc()]
-    return latest_per_key(t.unionByName(s), keys, order).drop(_PRIO)
+    order = ([(version, True)] if version else []) + [(_PRIO, True)]
+    return first_by(t.unionByName(s), keys, order).drop(_PRIO)
 
 
-def collapse_batch(source: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def collapse_batch(source: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]]) -> DataFrame:
     """Collapse an ordered batch of drops to one row per key: the row that
-    applying the drops one by one would leave (the last one under ``order``)."""
-    return latest_per_key(source, keys, [o for o in order])
+    applying the drops one by one would leave (the first under ``order``,
+    e.g. ``[("file_date", True)]`` for the latest drop)."""
+    return first_by(source, keys, order)
 
 
 def check_keys(source: DataFrame, keys: Sequence[str]) -> None:
@@ -205,17 +242,13 @@ def merge_audited(target: DataFrame | None, source: DataFrame, keys: Sequence[st
     now = now if now is not None else F.current_timestamp()
     value_cols = [c for c in source.columns if c not in keys and c != order]
     if order:
-        w_first = Window.partitionBy(*keys).orderBy(F.col(order).asc())
-        w_all = Window.partitionBy(*keys)
-        ranked = (source.withColumn(_RANK, F.row_number().over(w_first))
-                  .withColumn("__n", F.count(F.lit(1)).over(w_all)))
-        first = ranked.filter(F.col(_RANK) == 1).select(*keys, *value_cols, "__n")
-        last_w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-        last = (source.withColumn(_RANK, F.row_number().over(last_w)).filter(F.col(_RANK) == 1)
-                .select(*keys, *[F.col(c).alias(f"__last_{c}") for c in update_cols]))
-        src = first.join(last, keys, "inner")
-        for c in update_cols:
-            src = src.withColumn(c, F.col(f"__last_{c}")).drop(f"__last_{c}")
+        # per key: the first drop's row inserts, the last drop's values update
+        first = F.min_by(F.struct(*[F.col(c) for c in value_cols]), F.col(order))
+        last = F.max_by(F.struct(*[F.col(c) for c in update_cols]), F.col(order))
+        g = source.groupBy(*keys).agg(first.alias("__first"), last.alias("__last"),
+                                      F.count(F.lit(1)).alias("__n"))
+        src = g.select(*keys, *[F.col(f"__last.{c}").alias(c) if c in update_cols else F.col(f"__first.{c}").alias(c)
+                                for c in value_cols], "__n")
     else:
         src = source.select(*keys, *value_cols).withColumn("__n", F.lit(1))
     s = src.withColumn("__in_s", F.lit(True))
