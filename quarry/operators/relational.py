@@ -243,3 +243,54 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 
 def union_distinct(*dfs: DataFrame) -> DataFrame:
     return union_all(*dfs).distinct()
+
+
+# --------------------------------------------------------------------------- lineage and joins
+
+
+def with_audit_columns(df: DataFrame, source: str | None = None, file_date: str | None = None,
+                       load_id: str | None = None, now=None, time_col: str = "ingestion_date") -> DataFrame:
+    """Stamp lineage: the load time (the query's clock unless ``now`` is given)
+    and, when given, the data source, drop date and load id."""
+    clock = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    cols = {time_col: clock}
+    if source is not None:
+        cols["data_source"] = F.lit(source)
+    if file_date is not None:
+        cols["file_date"] = F.lit(file_date)
+    if load_id is not None:
+        cols["load_id"] = F.lit(load_id)
+    return df.withColumns(cols)
+
+
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:
+    """Inner-join a fact to each (dimension, key) in turn; facts without a
+    match in any dimension drop out.  Join order and strategy are left to the
+    optimizer and AQE's runtime sizes."""
+    out = fact
+    for dim, on in dims:
+        out = out.join(dim, on if isinstance(on, (list, tuple)) else [on], "inner")
+    return out
+
+
+def pair_sides(df: DataFrame, key: str, side: str, label: str, home: str = "home", away: str = "away",
+               sep: str = " - ") -> DataFrame:
+    """Pair each key's ``home`` row with its ``away`` row: ``key, home label,
+    away label, HOME - AWAY``; keys missing a side drop out."""
+    h = df.filter(F.col(side) == home).select(key, F.col(label).alias(f"{home}_{label}"))
+    a = df.filter(F.col(side) == away).select(key, F.col(label).alias(f"{away}_{label}"))
+    return h.join(a, key).withColumn("pair", F.concat_ws(sep, f"{home}_{label}", f"{away}_{label}"))
+
+
+def join_calendar(df: DataFrame, calendar: DataFrame, ts: str, date_col: str = "date") -> DataFrame:
+    """Join each row to the calendar day of its timestamp (the calendar is one
+    row per day, so its size is bounded by the span of days)."""
+    return df.join(F.broadcast(calendar), F.to_date(F.col(ts)) == calendar[date_col], "inner")
+
+
+def register_view(df: DataFrame, name: str, stored: bool = False) -> None:
+    """A named query: a session temporary view, or a global one with ``stored``."""
+    if stored:
+        df.createOrReplaceGlobalTempView(name)
+    else:
+        df.createOrReplaceTempView(name)

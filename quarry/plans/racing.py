@@ -176,6 +176,35 @@ def ingest_lap_times_job(feed: DataFrame, path: str, staging: str, drops: list[s
     return True
 
 
+def processed_circuits(circuits: DataFrame, file_date: str) -> DataFrame:
+    """Circuits feed: snake-case keys, url dropped, lineage columns."""
+    return circuits.select(
+        F.col("circuitId").cast("int").alias("circuit_id"), F.col("circuitRef").alias("circuit_ref"),
+        F.col("name"), F.col("location"), F.col("country"), F.col("lat").cast("double").alias("latitude"),
+        F.col("lng").cast("double").alias("longitude"), F.col("alt").cast("int").alias("altitude"),
+        F.lit(file_date).alias("file_date"), F.current_timestamp().alias("ingestion_date"))
+
+
+def ingest_pit_stops_job(feed: DataFrame, file_date: str, path: str, staging: str) -> None:
+    """One drop of pit stops merged on (race, driver, stop) into the race-partitioned table."""
+    batch = feed.select(F.col("raceId").cast("bigint").alias("race_id"), F.col("driverId").cast("bigint")
+                        .alias("driver_id"), F.col("stop").cast("int"), F.col("lap").cast("int"),
+                        F.col("time").cast("string"), F.col("duration").cast("string"),
+                        F.col("milliseconds").cast("int")).withColumns(
+        {"file_date": F.lit(file_date), "ingestion_date": F.current_timestamp()})
+    upsert_drops(batch, path, ["race_id", "driver_id", "stop"], staging, ["lap", "milliseconds"])
+
+
+def ingest_qualifying_job(feed: DataFrame, file_date: str, path: str, staging: str) -> None:
+    """One drop of qualifying results merged on (qualify id, race) into the race-partitioned table."""
+    batch = feed.select(F.col("qualifyId").cast("bigint").alias("qualify_id"), F.col("raceId").cast("bigint")
+                        .alias("race_id"), F.col("driverId").cast("bigint").alias("driver_id"),
+                        F.col("constructorId").cast("bigint").alias("constructor_id"), F.col("number").cast("int"),
+                        F.col("position").cast("int"), "q1", "q2", "q3").withColumns(
+        {"file_date": F.lit(file_date), "ingestion_date": F.current_timestamp()})
+    upsert_drops(batch, path, ["qualify_id", "race_id"], staging, ["driver_id"])
+
+
 # --------------------------------------------------------------------------- presentation and standings
 
 
@@ -267,19 +296,26 @@ class RacingLoad:
         out = ingest_teams_job(self.raw("teams"), self.path("teams"), self.dimension_drop)
         return out if out is not None else self.spark.read.parquet(self.path("teams"))
 
+    def read(self, name: str, like: DataFrame) -> DataFrame:
+        """A stored table read back with the declared types of ``like`` (the
+        partition column's type is declared, not inferred from folder names)."""
+        return self.spark.read.schema(like.schema).parquet(self.path(name))
+
     def results(self) -> DataFrame:
-        ingest_results_job(self.raw("race_results"), self.path("results"), self.path("_staging_results"))
-        return self.spark.read.parquet(self.path("results"))
+        feed = self.raw("race_results")
+        ingest_results_job(feed, self.path("results"), self.path("_staging_results"))
+        return self.read("results", results_batch(feed))
 
     def lap_times(self) -> DataFrame:
-        ingest_lap_times_job(self.raw("lap_times"), self.path("lap_times"), self.path("_staging_laps"))
-        return self.spark.read.parquet(self.path("lap_times"))
+        feed = self.raw("lap_times")
+        ingest_lap_times_job(feed, self.path("lap_times"), self.path("_staging_laps"))
+        return self.read("lap_times", laps_batch(feed))
 
     def presentation(self) -> DataFrame:
         rows = presentation_rows(self.results(), self.races(), self.drivers(), self.teams())
         T.upsert(rows, self.path("race_results"), ["race_id", "driver_id"], ["race_id"],
                  self.path("_staging_presentation"), validate=False)
-        return self.spark.read.parquet(self.path("race_results"))
+        return self.read("race_results", rows)
 
 
 # --------------------------------------------------------------------------- queries
@@ -481,12 +517,12 @@ def results_stream_handler(load: RacingLoad, races: DataFrame, drivers: DataFram
             return
         upsert_drops(results_batch(batch), load.path("results"), ["result_id", "race_id"],
                      load.path("_staging_results"), ["driver_id"])
-        results = spark.read.parquet(load.path("results"))
+        results = load.read("results", results_batch(batch))
         touched = batch.select(F.col("raceId").cast("bigint").alias("race_id")).distinct()
         rows = presentation_rows(results.join(touched, "race_id", "left_semi"), races, drivers, teams)
         T.upsert(rows, load.path("race_results"), ["race_id", "driver_id"], ["race_id"],
                  load.path("_staging_presentation"), validate=False)
-        presentation = spark.read.parquet(load.path("race_results"))
+        presentation = load.read("race_results", rows)
         refresh_standings(presentation, touched, load.path("driver_standings"), load.path("_staging_ds"),
                           ["driver_id"], ["driver_name"])
 
