@@ -51,7 +51,7 @@ def latest_drop(df: DataFrame) -> str | None:
 def processed_races(races: DataFrame, file_date: str, now: Column | None = None) -> DataFrame:
     """Races feed to the processed layout: snake-case keys, a wall-clock race
     timestamp from date plus ``HH:mm:ss`` (NULL when unknown), lineage columns."""
-    t = F.trim(F.col("time"))
+    t = F.col("time")
     pattern = r"^(\d{2}):(\d{2}):(\d{2})$"
     h, m, s = (F.regexp_extract(t, pattern, i).try_cast("int") for i in (1, 2, 3))
     valid = h.between(0, 23) & m.between(0, 59) & s.between(0, 59) & F.col("date").isNotNull()
@@ -134,14 +134,14 @@ def results_batch(feed: DataFrame) -> DataFrame:
 
 
 def upsert_drops(batch: DataFrame, path: str, keys: list[str], staging: str,
-                 tiebreak: list[str]) -> None:
+                 tiebreak: list[tuple[str, bool]]) -> None:
     """Merge a batch of drops into the race-partitioned table at ``path``.
 
     The batch is first collapsed to one row per key, the one from its latest
-    drop (``tiebreak`` columns, largest first, order rows of one drop that
-    share a key), then merged with ``file_date`` as the version.
+    drop (``tiebreak``, a list of ``(column, descending)``, orders rows of one
+    drop that share a key), then merged with ``file_date`` as the version.
     """
-    collapsed = T.collapse_batch(batch, keys, [("file_date", True)] + [(c, True) for c in tiebreak])
+    collapsed = T.collapse_batch(batch, keys, [("file_date", True)] + list(tiebreak))
     T.upsert(collapsed, path, keys, ["race_id"], staging, version="file_date", validate=False)
 
 
@@ -153,7 +153,7 @@ def ingest_results_job(feed: DataFrame, path: str, staging: str, drops: list[str
     batch = results_batch(feed if drops is None else feed.filter(F.col("file_date").isin(*drops)))
     if drops is not None and batch.isEmpty():
         return False
-    upsert_drops(batch, path, ["result_id", "race_id"], staging, ["driver_id"])
+    upsert_drops(batch, path, ["result_id", "race_id"], staging, [("driver_id", False)])
     return True
 
 
@@ -172,7 +172,8 @@ def ingest_lap_times_job(feed: DataFrame, path: str, staging: str, drops: list[s
     batch = laps_batch(feed if drops is None else feed.filter(F.col("file_date").isin(*drops)))
     if drops is not None and batch.isEmpty():
         return False
-    upsert_drops(batch, path, ["race_id", "driver_id", "lap"], staging, ["position", "milliseconds", "time"])
+    upsert_drops(batch, path, ["race_id", "driver_id", "lap"], staging,
+                 [("position", False), ("milliseconds", False), ("time", True)])
     return True
 
 
@@ -192,7 +193,7 @@ def ingest_pit_stops_job(feed: DataFrame, file_date: str, path: str, staging: st
                         F.col("time").cast("string"), F.col("duration").cast("string"),
                         F.col("milliseconds").cast("int")).withColumns(
         {"file_date": F.lit(file_date), "ingestion_date": F.current_timestamp()})
-    upsert_drops(batch, path, ["race_id", "driver_id", "stop"], staging, ["lap", "milliseconds"])
+    upsert_drops(batch, path, ["race_id", "driver_id", "stop"], staging, [("lap", False), ("milliseconds", False)])
 
 
 def ingest_qualifying_job(feed: DataFrame, file_date: str, path: str, staging: str) -> None:
@@ -202,7 +203,7 @@ def ingest_qualifying_job(feed: DataFrame, file_date: str, path: str, staging: s
                         F.col("constructorId").cast("bigint").alias("constructor_id"), F.col("number").cast("int"),
                         F.col("position").cast("int"), "q1", "q2", "q3").withColumns(
         {"file_date": F.lit(file_date), "ingestion_date": F.current_timestamp()})
-    upsert_drops(batch, path, ["qualify_id", "race_id"], staging, ["driver_id"])
+    upsert_drops(batch, path, ["qualify_id", "race_id"], staging, [("driver_id", False)])
 
 
 # --------------------------------------------------------------------------- presentation and standings
@@ -516,7 +517,7 @@ def results_stream_handler(load: RacingLoad, races: DataFrame, drivers: DataFram
         if batch.isEmpty():
             return
         upsert_drops(results_batch(batch), load.path("results"), ["result_id", "race_id"],
-                     load.path("_staging_results"), ["driver_id"])
+                     load.path("_staging_results"), [("driver_id", False)])
         results = load.read("results", results_batch(batch))
         touched = batch.select(F.col("raceId").cast("bigint").alias("race_id")).distinct()
         rows = presentation_rows(results.join(touched, "race_id", "left_semi"), races, drivers, teams)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -14,19 +15,29 @@ from quarry.session import new_workspace
 from quarry.sources import tables as T
 
 
-def test_driver_standings_match_sql(spark, sf01):
-    assert_same_rows(R.driver_standings(spark, sf01), duck(sf01, R.DRIVER_STANDINGS_SQL))
+SQL_CASES = [
+    ("driver_standings", R.DRIVER_STANDINGS_SQL),
+    ("team_standings", R.TEAM_STANDINGS_SQL),
+    ("driver_season_laps", R.DRIVER_SEASON_LAPS_SQL),
+    ("lap_result_reconciliation", R.LAP_RESULT_RECONCILIATION_SQL),
+    ("weekly_drop_windows", R.WEEKLY_DROP_WINDOWS_SQL),
+]
 
 
-def test_team_standings_match_sql(spark, sf01):
-    assert_same_rows(R.team_standings(spark, sf01), duck(sf01, R.TEAM_STANDINGS_SQL))
+@pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql(spark, name, sql, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_rows(getattr(R, name)(spark, root), duck(root, sql))
 
 
-def test_calculated_results_match_sql(spark, sf01):
-    got = R.calculated_race_results(spark, sf01)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_calculated_results_match_sql(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = R.calculated_race_results(spark, root)
     got = got.withColumn("was_updated", F.col("updated_date").isNotNull())
     assert got.filter(F.col("created_date").isNull()).count() == 0
-    assert_same_rows(got.drop("created_date", "updated_date"), duck(sf01, R.CALCULATED_RACE_RESULTS_SQL))
+    assert_same_rows(got.drop("created_date", "updated_date"), duck(root, R.CALCULATED_RACE_RESULTS_SQL))
 
 
 def test_dominant_drivers_lowered_threshold(spark, sf01):
@@ -37,18 +48,6 @@ def test_dominant_drivers_lowered_threshold(spark, sf01):
     assert_same_rows(R.dominant_by_year(calc, ranked), duck(sf01, R.dominant_drivers_by_year_sql(3)))
 
 
-def test_driver_season_laps(spark, sf01):
-    assert_same_rows(R.driver_season_laps(spark, sf01), duck(sf01, R.DRIVER_SEASON_LAPS_SQL))
-
-
-def test_lap_result_reconciliation(spark, sf01):
-    assert_same_rows(R.lap_result_reconciliation(spark, sf01), duck(sf01, R.LAP_RESULT_RECONCILIATION_SQL))
-
-
-def test_weekly_drop_windows(spark, sf01):
-    assert_same_rows(R.weekly_drop_windows(spark, sf01), duck(sf01, R.WEEKLY_DROP_WINDOWS_SQL))
-
-
 def test_races_timestamp_and_nulls(spark):
     races = spark.createDataFrame(
         [(1, 2020, 1, 3, "A", dt.date(2020, 3, 1), "13:10:00", "u"),
@@ -61,27 +60,19 @@ def test_races_timestamp_and_nulls(spark):
     assert out[2] is None and out[3] is None and out[4] is None
 
 
-def _results(rows):
+def _results(spark, rows):
     schema = ("resultId long, raceId long, driverId long, constructorId long, grid int, position int, "
               "positionText string, positionOrder int, points double, laps int, time string, milliseconds int, "
               "fastestLap int, rank int, fastestLapTime string, fastestLapSpeed float, statusId int, file_date string")
     full = [(rid, race, drv, 1, 1, pos, str(pos), pos, pts, 50, "\\N", None, None, None, None, None, 1, fd)
             for rid, race, drv, pos, pts, fd in rows]
-    return spark_session().createDataFrame(full, schema)
-
-
-_SPARK = {}
-
-
-def spark_session():
-    return _SPARK["s"]
+    return spark.createDataFrame(full, schema)
 
 
 def test_results_upsert_replay_and_corrections(spark):
-    _SPARK["s"] = spark
     ws = new_workspace(spark, "t_upsert")
     path = f"{ws}/results"
-    feed = _results([
+    feed = _results(spark, [
         (1, 10, 100, 1, 25.0, "2021-03-21"),
         (2, 10, 101, 2, 18.0, "2021-03-21"),
         (3, 10, 101, 2, 18.0, "2021-03-21"),   # same race and driver again under another id
