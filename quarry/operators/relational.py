@@ -18,14 +18,6 @@ from pyspark.sql import functions as F
 from quarry.functions.text import normalise_text
 
 
-def _cols(x) -> list:
-    if x is None:
-        return []
-    if isinstance(x, (str, Column)):
-        return [x]
-    return list(x)
-
-
 # --------------------------------------------------------------------------- projections and predicates
 
 
@@ -171,9 +163,15 @@ def pivot_sum(df: DataFrame, keys: Sequence[str], on: str, values: Mapping[str,
 
 
 def pivot_dynamic(df: DataFrame, keys: Sequence[str], on: str, measure: str, limit: int = 1000) -> DataFrame:
-    """Pivot with the column values found in the data (one extra job finds them,
-    capped at ``limit`` distinct values)."""
-    return df.groupBy(*keys).pivot(on).agg(F.sum(measure))
+    """Pivot with the column values found in the data.
+
+    One small job finds the distinct values (the schema depends on them); more
+    than ``limit`` of them is refused rather than building a huge row.
+    """
+    values = [r[0] for r in df.select(on).distinct().filter(F.col(on).isNotNull()).limit(limit + 1).collect()]
+    if len(values) > limit:
+        raise ValueError(f"{on} has more than {limit} values to pivot")
+    return df.groupBy(*keys).pivot(on, sorted(values)).agg(F.sum(measure))
 
 
 def crosstab_long(df: DataFrame, row: str, col: str, values: Sequence[str] | None = None) -> DataFrame:

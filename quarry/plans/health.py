@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quarry.functions.dates import iso_week_monday, normalise_year_week, to_local_time, year_week_key
 from quarry.functions.parse import parse_flagged_decimal

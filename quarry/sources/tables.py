@@ -210,7 +210,7 @@ def upsert(source: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
     if validate:
         check_keys(source, keys)
     if not table_exists(spark, path):
-        overwrite_partitions(source, path, by)
+        write_partitioned(source, path, by)
         return
     target = spark.read.schema(source.schema).parquet(path)
     touched = source.select(*by).distinct()
