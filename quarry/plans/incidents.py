@@ -179,6 +179,16 @@ def incident_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     return D.duplicate_report(_incidents(spark, root), "report_id")
 
 
+def incident_make_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Latest reports per make and highest injury severity, with the share of
+    the make's reports (half-even, 2 places)."""
+    latest = latest_versions(_incidents(spark, root))
+    g = latest.groupBy("make", "highest_injury_severity").agg(F.count(F.lit(1)).alias("reports"))
+    # the make totals are taken over the grouped rows, one per (make, severity)
+    total = F.sum("reports").over(Window.partitionBy("make"))
+    return g.withColumn("share", F.bround(F.lit(100.0) * F.col("reports") / total, 2))
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """The cleaning pipeline, in order; steps whose columns were dropped earlier are skipped."""
     df, _ = D.drop_sparsest(raw, SPARSE_K)
@@ -296,3 +306,10 @@ SELECT count(*) AS rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FRO
        count(report_id) = count(*) AND count(DISTINCT report_id) = count(*) AS report_id_unique
 FROM incidents
 """
+
+INCIDENT_MAKE_SEVERITY_SQL = _LATEST + """
+, g AS (SELECT make, highest_injury_severity, count(*) AS reports FROM latest GROUP BY 1, 2)
+SELECT make, highest_injury_severity, reports,
+       round_even(100.0 * reports / sum(reports) OVER (PARTITION BY make), 2) AS share
+FROM g
+"""

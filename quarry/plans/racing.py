@@ -490,6 +490,19 @@ def weekly_drop_windows(spark: SparkSession, root: str) -> DataFrame:
     return drop_windows(read_table(spark, root, "race_results").select("file_date"))
 
 
+def fastest_lap_per_race(spark: SparkSession, root: str) -> DataFrame:
+    """The fastest lap of each race: driver, lap number and time (ties go to
+    the smaller driver id, then the earlier lap), with the race's season and name."""
+    laps = read_table(spark, root, "lap_times").filter(F.col("milliseconds").isNotNull())
+    best = T.first_by(laps.select("raceId", "driverId", "lap", "milliseconds", "time"), ["raceId"],
+                      [("milliseconds", False), ("driverId", False), ("lap", False)])
+    races = read_table(spark, root, "races").select("raceId", F.col("year").alias("race_year"),
+                                                   F.col("name").alias("race_name"))
+    return best.join(races, "raceId", "left").select(
+        F.col("raceId").alias("race_id"), "race_year", "race_name", F.col("driverId").alias("driver_id"), "lap",
+        "milliseconds", F.col("time").alias("lap_time"))
+
+
 # --------------------------------------------------------------------------- streaming forms
 
 
@@ -679,3 +692,11 @@ SELECT make_timestamp(CAST(start_s * 1000000 AS BIGINT)) AS window_start,
        count(DISTINCT file_date) AS drops, count(*) AS result_rows
 FROM b GROUP BY start_s, w
 """
+
+FASTEST_LAP_PER_RACE_SQL = """
+WITH b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY raceId ORDER BY milliseconds, driverId, lap) AS rn
+                          FROM lap_times WHERE milliseconds IS NOT NULL) WHERE rn = 1)
+SELECT b.raceId AS race_id, r.year AS race_year, r.name AS race_name, b.driverId AS driver_id, b.lap,
+       b.milliseconds, b.time AS lap_time
+FROM b LEFT JOIN races r ON r.raceId = b.raceId
+"""

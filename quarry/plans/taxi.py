@@ -215,6 +215,15 @@ def trips_transcode(spark: SparkSession, root: str, codec: str = "gzip") -> Data
     return T.transcode_parquet(spark, f"{root.rstrip('/')}/trips.parquet", dst, codec)
 
 
+def trips_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, mean fare and mean distance per pickup weekday and hour of day."""
+    t = _trips(spark, root)
+    return t.groupBy(F.date_format("lpep_pickup_datetime", "EEEE").alias("pickup_day"),
+                     F.hour("lpep_pickup_datetime").alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("fare_amount_avg"),
+        F.avg("trip_distance").alias("trip_distance_avg"))
+
+
 def daily_windows(stream: DataFrame) -> DataFrame:
     """Trips and fares per 24-hour window of pickup wall-clock time, from midnight."""
     g = stream.groupBy(F.window("lpep_pickup_datetime", "24 hours").alias("w")).agg(
@@ -332,3 +341,9 @@ def payment_type_lookup(lines: DataFrame) -> DataFrame:
     rows = lines.select(json_value("value", "$.payment_type", "smallint").alias("payment_type"),
                         F.get_json_object("value", "$.payment_type_desc").alias("desc"))
     return json_explode(rows, "desc", PAYMENT_ELEMENT).withColumnRenamed("value", "payment_type_desc")
+
+TRIPS_HOURLY_PROFILE_SQL = """
+SELECT dayname(lpep_pickup_datetime) AS pickup_day, CAST(hour(lpep_pickup_datetime) AS INT) AS pickup_hour,
+       count(*) AS trips, avg(fare_amount) AS fare_amount_avg, avg(trip_distance) AS trip_distance_avg
+FROM trips GROUP BY 1, 2
+"""

@@ -18,6 +18,7 @@ CASES = [
     ("incident_road_type_crosstab", I.INCIDENT_ROAD_TYPE_CROSSTAB_SQL),
     ("incident_proxy_agreement", I.INCIDENT_PROXY_AGREEMENT_SQL),
     ("incident_duplicate_report", I.INCIDENT_DUPLICATE_REPORT_SQL),
+    ("incident_make_severity", I.INCIDENT_MAKE_SEVERITY_SQL),
 ]
 
 

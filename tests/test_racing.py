@@ -21,6 +21,7 @@ SQL_CASES = [
     ("driver_season_laps", R.DRIVER_SEASON_LAPS_SQL),
     ("lap_result_reconciliation", R.LAP_RESULT_RECONCILIATION_SQL),
     ("weekly_drop_windows", R.WEEKLY_DROP_WINDOWS_SQL),
+    ("fastest_lap_per_race", R.FASTEST_LAP_PER_RACE_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     ("taxi_zone_silver", X.TAXI_ZONE_SILVER_SQL, 9),
     ("trips_transcode", X.TRIPS_TRANSCODE_SQL, 9),
     ("zone_name_lookup", X.ZONE_NAME_LOOKUP_SQL, 9),
+    ("trips_hourly_profile", X.TRIPS_HOURLY_PROFILE_SQL, 9),
 ]
 
 
