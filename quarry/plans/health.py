@@ -224,23 +224,25 @@ def validate_files(spark: SparkSession, paths: list[str], n_columns: int = 13, m
     header width; ``ok`` only for files of at least ``min_bytes`` whose header
     has exactly ``n_columns`` fields.
 
-    One ``binaryFile`` scan over the existing paths gives path, length and the
-    first line; absent paths get a status row without reading anything.
+    Sizes come from one ``binaryFile`` listing with the content column pruned
+    (no file body is read); each header is read by a schema-only CSV read,
+    which opens just the first line (compressed files included).  The list of
+    candidates is a short, bounded manifest.
     """
     present = [p for p in paths if T.path_exists(spark, p)]
-    absent = spark.createDataFrame([(p,) for p in paths if p not in present], "source string")
-    status = absent.select("source", F.lit(False).alias("exists"), F.lit(None).cast("bigint").alias("length"),
-                           F.lit(None).cast("int").alias("columns"), F.lit(False).alias("ok"))
+    absent = [(p, False, None, None, False) for p in paths if p not in present]
+    schema = "source string, exists boolean, length bigint, columns int, ok boolean"
+    status = spark.createDataFrame(absent, schema)
     if not present:
         return status
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-             .load(present).select("path", "length", "content"))
-    first_line = F.split(F.decode(F.substring("content", 1, 65536), "UTF-8"), "\n").getItem(0)
-    width = F.size(F.split(first_line, sep)).cast("int")
-    found = files.select(F.col("path").alias("source"), F.lit(True).alias("exists"), "length",
-                         width.alias("columns"),
-                         ((F.col("length") >= min_bytes) & (width == n_columns)).alias("ok"))
-    return found.unionByName(status)
+    for p in present:
+        width = len(spark.read.option("sep", sep).option("header", True).csv(p).columns)
+        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(p)
+                 .select(F.col("path").alias("source"), F.lit(True).alias("exists"), "length",
+                         F.lit(width).alias("columns"),
+                         ((F.col("length") >= min_bytes) & F.lit(width == n_columns)).alias("ok")))
+        status = status.unionByName(files)
+    return status
 
 
 # --------------------------------------------------------------------------- DuckDB statements of the same results
