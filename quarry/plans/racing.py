@@ -524,9 +524,15 @@ def stream_lap_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def results_stream_handler(load: RacingLoad, races: DataFrame, drivers: DataFrame, teams: DataFrame):
     """The per-batch work of the streaming results load: merge the batch's
     drops, re-present the races it touches, refresh their seasons' standings."""
-    spark = load.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _merge_batch(batch)
+        finally:
+            batch.unpersist()
+
+    def _merge_batch(batch: DataFrame) -> None:
         if batch.isEmpty():
             return
         upsert_drops(results_batch(batch), load.path("results"), ["result_id", "race_id"],

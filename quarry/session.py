@@ -89,24 +89,33 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (for pandas UDFs).
 
-    Zips the package into the shared folder and registers it with
-    ``addPyFile``, once per Spark application.  A cluster that already has the
-    package installed on every executor loses nothing but one small upload.
+    Zips the package in memory, writes the zip into the shared folder through
+    the Hadoop file system and registers it with ``addPyFile``, once per Spark
+    application.  A cluster that already has the package installed on every
+    executor loses nothing but one small upload.
     """
+    import io
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    ws = new_workspace(spark, "pyfiles")
-    local_dir = ws if "://" not in ws or ws.startswith("file:") else tempfile.mkdtemp(prefix="quarry-zip-")
-    local_zip = os.path.join(local_dir.replace("file:", ""), "quarry.zip")
-    with zipfile.ZipFile(local_zip, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(local_zip)
+    target = f"{new_workspace(spark, 'pyfiles')}/quarry.zip"
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
