@@ -706,3 +706,63 @@ SELECT b.raceId AS race_id, r.year AS race_year, r.name AS race_name, b.driverId
        b.milliseconds, b.time AS lap_time
 FROM b LEFT JOIN races r ON r.raceId = b.raceId
 """
+
+# The processed tables without their load-time columns.
+_DIMENSION_DROP = "(SELECT max(file_date) FROM teams)"
+
+INGEST_RACES_SQL = f"""
+SELECT CAST(raceId AS BIGINT) AS race_id, year AS race_year, round, circuitId AS circuit_id, name AS race_name,
+       CASE WHEN regexp_matches(time, '^[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+                 AND CAST(substr(time, 1, 2) AS INT) < 24 AND CAST(substr(time, 4, 2) AS INT) < 60
+                 AND CAST(substr(time, 7, 2) AS INT) < 60
+            THEN CAST(date AS TIMESTAMP) + CAST(time AS INTERVAL) END AS race_timestamp,
+       {_DIMENSION_DROP} AS file_date
+FROM races
+"""
+
+INGEST_RACERS_SQL = f"""
+SELECT driverId AS driver_id, driverRef AS driver_ref, nullif(number, '\\N') AS number, nullif(code, '\\N') AS code,
+       CASE WHEN name.forename IS NULL OR name.surname IS NULL THEN NULL
+            ELSE name.forename || ' ' || name.surname END AS name,
+       dob, nationality, {_DIMENSION_DROP} AS file_date
+FROM racers
+"""
+
+INGEST_TEAMS_SQL = f"""
+SELECT DISTINCT ON (constructorId) constructorId AS constructor_id, constructorRef AS constructor_ref, name,
+       nationality, file_date
+FROM teams WHERE file_date = {_DIMENSION_DROP}
+ORDER BY constructorId, constructorRef NULLS LAST, name NULLS LAST, nationality NULLS LAST
+"""
+
+INGEST_RESULTS_SQL = f"""
+WITH dd AS ({_RESULTS_DEDUPED}),
+res AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC, driverId) AS rk FROM dd)
+  WHERE rk = 1)
+SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, grid,
+       position, positionText AS position_text, positionOrder AS position_order, points, laps,
+       nullif(time, '\\N') AS time, milliseconds, fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time,
+       fastestLapSpeed AS fastest_lap_speed, file_date
+FROM res
+"""
+
+INGEST_LAP_TIMES_SQL = """
+SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds, file_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY raceId, driverId, lap
+                               ORDER BY file_date DESC, position, milliseconds, time DESC) AS rk
+  FROM lap_times) WHERE rk = 1
+"""
+
+RACE_RESULTS_PRESENTATION_SQL = _PRESENTATION.replace(
+    "SELECT ra.year AS race_year, pres.driverId AS driver_id,",
+    "SELECT pres.raceId AS race_id, ra.year AS race_year, ra.name AS race_name, pres.driverId AS driver_id, "
+    "pres.grid, pres.fastestLap AS fastest_lap, nullif(pres.time, '\\N') AS race_time, pres.file_date, "
+    "nullif(d.number, '\\N') AS driver_number, d.nationality AS driver_nationality, "
+    "CASE WHEN regexp_matches(ra.time, '^[0-9]{2}:[0-9]{2}:[0-9]{2}$') AND CAST(substr(ra.time, 1, 2) AS INT) < 24 "
+    "AND CAST(substr(ra.time, 4, 2) AS INT) < 60 AND CAST(substr(ra.time, 7, 2) AS INT) < 60 "
+    "THEN CAST(ra.date AS TIMESTAMP) + CAST(ra.time AS INTERVAL) END AS race_date,") + """
+SELECT race_id, driver_id, race_year, race_name, race_date, driver_name, driver_number, driver_nationality, team,
+       grid, fastest_lap, race_time, points, position, file_date
+FROM j
+"""

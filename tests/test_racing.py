@@ -120,3 +120,31 @@ def test_audited_merge_sets_dates(spark):
     out = {r.k: r for r in T.merge_audited(target, src, ["k", "r"], ["pos"], now).collect()}
     assert out[1].pos == 3 and out[1].name == "x" and out[1].updated_date is not None
     assert out[2].pos == 4 and out[2].updated_date is None and out[2].created_date is not None
+
+
+INGEST_CASES = [
+    ("ingest_races", R.INGEST_RACES_SQL, ("ingestion_date",)),
+    ("ingest_racers", R.INGEST_RACERS_SQL, ("ingestion_date",)),
+    ("ingest_teams", R.INGEST_TEAMS_SQL, ("ingestion_date",)),
+    ("ingest_results", R.INGEST_RESULTS_SQL, ("ingestion_date",)),
+    ("ingest_lap_times", R.INGEST_LAP_TIMES_SQL, ("ingestion_date",)),
+    ("race_results_presentation", R.RACE_RESULTS_PRESENTATION_SQL, ("created_date",)),
+]
+
+
+@pytest.mark.parametrize("name,sql,ignore", INGEST_CASES, ids=[c[0] for c in INGEST_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_processed_tables_match_sql(spark, name, sql, ignore, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = getattr(R, name)(spark, root)
+    assert got.filter(F.col(ignore[0]).isNull()).count() == 0
+    assert_same_rows(got, duck(root, sql), ignore=ignore)
+
+
+def test_absent_team_drop_is_a_no_op(spark, sf01):
+    ws = new_workspace(spark, "t_teams")
+    teams = spark.read.parquet(f"{sf01}/teams.parquet")
+    first = R.ingest_teams_job(teams, f"{ws}/teams", R.latest_drop(teams))
+    n = first.count()
+    assert R.ingest_teams_job(teams, f"{ws}/teams", "1999-01-01") is None
+    assert spark.read.parquet(f"{ws}/teams").count() == n
