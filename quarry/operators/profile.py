@@ -174,3 +174,35 @@ def count_violations(df: DataFrame, by: Sequence[str] = (), **rules: Column) ->
     """Rows breaking each rule (a rule that evaluates to NULL is no violation)."""
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"),
                                *[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in rules.items()])
+
+
+# --------------------------------------------------------------------------- DuckDB statements of the same results,
+# generated from a table's column list (each profile is one column per output row)
+
+
+def null_profile_sql(table: str, columns: list[str]) -> str:
+    parts = " UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) - count(\"{c}\") AS null_count FROM {table}"
+                               for c in columns)
+    return (f"WITH n AS ({parts}) SELECT column_name, null_count, CAST(row_number() OVER "
+            f"(ORDER BY null_count DESC, column_name) AS INT) AS position, (SELECT count(*) FROM {table}) AS row_count "
+            f"FROM n")
+
+
+def sparsest_columns_sql(table: str, columns: list[str], k: int) -> str:
+    return (f"SELECT position, column_name, null_count FROM ({null_profile_sql(table, columns)}) "
+            f"WHERE position <= {k}")
+
+
+def redacted_columns_sql(table: str, text_columns: list[str], marker: str) -> str:
+    parts = " UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE contains(\"{c}\", '{marker}')) "
+                               f"AS hits FROM {table}" for c in text_columns)
+    return f"SELECT * FROM ({parts}) WHERE hits >= 1"
+
+
+def blank_profile_sql(table: str, text_columns: list[str], min_blanks: int) -> str:
+    counts = " UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" = ' ') AS blank_count "
+                                f"FROM {table}" for c in text_columns)
+    values = " UNION ALL ".join(f"SELECT DISTINCT '{c}' AS column_name, \"{c}\" AS value FROM {table}"
+                                for c in text_columns)
+    return (f"WITH b AS ({counts}), v AS ({values}) SELECT b.column_name, b.blank_count, v.value "
+            f"FROM b JOIN v ON v.column_name = b.column_name WHERE b.blank_count > {min_blanks}")

@@ -57,3 +57,23 @@ def test_profiles_on_small_frame(spark):
     assert filled["b"] == ("10:00", True)
     sparse = [r.column_name for r in D.sparsest_columns(df, 1).collect()]
     assert sparse == ["agency"]
+
+
+def _columns(root, table, text_only=False):
+    d = duck(root, f"DESCRIBE {table}")
+    return [r.column_name for r in d.itertuples() if not text_only or r.column_type == "VARCHAR"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_column_profiles_match_sql(spark, folder):
+    import os
+    from quarry.operators import profile as D
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    cols, text = _columns(root, "incidents"), _columns(root, "incidents", True)
+    assert_same_rows(I.incident_sparse_columns(spark, root), duck(root, D.sparsest_columns_sql("incidents", cols, 7)))
+    assert_same_rows(I.incident_redacted_columns(spark, root),
+                     duck(root, D.redacted_columns_sql("incidents", text, I.REDACTION_MARKER)))
+    assert_same_rows(I.incident_blank_profile(spark, root), duck(root, D.blank_profile_sql("incidents", text, 100)))
+    from quarry.plans import listing_features as L
+    assert_same_rows(L.listing_null_profile(spark, root),
+                     duck(root, D.null_profile_sql("listings", _columns(root, "listings"))))
