@@ -232,14 +232,27 @@ def corr_significance(df: DataFrame, target: str, cols: Sequence[str]) -> DataFr
 def prune_collinear(df: DataFrame, target: str, features: Sequence[str], threshold: float = 0.7) -> DataFrame:
     """Feature pairs with ``|r| > threshold``; from each, the member less
     correlated with the target is marked dropped (``col_b`` on a tie).  All
-    pairs are judged at once on the original correlations."""
-    pairs = corr_matrix(df, features).filter(F.col("r").isNotNull() & (F.abs(F.col("r")) > threshold))
-    tr = corr_with(df, target, list(features)).select("column_name", F.abs(F.col("r")).alias("tr"))
-    j = (pairs.join(tr.withColumnRenamed("column_name", "col_a").withColumnRenamed("tr", "tr_a"), "col_a", "left")
-         .join(tr.withColumnRenamed("column_name", "col_b").withColumnRenamed("tr", "tr_b"), "col_b", "left"))
-    dropped = F.when(F.coalesce(F.col("tr_a"), F.lit(-1.0)) < F.coalesce(F.col("tr_b"), F.lit(-1.0)), F.col("col_a")) \
-        .otherwise(F.col("col_b"))
-    return j.select("col_a", "col_b", "r", dropped.alias("dropped"))
+    pairs are judged at once on the original correlations, from one pass."""
+    feats = sorted(features)
+    cols = [target] + feats
+    mm = moment_matrices(df, cols)
+
+    def r_of(i: int, j: int) -> float | None:
+        n, _, _, sxx, syy, sxy = pair_stats(mm, i, j)
+        return _pearson(n, sxx, syy, sxy)
+
+    to_target = {c: r_of(i + 1, 0) for i, c in enumerate(feats)}
+    rows = []
+    for i, a in enumerate(feats):
+        for j in range(i + 1, len(feats)):
+            b = feats[j]
+            r = r_of(i + 1, j + 1)
+            if r is None or abs(r) <= threshold:
+                continue
+            ra = abs(to_target[a]) if to_target[a] is not None else -1.0
+            rb = abs(to_target[b]) if to_target[b] is not None else -1.0
+            rows.append((a, b, r, a if ra < rb else b))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double, dropped string")
 
 
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:

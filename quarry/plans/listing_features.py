@@ -90,13 +90,18 @@ def amenity_multi_hot(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
     return C.multi_hot_long(a, "id", "items", vocab, "amenity", "has_amenity")
 
 
-def verification_lists(l: DataFrame) -> DataFrame:
-    """Host verification methods: a bracketed list of quoted names, or ``None``."""
-    body = F.regexp_replace(F.regexp_replace(F.col("host_verifications"), r"^\s*\[", ""), r"\]\s*$", "")
+def verification_items(col: str = "host_verifications"):
+    """Host verification methods as an array: a bracketed list of quoted
+    names, or ``None`` (an empty list)."""
+    body = F.regexp_replace(F.regexp_replace(F.col(col), r"^\s*\[", ""), r"\]\s*$", "")
     items = F.transform(F.split(body, ","), lambda x: F.regexp_replace(x, r"^[\s'\"]+|[\s'\"]+$", ""))
     items = F.filter(items, lambda x: x != "")
-    none = F.col("host_verifications").isNull() | (F.trim(F.col("host_verifications")) == "None")
-    return l.select("id", F.when(none, F.array().cast("array<string>")).otherwise(items).alias("items"))
+    none = F.col(col).isNull() | (F.trim(F.col(col)) == "None")
+    return F.when(none, F.array().cast("array<string>")).otherwise(items)
+
+
+def verification_lists(l: DataFrame) -> DataFrame:
+    return l.select("id", verification_items().alias("items"))
 
 
 def verification_multi_hot(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -319,20 +324,25 @@ def prepare(raw: DataFrame) -> DataFrame:
     df = df.withColumn("host_response_time", F.coalesce(F.nullif("host_response_time", F.lit("N/A")),
                                                         F.lit("unknown")))
     df = C.presence_flags(df, FREE_TEXT)
-    amen = json_string_list("amenities")
-    df = df.withColumn("__amen", amen).withColumn("amenity_count", F.size("__amen"))
-    df = C.multi_hot_wide(df, "__amen", C.top_items(df, "__amen", AMENITY_TOP_K), "amenity_")
-    ver = verification_lists(df).withColumnRenamed("items", "__ver")
-    df = df.join(ver, "id", "left")
-    df = C.multi_hot_wide(df, "__ver", C.top_items(ver, "__ver", VERIFICATION_TOP_K), "verification_")
+    # vocabularies from one-column scans of the raw table: bounded lists of names
+    amen_vocab = C.top_items(raw.select(json_string_list("amenities").alias("i")), "i", AMENITY_TOP_K)
+    ver_vocab = C.top_items(raw.select(verification_items().alias("i")), "i", VERIFICATION_TOP_K)
+    df = df.withColumn("__amen", json_string_list("amenities")).withColumn("amenity_count", F.size("__amen"))
+    df = C.multi_hot_wide(df, "__amen", amen_vocab, "amenity_")
+    df = df.withColumn("__ver", verification_items())
+    df = C.multi_hot_wide(df, "__ver", ver_vocab, "verification_")
     return df.drop("__amen", "__ver", "amenities", "host_verifications", "bathrooms_text", "name")
 
 
+def _stage(df: DataFrame, path: str) -> DataFrame:
+    """Write a stage table and read it back, cutting the lineage between stages."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def prepare_listings(spark: SparkSession, root: str) -> DataFrame:
     """Prepared listing features, written and read back."""
-    path = f"{new_workspace(spark, 'prepare_listings')}/listings_prepared"
-    prepare(_listings(spark, root)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _stage(prepare(_listings(spark, root)), f"{new_workspace(spark, 'prepare_listings')}/listings_prepared")
 
 
 def explore(prepared: DataFrame) -> DataFrame:
@@ -352,10 +362,10 @@ def explore(prepared: DataFrame) -> DataFrame:
 
 
 def explore_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Exploration table of prepared listings, written and read back."""
-    path = f"{new_workspace(spark, 'explore_listings')}/listings_explored"
-    explore(prepare(_listings(spark, root))).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Exploration table of prepared listings, each stage written and read back."""
+    ws = new_workspace(spark, "explore_listings")
+    prepared = _stage(prepare(_listings(spark, root)), f"{ws}/listings_prepared")
+    return _stage(explore(prepared), f"{ws}/listings_explored")
 
 
 def model_matrix(explored: DataFrame, workspace: str) -> DataFrame:
@@ -383,10 +393,9 @@ def model_matrix(explored: DataFrame, workspace: str) -> DataFrame:
 def listing_model_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Model matrix of explored listings, written with its diagnostics and read back."""
     ws = new_workspace(spark, "listing_model_matrix")
-    explored_path = f"{ws}/listings_explored"
-    explore(prepare(_listings(spark, root))).write.mode("overwrite").parquet(explored_path)
-    model_matrix(spark.read.parquet(explored_path), ws).write.mode("overwrite").parquet(f"{ws}/model_matrix")
-    return spark.read.parquet(f"{ws}/model_matrix")
+    prepared = _stage(prepare(_listings(spark, root)), f"{ws}/listings_prepared")
+    explored = _stage(explore(prepared), f"{ws}/listings_explored")
+    return _stage(model_matrix(explored, ws), f"{ws}/model_matrix")
 
 
 # --------------------------------------------------------------------------- DuckDB statements of the same results
