@@ -14,11 +14,16 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def combine_date_time(date, time, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+def combine_date_time(date, time) -> Column:
     """A date plus ``HH:mm:ss`` text to a wall-clock timestamp (no zone);
-    NULL when the time is missing (``\\N``) or does not parse."""
-    text = F.concat(F.date_format(_c(date), "yyyy-MM-dd"), F.lit(" "), _c(time))
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+    NULL when the time is missing (``\\N``), padded or out of range.  Built from
+    the parts, so the result does not depend on the session time zone."""
+    t = _c(time)
+    pattern = r"^(\d{2}):(\d{2}):(\d{2})$"
+    h, m, s = (F.regexp_extract(t, pattern, i).try_cast("int") for i in (1, 2, 3))
+    d = _c(date)
+    valid = h.between(0, 23) & m.between(0, 59) & s.between(0, 59) & d.isNotNull()
+    return F.when(valid, F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), h, m, s))
 
 
 def parse_month_year(col, pivot_year: int = 69) -> Column:

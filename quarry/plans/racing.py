@@ -24,6 +24,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import combine_date_time
 from quarry.functions.text import concat_fields
 from quarry.session import new_workspace, read_table
 from quarry.sources import tables as T
@@ -51,11 +52,7 @@ def latest_drop(df: DataFrame) -> str | None:
 def processed_races(races: DataFrame, file_date: str, now: Column | None = None) -> DataFrame:
     """Races feed to the processed layout: snake-case keys, a wall-clock race
     timestamp from date plus ``HH:mm:ss`` (NULL when unknown), lineage columns."""
-    t = F.col("time")
-    pattern = r"^(\d{2}):(\d{2}):(\d{2})$"
-    h, m, s = (F.regexp_extract(t, pattern, i).try_cast("int") for i in (1, 2, 3))
-    valid = h.between(0, 23) & m.between(0, 59) & s.between(0, 59) & F.col("date").isNotNull()
-    ts = F.when(valid, F.make_timestamp_ntz(F.year("date"), F.month("date"), F.dayofmonth("date"), h, m, s))
+    ts = combine_date_time("date", "time")
     return races.select(
         F.col("raceId").cast("bigint").alias("race_id"),
         F.col("year").cast("int").alias("race_year"),
