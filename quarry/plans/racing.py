@@ -520,7 +520,9 @@ def stream_lap_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def results_stream_handler(load: RacingLoad, races: DataFrame, drivers: DataFrame, teams: DataFrame):
     """The per-batch work of the streaming results load: merge the batch's
-    drops, re-present the races it touches, refresh their seasons' standings."""
+    drops into the results table, then recompute the standings of every season
+    the batch touches from all merged results of that season and merge them
+    into the season-partitioned standings table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -536,12 +538,11 @@ def results_stream_handler(load: RacingLoad, races: DataFrame, drivers: DataFram
                      load.path("_staging_results"), [("driver_id", False)])
         results = load.read("results", results_batch(batch))
         touched = batch.select(F.col("raceId").cast("bigint").alias("race_id")).distinct()
-        rows = presentation_rows(results.join(touched, "race_id", "left_semi"), races, drivers, teams)
-        T.upsert(rows, load.path("race_results"), ["race_id", "driver_id"], ["race_id"],
-                 load.path("_staging_presentation"), validate=False)
-        presentation = load.read("race_results", rows)
-        refresh_standings(presentation, touched, load.path("driver_standings"), load.path("_staging_ds"),
-                          ["driver_id"], ["driver_name"])
+        seasons = races.join(touched, "race_id", "left_semi").select("race_year").distinct()
+        season_races = races.join(seasons, "race_year", "left_semi").select("race_id")
+        rows = presentation_rows(results.join(season_races, "race_id", "left_semi"), races, drivers, teams)
+        T.upsert(driver_standings_rows(rows), load.path("driver_standings"), ["race_year", "driver_id"],
+                 ["race_year"], load.path("_staging_ds"), validate=False)
 
     return handle
 
