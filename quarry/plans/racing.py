@@ -264,10 +264,16 @@ def team_standings_rows(presentation: DataFrame) -> DataFrame:
 
 class RacingLoad:
     """Processed layer of one load, built in a workspace: dimensions from the
-    latest dimension drop, facts from all drops of the feeds."""
+    latest dimension drop, facts from all drops of the feeds.
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "racing"):
-        self.spark, self.root = spark, root
+    With ``materialize`` (the ingest jobs) each processed table is written and
+    read back; without it (jobs downstream of the processed layer) the same
+    rows are computed in place -- the merge of every drop into an empty table
+    is the collapse of the batch -- and only the job's own table is written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str = "racing", materialize: bool = True):
+        self.spark, self.root, self.materialize = spark, root, materialize
         self.ws = new_workspace(spark, name)
         self._teams_drop = None
 
@@ -277,6 +283,11 @@ class RacingLoad:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def read(self, name: str, like: DataFrame) -> DataFrame:
+        """A stored table read back with the declared types of ``like`` (the
+        partition column's type is declared, not inferred from folder names)."""
+        return self.spark.read.schema(like.schema).parquet(self.path(name))
+
     @property
     def dimension_drop(self) -> str:
         """The drop date stamped on dimension tables: the latest teams drop."""
@@ -285,22 +296,25 @@ class RacingLoad:
         return self._teams_drop
 
     def races(self) -> DataFrame:
+        if not self.materialize:
+            return processed_races(self.raw("races"), self.dimension_drop)
         return ingest_races_job(self.raw("races"), self.path("races"), self.dimension_drop)
 
     def drivers(self) -> DataFrame:
-        return T.overwrite_table(processed_drivers(self.raw("racers"), self.dimension_drop), self.path("drivers"))
+        rows = processed_drivers(self.raw("racers"), self.dimension_drop)
+        return T.overwrite_table(rows, self.path("drivers")) if self.materialize else rows
 
     def teams(self) -> DataFrame:
+        if not self.materialize:
+            return processed_teams(self.raw("teams"), self.dimension_drop)
         out = ingest_teams_job(self.raw("teams"), self.path("teams"), self.dimension_drop)
         return out if out is not None else self.spark.read.parquet(self.path("teams"))
 
-    def read(self, name: str, like: DataFrame) -> DataFrame:
-        """A stored table read back with the declared types of ``like`` (the
-        partition column's type is declared, not inferred from folder names)."""
-        return self.spark.read.schema(like.schema).parquet(self.path(name))
-
     def results(self) -> DataFrame:
         feed = self.raw("race_results")
+        if not self.materialize:
+            return T.collapse_batch(results_batch(feed), ["result_id", "race_id"],
+                                    [("file_date", True), ("driver_id", False)])
         ingest_results_job(feed, self.path("results"), self.path("_staging_results"))
         return self.read("results", results_batch(feed))
 
@@ -309,8 +323,11 @@ class RacingLoad:
         ingest_lap_times_job(feed, self.path("lap_times"), self.path("_staging_laps"))
         return self.read("lap_times", laps_batch(feed))
 
+    def presentation_rows(self) -> DataFrame:
+        return presentation_rows(self.results(), self.races(), self.drivers(), self.teams())
+
     def presentation(self) -> DataFrame:
-        rows = presentation_rows(self.results(), self.races(), self.drivers(), self.teams())
+        rows = self.presentation_rows()
         T.upsert(rows, self.path("race_results"), ["race_id", "driver_id"], ["race_id"],
                  self.path("_staging_presentation"), validate=False)
         return self.read("race_results", rows)
@@ -356,13 +373,13 @@ PRESENTATION_OUTPUT = ["race_id", "driver_id", "race_year", "race_name", "race_d
 
 def race_results_presentation(spark: SparkSession, root: str) -> DataFrame:
     """Presentation table: results joined to race, driver and team."""
-    return RacingLoad(spark, root, "race_results").presentation().select(*PRESENTATION_OUTPUT)
+    return RacingLoad(spark, root, "race_results", materialize=False).presentation().select(*PRESENTATION_OUTPUT)
 
 
 def driver_standings(spark: SparkSession, root: str) -> DataFrame:
     """Season standings per driver, merged for the seasons the load touches."""
-    load = RacingLoad(spark, root, "driver_standings")
-    pres = load.presentation()
+    load = RacingLoad(spark, root, "driver_standings", materialize=False)
+    pres = load.presentation_rows()
     refresh_standings(pres, pres, load.path("driver_standings"), load.path("_staging_ds"),
                       ["driver_id"], ["driver_name"])
     return spark.read.parquet(load.path("driver_standings")).select(
@@ -371,8 +388,8 @@ def driver_standings(spark: SparkSession, root: str) -> DataFrame:
 
 def team_standings(spark: SparkSession, root: str) -> DataFrame:
     """Season standings per team name, merged for the seasons the load touches."""
-    load = RacingLoad(spark, root, "team_standings")
-    pres = load.presentation()
+    load = RacingLoad(spark, root, "team_standings", materialize=False)
+    pres = load.presentation_rows()
     refresh_standings(pres, pres, load.path("team_standings"), load.path("_staging_ts"), ["team"])
     return spark.read.parquet(load.path("team_standings")).select(
         "race_year", "team", "total_points", "number_wins", "rank")
@@ -405,7 +422,7 @@ def calculated_race_results_job(load: RacingLoad) -> DataFrame:
 
 def calculated_race_results(spark: SparkSession, root: str) -> DataFrame:
     """Audited merge of top-ten finishes with recomputed points."""
-    return calculated_race_results_job(RacingLoad(spark, root, "calculated_race_results"))
+    return calculated_race_results_job(RacingLoad(spark, root, "calculated_race_results", materialize=False))
 
 
 def dominant(calculated: DataFrame, min_races: int = 50) -> DataFrame:
@@ -431,13 +448,13 @@ def dominant_by_year(calculated: DataFrame, ranked: DataFrame, top: int = 10) ->
 
 def dominant_drivers(spark: SparkSession, root: str, min_races: int = 50) -> DataFrame:
     """Drivers by name with at least 50 top-ten finishes, ranked by mean calculated points."""
-    calc = calculated_race_results_job(RacingLoad(spark, root, "dominant_drivers"))
+    calc = calculated_race_results_job(RacingLoad(spark, root, "dominant_drivers", materialize=False))
     return dominant(calc, min_races)
 
 
 def dominant_drivers_by_year(spark: SparkSession, root: str, min_races: int = 50) -> DataFrame:
     """Per-season figures of the ten best-ranked dominant drivers."""
-    calc = calculated_race_results_job(RacingLoad(spark, root, "dominant_by_year"))
+    calc = calculated_race_results_job(RacingLoad(spark, root, "dominant_by_year", materialize=False))
     return dominant_by_year(calc, dominant(calc, min_races))
 
 
