@@ -63,7 +63,7 @@ def silver_rows(bronze: DataFrame, months: list[tuple[str, str]] | None = None)
 
 
 def trips_silver_job(bronze: DataFrame, path: str, months: list[tuple[str, str]] | None = None,
-                     view: str | None = "silver_trip_data_green") -> DataFrame:
+                     view: str | None = "silver_trips") -> DataFrame:
     """Rewrite the silver month partitions of the loaded folders only; other
     months keep their files.  A catalog view is (re)declared over the table."""
     spark = bronze.sparkSession
@@ -78,7 +78,7 @@ def trips_silver_job(bronze: DataFrame, path: str, months: list[tuple[str, str]]
 def trips_silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver trip layer of every folder, partitioned by year and month."""
     ws = new_workspace(spark, "trips_silver")
-    return trips_silver_job(_trips(spark, root), f"{ws}/silver/trip_data_green")
+    return trips_silver_job(_trips(spark, root), f"{ws}/silver/trips")
 
 
 def gold_rows(silver: DataFrame, zones: DataFrame) -> DataFrame:
@@ -105,8 +105,8 @@ def gold_rows(silver: DataFrame, zones: DataFrame) -> DataFrame:
 def trips_gold_daily(spark: SparkSession, root: str) -> DataFrame:
     """Gold daily trip summary per borough, each month partition replaced alone."""
     ws = new_workspace(spark, "trips_gold")
-    silver = trips_silver_job(_trips(spark, root), f"{ws}/silver/trip_data_green", view=None)
-    path = f"{ws}/gold/trip_data_green"
+    silver = trips_silver_job(_trips(spark, root), f"{ws}/silver/trips", view=None)
+    path = f"{ws}/gold/trips_daily"
     T.overwrite_partitions(gold_rows(silver, _zones(spark, root)), path, PARTITIONS)
     schema = gold_rows(silver, _zones(spark, root)).schema
     return spark.read.schema(schema).parquet(path).select(*schema.names)
@@ -244,7 +244,7 @@ def stream_trip_daily_windows(spark: SparkSession, root: str) -> DataFrame:
     """Streaming trip counts and fares per day window over the month folders as they arrive."""
     ws = new_workspace(spark, "stream_trip_windows")
     trips = _trips(spark, root)
-    landing = f"{ws}/landing/trip_data_green"
+    landing = f"{ws}/landing/trips"
     land_feed(trips, landing, PARTITIONS)
     return trips_daily_windows_job(spark, landing, trips.schema, f"{ws}/windows", f"{ws}/_checkpoints/windows")
 
