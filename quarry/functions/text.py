@@ -81,13 +81,15 @@ def parse_list(col, strip_leading_numbers: bool = False) -> Column:
 
 
 def json_string_list(col) -> Column:
-    """A JSON array of strings to an array of trimmed, non-empty items.
+    """A JSON array of strings to an array of non-empty items trimmed of
+    surrounding (Unicode) whitespace.
 
     Escapes are decoded by the JSON parser; text that is not a JSON array of
     strings gives an empty array (it adds nothing).
     """
     arr = F.from_json(_c(col), "array<string>", {"mode": "PERMISSIVE"})
-    items = F.transform(F.coalesce(arr, F.array().cast("array<string>")), lambda x: F.trim(x))
+    items = F.transform(F.coalesce(arr, F.array().cast("array<string>")),
+                        lambda x: F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))
     return F.filter(items, lambda x: x.isNotNull() & (x != ""))
 
 

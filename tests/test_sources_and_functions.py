@@ -162,3 +162,11 @@ def test_relational_helpers(spark):
     assert stamped.select("data_source", "file_date").distinct().count() == 1
     dim = R.build_dimension(spark.createDataFrame([("b",), ("a",), ("b",)], "t string"), "t", "id", ["A", "B"])
     assert sorted(tuple(x) for x in dim.collect()) == [("a", 1, "A"), ("b", 2, "B")]
+
+
+def test_json_string_list_items(spark):
+    # made-up amenity lists for the test: escapes, tabs, no-break spaces, empty items, junk
+    df = spark.createDataFrame([('["Wifi", " \\u2013 Dash\\t", "\\u00a0Kitchen ", "", "wifi"]',), ("not json",), (None,)],
+                               "a string")
+    got = [r.i for r in df.select(X.json_string_list("a").alias("i")).collect()]
+    assert got == [["Wifi", "– Dash", "Kitchen", "wifi"], [], []]
