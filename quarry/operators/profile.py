@@ -206,3 +206,18 @@ def blank_profile_sql(table: str, text_columns: list[str], min_blanks: int) -> s
                                 for c in text_columns)
     return (f"WITH b AS ({counts}), v AS ({values}) SELECT b.column_name, b.blank_count, v.value "
             f"FROM b JOIN v ON v.column_name = b.column_name WHERE b.blank_count > {min_blanks}")
+
+
+def blank_drops_sql(table: str, text_columns: list[str], min_blanks: int, name_pattern: str = "unknown") -> str:
+    counts = " UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" = ' ') AS blank_count "
+                                f"FROM {table}" for c in text_columns)
+    return (f"WITH b AS ({counts}) SELECT column_name, CASE WHEN blank_count = (SELECT count(*) FROM {table}) "
+            f"THEN 'all_blank' WHEN contains(lower(column_name), '{name_pattern}') THEN 'unknown_name' END AS reason "
+            f"FROM b WHERE blank_count > {min_blanks} AND (blank_count = (SELECT count(*) FROM {table}) "
+            f"OR contains(lower(column_name), '{name_pattern}'))")
+
+
+def schema_report_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, count(\"{c}\") AS non_null, "
+        f"count(*) AS row_count FROM {table}" for i, (c, t) in enumerate(columns))

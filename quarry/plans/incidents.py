@@ -25,6 +25,17 @@ LATEST_COLUMNS = ["report_id", "report_version", "report_year", "report_submissi
 # Order that picks one row among equal versions of a report.
 TIE_ORDER = ["incident_date", "incident_time", "make", "lighting", "roadway_type", "roadway_surface",
              "report_submission_date"]
+# The incident table's columns and Spark types, in table order.
+INCIDENT_SCHEMA = [
+    ("report_id", "string"), ("report_version", "int"), ("report_month", "int"), ("report_year", "int"),
+    ("report_submission_date", "string"), ("reporting_entity", "string"), ("make", "string"), ("model", "string"),
+    ("model_year", "int"), ("automation_level", "string"), ("incident_date", "string"), ("incident_time", "string"),
+    ("city", "string"), ("state", "string"), ("address", "string"), ("zip_code", "string"), ("latitude", "string"),
+    ("longitude", "string"), ("roadway_type", "string"), ("roadway_surface", "string"), ("lighting", "string"),
+    ("weather_clear", "string"), ("weather_rain", "string"), ("weather_unknown", "string"),
+    ("weather_other_text", "string"), ("crash_with", "string"), ("highest_injury_severity", "string"),
+    ("narrative", "string"), ("serial_number", "string"), ("officer_name", "string"), ("officer_email", "string"),
+    ("officer_phone", "string"), ("source_other", "string"), ("agency", "string")]
 COUNT_DIMENSIONS = ["make", "lighting", "submission_month", "roadway_surface", "roadway_type"]
 BUCKET_MINUTES = 30
 
@@ -313,3 +324,11 @@ SELECT make, highest_injury_severity, reports,
        round_even(100.0 * reports / sum(reports) OVER (PARTITION BY make), 2) AS share
 FROM g
 """
+
+_ALL = [c for c, _ in INCIDENT_SCHEMA]
+_TEXT = [c for c, t in INCIDENT_SCHEMA if t == "string"]
+INCIDENT_SPARSE_COLUMNS_SQL = D.sparsest_columns_sql("incidents", _ALL, SPARSE_K)
+INCIDENT_REDACTED_COLUMNS_SQL = D.redacted_columns_sql("incidents", _TEXT, REDACTION_MARKER)
+INCIDENT_BLANK_PROFILE_SQL = D.blank_profile_sql("incidents", _TEXT, MIN_BLANKS)
+INCIDENT_BLANK_DROPS_SQL = D.blank_drops_sql("incidents", _TEXT, MIN_BLANKS)
+INCIDENT_SCHEMA_REPORT_SQL = D.schema_report_sql("incidents", INCIDENT_SCHEMA)

@@ -638,3 +638,14 @@ SELECT p.col_a, p.col_b, p.r,
 FROM pairs p LEFT JOIN rp ra ON ra.col_a = p.col_a LEFT JOIN rp rb ON rb.col_a = p.col_b
 WHERE p.r IS NOT NULL AND abs(p.r) > 0.7
 """
+
+# The listing table's columns, in table order.
+LISTING_COLUMNS = [
+    "id", "host_id", "name", "description", "neighborhood_overview", "host_about", "host_since", "host_response_time",
+    "host_response_rate", "host_acceptance_rate", "host_is_superhost", "host_listings_count",
+    "host_total_listings_count", "host_verifications", "host_has_profile_pic", "host_identity_verified",
+    "neighbourhood_cleansed", "latitude", "longitude", "property_type", "room_type", "accommodates", "bathrooms_text",
+    "bedrooms", "beds", "amenities", "price", "minimum_nights", "maximum_nights", "availability_30",
+    "availability_60", "availability_90", "availability_365", "number_of_reviews", "number_of_reviews_ltm",
+    "first_review", "last_review", "review_scores_rating", "reviews_per_month", "instant_bookable"]
+LISTING_NULL_PROFILE_SQL = D.null_profile_sql("listings", LISTING_COLUMNS)

@@ -19,6 +19,11 @@ CASES = [
     ("incident_proxy_agreement", I.INCIDENT_PROXY_AGREEMENT_SQL),
     ("incident_duplicate_report", I.INCIDENT_DUPLICATE_REPORT_SQL),
     ("incident_make_severity", I.INCIDENT_MAKE_SEVERITY_SQL),
+    ("incident_sparse_columns", I.INCIDENT_SPARSE_COLUMNS_SQL),
+    ("incident_redacted_columns", I.INCIDENT_REDACTED_COLUMNS_SQL),
+    ("incident_blank_profile", I.INCIDENT_BLANK_PROFILE_SQL),
+    ("incident_blank_drops", I.INCIDENT_BLANK_DROPS_SQL),
+    ("incident_schema_report", I.INCIDENT_SCHEMA_REPORT_SQL),
 ]
 
 
