@@ -6,6 +6,8 @@ model matrix) built from them.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -649,3 +651,13 @@ LISTING_COLUMNS = [
     "availability_60", "availability_90", "availability_365", "number_of_reviews", "number_of_reviews_ltm",
     "first_review", "last_review", "review_scores_rating", "reviews_per_month", "instant_bookable"]
 LISTING_NULL_PROFILE_SQL = D.null_profile_sql("listings", LISTING_COLUMNS)
+
+# (position, p, standard normal quantile) for the Q-Q grid, generated from the normal distribution.
+_QQ_VALUES = ", ".join(f"({i + 1}, {p!r}, {NormalDist().inv_cdf(p)!r})" for i, p in enumerate(M.QQ_PROBABILITIES))
+_QQ_LIST = ", ".join(repr(p) for p in M.QQ_PROBABILITIES)
+PRICE_NORMAL_QQ_SQL = _PRICED + f"""
+, g(i, p, z) AS (VALUES {_QQ_VALUES}),
+s AS (SELECT avg(price) AS m, stddev_pop(price) AS sd, quantile_cont(price, [{_QQ_LIST}]) AS qs FROM l)
+SELECT g.p, s.qs[g.i] AS sample_quantile, s.m + s.sd * g.z AS theoretical_quantile
+FROM g, s
+"""

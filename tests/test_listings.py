@@ -49,6 +49,7 @@ CASES = [
     (L, "top_price_correlates", L.TOP_PRICE_CORRELATES_SQL, 6),
     (L, "linear_fit", L.LINEAR_FIT_SQL, 6),
     (L, "prune_collinear", L.PRUNE_COLLINEAR_SQL, 6),
+    (L, "price_normal_qq", L.PRICE_NORMAL_QQ_SQL, 9),
 ]
 
 
