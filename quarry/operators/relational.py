@@ -286,9 +286,28 @@ def join_calendar(df: DataFrame, calendar: DataFrame, ts: str, date_col: str = "
     return df.join(F.broadcast(calendar), F.to_date(F.col(ts)) == calendar[date_col], "inner")
 
 
-def register_view(df: DataFrame, name: str, stored: bool = False) -> None:
-    """A named query: a session temporary view, or a global one with ``stored``."""
+def register_view(df_or_sql, name: str, stored: bool = False, spark=None) -> None:
+    """A named query -- a DataFrame, or SQL text run on ``spark`` -- as a
+    session temporary view, or a global one with ``stored``."""
+    df = spark.sql(df_or_sql) if isinstance(df_or_sql, str) else df_or_sql
     if stored:
         df.createOrReplaceGlobalTempView(name)
     else:
         df.createOrReplaceTempView(name)
+
+
+def time_of_day_counts(df: DataFrame, ts: str, minutes: int = 30, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per left-closed bucket of ``minutes`` of the time of day of ``ts``
+    (a timestamp), labelled ``HH:mm``.  Without ``by``, empty buckets between
+    the first and last non-empty one are listed with 0."""
+    minute = F.hour(ts) * 60 + F.minute(ts)
+    b = F.floor(minute / minutes).cast("int")
+    counts = df.filter(F.col(ts).isNotNull()).groupBy(*by, b.alias("__b")).agg(F.count(F.lit(1)).alias("rows"))
+    label = F.format_string("%02d:%02d", F.floor(F.col("__b") * minutes / 60).cast("int"),
+                            (F.col("__b") * minutes % 60).cast("int"))
+    if by:
+        return counts.select(*by, label.alias("bucket_start"), "rows")
+    span = counts.agg(F.min("__b").alias("lo"), F.max("__b").alias("hi"))
+    grid = span.select(F.explode(F.sequence("lo", "hi")).alias("__b"))
+    return grid.join(counts, "__b", "left").select(label.alias("bucket_start"),
+                                                   F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

@@ -170,3 +170,12 @@ def test_json_string_list_items(spark):
                                "a string")
     got = [r.i for r in df.select(X.json_string_list("a").alias("i")).collect()]
     assert got == [["Wifi", "– Dash", "Kitchen", "wifi"], [], []]
+
+
+def test_time_of_day_counts(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 30),), (dt.datetime(2024, 1, 2, 0, 29),),
+                                (dt.datetime(2024, 1, 1, 2, 0),), (None,)], "ts timestamp_ntz")
+    got = [tuple(r) for r in R.time_of_day_counts(df, "ts").orderBy("bucket_start").collect()]
+    assert got == [("00:00", 1), ("00:30", 1), ("01:00", 0), ("01:30", 0), ("02:00", 1)]
+    R.register_view("SELECT 1 AS one", "t_one_view", spark=spark)
+    assert spark.table("t_one_view").first().one == 1
