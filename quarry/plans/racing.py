@@ -242,12 +242,18 @@ def standings(rows: DataFrame, group: list[str], label: list[str] | None = None,
 def refresh_standings(presentation: DataFrame, batch_races: DataFrame, path: str, staging: str,
                       group: list[str], label: list[str] | None = None) -> None:
     """Recompute the seasons a batch touches from all their rows and merge
-    them into the season-partitioned standings table."""
+    them into the season-partitioned standings table.
+
+    Each touched season is recomputed whole, and results are never deleted,
+    so the fresh rows of a season hold every key its stored rows hold: the
+    keyed merge is then the same as replacing those season partitions, which
+    needs no read of the stored table and no staging (``staging`` is kept for
+    callers that merge partial seasons).
+    """
     seasons = presentation.join(batch_races.select("race_id").distinct(), "race_id", "left_semi") \
         .select("race_year").distinct()
     affected = presentation.join(seasons, "race_year", "left_semi")
-    fresh = standings(affected, group, label)
-    T.upsert(fresh, path, ["race_year", *group], ["race_year"], staging, validate=False)
+    T.overwrite_partitions(standings(affected, group, label), path, ["race_year"])
 
 
 def driver_standings_rows(presentation: DataFrame) -> DataFrame:
@@ -558,8 +564,8 @@ def results_stream_handler(load: RacingLoad, races: DataFrame, drivers: DataFram
         seasons = races.join(touched, "race_id", "left_semi").select("race_year").distinct()
         season_races = races.join(seasons, "race_year", "left_semi").select("race_id")
         rows = presentation_rows(results.join(season_races, "race_id", "left_semi"), races, drivers, teams)
-        T.upsert(driver_standings_rows(rows), load.path("driver_standings"), ["race_year", "driver_id"],
-                 ["race_year"], load.path("_staging_ds"), validate=False)
+        # whole seasons are recomputed, so replacing their partitions is the keyed merge
+        T.overwrite_partitions(driver_standings_rows(rows), load.path("driver_standings"), ["race_year"])
 
     return handle
 
