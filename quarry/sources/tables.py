@@ -336,7 +336,7 @@ def clock(now: _dt.datetime | None = None) -> Column:
 
 __all__ = [
     "table_exists", "path_exists", "overwrite_table", "write_partitioned", "overwrite_partitions",
-    "latest_per_key", "merge_frames", "collapse_batch", "check_keys", "upsert", "merge_audited",
+    "first_by", "latest_per_key", "merge_frames", "collapse_batch", "check_keys", "upsert", "merge_audited",
     "register_external_table", "create_layer", "materialize", "write_delimited", "transcode_parquet",
     "clock", "remove_own_folder",
 ]
