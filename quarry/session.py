@@ -43,25 +43,30 @@ def build_session(master: str = "local[*]", app: str = "quarry", shuffle_partiti
     return spark
 
 
+_FALLBACK_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session is local, a fresh temporary folder is taken and registered as the
-    checkpoint folder; a non-local session without the setting is an error,
-    since a machine-local folder is invisible to the other executors.
+    session is local, a fresh temporary folder is taken (once per application)
+    and registered as the checkpoint folder; a non-local session without the
+    setting is an error, since a machine-local folder is invisible to the
+    other executors.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="quarry-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        app = sc.applicationId
+        root = _FALLBACK_ROOTS.get(app)
+        if root is None:
+            if not (sc.master or "").startswith("local"):
+                raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
+            root = tempfile.mkdtemp(prefix="quarry-")
+            _FALLBACK_ROOTS[app] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

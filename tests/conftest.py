@@ -11,7 +11,6 @@ import datetime as dt
 import decimal
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -29,10 +28,8 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", "quarry-tests", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quarry-test-"))
-    yield s
+    # the work folder is spark.checkpoint.dir when the defaults set it, else a fresh local folder
+    yield build_session("local[4]", "quarry-tests", shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")

@@ -179,3 +179,28 @@ def test_time_of_day_counts(spark):
     assert got == [("00:00", 1), ("00:30", 1), ("01:00", 0), ("01:30", 0), ("02:00", 1)]
     R.register_view("SELECT 1 AS one", "t_one_view", spark=spark)
     assert spark.table("t_one_view").first().one == 1
+
+
+def test_workspace_under_the_checkpoint_folder(spark):
+    from quarry.session import CHECKPOINT_KEY, shared_root
+    root = shared_root(spark)
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    if configured:
+        assert root == configured.rstrip("/")
+    a, b = new_workspace(spark, "t_ws"), new_workspace(spark, "t_ws")
+    assert a.startswith(root) and b.startswith(root) and a != b
+    assert spark.sparkContext.getCheckpointDir() is not None
+
+
+def test_versioned_merge_is_order_free(spark):
+    schema = "k int, v string, file_date string"
+    target = spark.createDataFrame([(1, "old", "2021-01-01"), (2, "keep", "2021-01-01")], schema)
+    late = spark.createDataFrame([(1, "new", "2021-03-01")], schema)
+    early = spark.createDataFrame([(1, "mid", "2021-02-01"), (3, "ins", "2021-02-01")], schema)
+    a = T.merge_frames(T.merge_frames(target, early, ["k"], "file_date"), late, ["k"], "file_date")
+    b = T.merge_frames(T.merge_frames(target, late, ["k"], "file_date"), early, ["k"], "file_date")
+    rows = sorted(tuple(r) for r in a.collect())
+    assert rows == sorted(tuple(r) for r in b.collect())
+    assert rows == [(1, "new", "2021-03-01"), (2, "keep", "2021-01-01"), (3, "ins", "2021-02-01")]
+    plain = T.merge_frames(target, early, ["k"])
+    assert sorted(tuple(r) for r in plain.collect())[0] == (1, "mid", "2021-02-01")
