@@ -32,12 +32,14 @@ def _digests(sets) -> tuple[list[int], list[int]]:
                      for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F))
 
 
+def _fit(n: str, other: str, percent: int):
+    """Whether the sizes of two sets allow the wanted likeness."""
+    return F.expr(f"100 * least({n}, {other}) >= {percent} * greatest({n}, {other})")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The candidate pairs whose full sets are alike enough."""
-    size = sets.select("node", "n")
-    fit = (pairs.join(size.toDF("a", "na"), "a").join(size.toDF("b", "nb"), "b")
-           .filter(F.expr(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")).select("a", "b"))
-    both = (fit.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b"))
 
     def work(a, b, left, right):
@@ -75,31 +77,34 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     members = staged(full.join(classes, ["d1", "d2", "n"])
                      .select("id", "n", "node", F.when(F.col("id") == F.col("node"), F.col("bands")).alias("bands")), "members")
 
-    entries = members.filter("bands is not null").select("node", F.explode("bands").alias("bucket"))
+    classes = members.filter("bands is not null")
+    sizes = classes.select(F.col("node").alias("centre"), F.col("n").alias("centre_n"))
+    entries = classes.select("node", "n", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last")).filter("centre < last")
     entries = staged(entries.join(shared.select("bucket", "centre"), "bucket"), "buckets")
 
     def gather(nodes, texts):
         sets = shingle_sets(texts, words)
-        return {"node": nodes, "n": [len(s) for s in sets], "shingles": [s.tobytes() for s in sets]}
+        return {"node": nodes, "shingles": [s.tobytes() for s in sets]}
 
     wanted = entries.select(F.col("node").alias("id")).distinct()
-    sets = staged(by_batch(whole.join(wanted, "id", "left_semi"), ["id", "text"], "node long, n long, shingles binary", gather)
+    sets = staged(by_batch(whole.join(wanted, "id", "left_semi"), ["id", "text"], "node long, shingles binary", gather)
                   .dropDuplicates(["node"]), "shingles")
 
-    tested = staged(entries.filter("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
+    tested = staged(entries.filter("node <> centre").select("centre", "node", "n").distinct().join(sizes, "centre").filter(_fit("n", "centre_n", percent))
+                    .select(F.col("centre").alias("a"), F.col("node").alias("b")), "pairs")
     links = staged(_confirmed(tested, sets, percent), "confirmed")
     labels = staged(components(links), "labels")
     turn = 0
     while True:
         turn += 1
-        placed = entries.select("bucket", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        placed = entries.select("bucket", "node", "n").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         centres = [F.min_by("node", F.xxhash64("node", "bucket", F.lit(turn * CENTRES + i))) for i in range(CENTRES)]
         mixed = (placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.array(*centres).alias("centres"))
                  .filter("lo < hi").select("bucket", F.explode(F.array_distinct("centres")).alias("centre")))
         own = labels.toDF("centre", "centre_component")
-        pairs = (placed.join(mixed.join(own, "centre", "left"), "bucket")
-                 .filter(F.col("component") != F.coalesce("centre_component", "centre"))
+        pairs = (placed.join(mixed.join(own, "centre", "left").join(sizes, "centre"), "bucket")
+                 .filter((F.col("component") != F.coalesce("centre_component", "centre")) & _fit("n", "centre_n", percent))
                  .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
         pairs = staged(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         more = staged(_confirmed(pairs, sets, percent), "confirmed")
