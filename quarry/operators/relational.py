@@ -174,22 +174,22 @@ def pivot_dynamic(df: DataFrame, keys: Sequence[str], on: str, measure: str, lim
     return df.groupBy(*keys).pivot(on, sorted(values)).agg(F.sum(measure))
 
 
-def crosstab_long(df: DataFrame, row: str, col: str, values: Sequence[str] | None = None) -> DataFrame:
+def crosstab_long(df: DataFrame, row: str, col: str) -> DataFrame:
     """Zero-filled count matrix in long form: every (row value, column value)
     pair of values present in the data, with the row's total.
 
-    Built as pivot then unpivot, so the empty cells come from the pivot's
-    columns rather than from pairing every row value with every column value.
-    Pass ``values`` to skip the job that discovers the column values.
+    The column values are listed in one aggregate row and laid out for each row
+    value, so they may be any text and never become column names.  Rows without a
+    row value are left out; a missing column value is no value of its own.
     """
-    counts = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("count"))
-    piv = counts.groupBy(row)
-    wide = (piv.pivot(col, list(values)) if values is not None else piv.pivot(col)).agg(F.sum("count"))
-    value_cols = [c for c in wide.columns if c != row]
-    long = wide.unpivot([row], value_cols, col, "count").withColumn(
-        "count", F.coalesce(F.col("count"), F.lit(0)).cast("bigint"))
-    total = F.sum("count").over(Window.partitionBy(row))
-    return long.withColumn("row_total", total.cast("bigint"))
+    from quarry.operators.stats import attach_scalars
+
+    df = df.filter(F.col(row).isNotNull())
+    counts = df.filter(F.col(col).isNotNull()).groupBy(row, col).agg(F.count(F.lit(1)).alias("count"))
+    cells = attach_scalars(df.select(row).distinct(), df.agg(F.collect_set(col).alias("__values"))) \
+        .select(row, F.explode("__values").alias(col))
+    filled = cells.join(counts, [row, col], "left").select(row, col, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+    return filled.withColumn("row_total", F.sum("count").over(Window.partitionBy(row)).cast("bigint"))
 
 
 def unpivot(df: DataFrame, ids: Sequence[str], cols: Sequence[str], var: str = "variable",

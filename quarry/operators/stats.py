@@ -66,19 +66,30 @@ def _moment_partials(cols: list[str]):
 
 
 def moment_matrices(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]:
-    """Pairwise-complete moment sums of the columns in one pass over the rows.
-
-    Each task folds its Arrow batches into four k-by-k matrices with numpy
-    (``N[a,b]`` rows with a and b present, ``S[a,b]`` the sum of a over them,
-    ``Q[a,b]`` the sum of a squared, ``P[a,b]`` the sum of a times b); the
-    per-task matrices are summed element-wise by a Spark aggregate and only
-    the 4 k^2 totals reach the driver.
+    """Pairwise-complete moment sums of the columns.
+
+    One aggregate finds each column's mean and deviation; the rows are then
+    shifted and scaled by them, so sums keep their precision whatever the size of
+    a column, and a constant column is exactly zero.  Each task folds its Arrow
+    batches into four k-by-k matrices with numpy (``N[a,b]`` rows with a and b
+    present, ``S[a,b]`` the sum of a over them, ``Q[a,b]`` the sum of a squared,
+    ``P[a,b]`` the sum of a times b); Spark adds them up and only the 4 k^2 totals
+    reach the driver, with the ``shift`` and ``scale`` of each column.
     """
     from quarry.session import ship_package
     ship_package(df.sparkSession)
     cols = list(cols)
     k = len(cols)
-    x = df.select(*[_d(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    sizes = df.select(*[_d(c).alias(f"c{i}") for i, c in enumerate(cols)]).agg(*[
+        f(f"c{i}").alias(f"{name}{i}") for i in range(k)
+        for name, f in (("lo", F.min), ("hi", F.max), ("mean", F.avg), ("sd", F.stddev_pop))]).first()
+    shift, scale = np.zeros(k), np.ones(k)
+    for i in range(k):
+        lo, hi = sizes[f"lo{i}"], sizes[f"hi{i}"]
+        if lo is not None:
+            shift[i] = lo if lo == hi else sizes[f"mean{i}"]
+            scale[i] = 1.0 if lo == hi else sizes[f"sd{i}"] or hi - lo
+    x = df.select(*[((_d(c) - F.lit(float(shift[i]))) / F.lit(float(scale[i]))).alias(f"c{i}") for i, c in enumerate(cols)])
     names = [f"c{i}" for i in range(k)]
     parts = x.mapInPandas(_moment_partials(names), "m array<double>")
     total = parts.select(F.posexplode("m").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v"))
@@ -86,26 +97,33 @@ def moment_matrices(df: DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]
     for r in total.collect():
         flat[r["i"]] = r["v"]
     n, s_, q, p = flat.reshape(4, k, k)
-    return {"N": n, "S": s_, "Q": q, "P": p, "cols": cols}
+    return {"N": n, "S": s_, "Q": q, "P": p, "cols": cols, "shift": shift, "scale": scale}
 
 
 def pair_stats(mm: dict, a: int, b: int) -> tuple[int, float, float, float, float, float]:
-    """n, means and centred sums (sxx of a, syy of b, sxy) over rows with a and b present."""
+    """n, means and centred sums (sxx of a, syy of b, sxy) over rows with a and b
+    present; a centred sum of squares is exactly 0 if its side is constant there."""
     n = mm["N"][a, b]
     if n == 0:
         return 0, float("nan"), float("nan"), 0.0, 0.0, 0.0
-    sa, sb = mm["S"][a, b], mm["S"][b, a]
-    sxx = mm["Q"][a, b] - sa * sa / n
-    syy = mm["Q"][b, a] - sb * sb / n
+
+    def side(i: int, j: int) -> tuple[float, float]:
+        s, q = mm["S"][i, j], mm["Q"][i, j]
+        centred = q - s * s / n
+        return s, centred if centred > 1e-12 * q else 0.0  # the rest is rounding
+
+    (sa, sxx), (sb, syy) = side(a, b), side(b, a)
     sxy = mm["P"][a, b] - sa * sb / n
-    return int(n), float(sa / n), float(sb / n), float(max(sxx, 0.0)), float(max(syy, 0.0)), float(sxy)
+    (oa, ob), (ua, ub) = mm["shift"][[a, b]], mm["scale"][[a, b]]
+    return (int(n), float(oa + ua * sa / n), float(ob + ub * sb / n), float(sxx * ua * ua), float(syy * ub * ub),
+            float(sxy * ua * ub))
 
 
 def _pearson(n: int, sxx: float, syy: float, sxy: float) -> float | None:
-    scale = max(sxx, syy, 1.0)
-    if n < 2 or sxx <= 1e-12 * scale or syy <= 1e-12 * scale:
+    """r, or None if a side is constant or there are fewer than two rows."""
+    if n < 2 or sxx <= 0 or syy <= 0:
         return None
-    return float(max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy))))
+    return float(max(-1.0, min(1.0, sxy / (math.sqrt(sxx) * math.sqrt(syy)))))
 
 
 def pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -123,9 +141,8 @@ def pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
 
 def _r(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
-    scale = F.greatest(sxx, syy, F.lit(1.0))
-    ok = (n >= 2) & (sxx > F.lit(1e-12) * scale) & (syy > F.lit(1e-12) * scale)
-    r = sxy / F.sqrt(sxx * syy)
+    ok = (n >= 2) & (sxx > 0) & (syy > 0)
+    r = sxy / (F.sqrt(sxx) * F.sqrt(syy))
     # clamp rounding noise just outside [-1, 1]
     return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
@@ -190,7 +207,7 @@ def _betainc(a: float, b: float, x: float) -> float:
     c, d = 1.0, 1.0 - (a + b) * x / (a + 1.0)
     d = 1.0 / (d if abs(d) > tiny else tiny)
     f = d
-    for m in range(1, 500):
+    for m in itertools.count(1):  # the number of terms grows with the root of the larger parameter
         m2 = 2 * m
         num = m * (b - m) * x / ((a + m2 - 1.0) * (a + m2))
         d = 1.0 + num * d
@@ -203,7 +220,7 @@ def _betainc(a: float, b: float, x: float) -> float:
         c = 1.0 + num / (c if abs(c) > tiny else tiny)
         delta = d * c
         f *= delta
-        if abs(delta - 1.0) < 1e-15:
+        if not abs(delta - 1.0) >= 1e-15:
             break
     return math.exp(ln_front) * f / a
 
@@ -265,13 +282,14 @@ def covariance_summary(df: DataFrame, cols: Sequence[str], centred: bool = True)
     cols = list(cols)
     mm = moment_matrices(df, cols)
     n = int(mm["N"][0, 0]) if cols else 0
+    shift, scale = mm["shift"], mm["scale"]
+    total = np.diag(mm["S"])
     if not centred:
-        return n, mm["P"]
+        across = np.outer(shift, scale * total)
+        return n, np.outer(scale, scale) * mm["P"] + across + across.T + n * np.outer(shift, shift)
     if n < 2:
         return n, np.full((len(cols), len(cols)), np.nan)
-    mean = np.diag(mm["S"]) / n
-    cov = (mm["P"] - n * np.outer(mean, mean)) / (n - 1)
-    return n, cov
+    return n, np.outer(scale, scale) * (mm["P"] - np.outer(total, total) / n) / (n - 1)
 
 
 def corr_eigenvalues(df: DataFrame, cols: Sequence[str], above: float = 0.1) -> DataFrame:
@@ -305,7 +323,11 @@ def vif(df: DataFrame, cols: Sequence[str], centred: bool = False, limit: float
     rows = complete_rows(df, cols)
     n, g = covariance_summary(rows, cols, centred=centred)
     k = len(cols)
-    singular = (n == 0) or not np.all(np.isfinite(g)) or np.linalg.matrix_rank(g) < k
+    size = np.sqrt(np.diag(g))
+    singular = (n == 0) or not np.all(np.isfinite(g)) or not np.all(size > 0)
+    if not singular:
+        g = g / np.outer(size, size)  # factors don't depend on the columns' size, nor should the rank
+        singular = np.linalg.matrix_rank(g) < k
     data = []
     if singular:
         data = [(c, None, True) for c in cols]
@@ -325,11 +347,11 @@ def linear_fit(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
     rows = []
     for i, x in enumerate(cols[1:], start=1):
         n, mx, my, sxx, syy, sxy = pair_stats(mm, i, 0)
-        if n < 2 or sxx <= 1e-12 * max(sxx, syy, 1.0):
+        if n < 2 or sxx <= 0:
             rows.append((x, n, None, None, None))
             continue
         slope = sxy / sxx
-        r2 = 1.0 if syy <= 0 else min(1.0, sxy * sxy / (sxx * syy))
+        r2 = 1.0 if syy <= 0 else min(1.0, (sxy / sxx) * (sxy / syy))
         rows.append((x, n, float(slope), float(my - slope * mx), float(r2)))
     return df.sparkSession.createDataFrame(rows, "column_name string, n bigint, slope double, intercept double, "
                                                  "r2 double")
@@ -432,7 +454,10 @@ def histogram(df: DataFrame, value: str, bins: int = 20) -> DataFrame:
         return df.filter(v.isNotNull()).agg(F.count(F.lit(1)).alias("count")).select(
             F.lit(0).alias("bin"), F.lit(lo).alias("lower"), F.lit(hi).alias("upper"), "count")
     w = (hi - lo) / bins
-    b = F.least(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
+    b = F.floor((v - F.lit(lo)) / F.lit(w)).cast("int")
+    # a value on an edge may have been rounded across it: hold it against the bin's own bounds
+    b = F.when(v < F.lit(lo) + b * F.lit(w), b - 1).when(v >= F.lit(lo) + (b + 1) * F.lit(w), b + 1).otherwise(b)
+    b = F.least(F.greatest(b, F.lit(0)), F.lit(bins - 1))
     counts = df.filter(v.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return grid.join(counts, "bin", "left").select(

@@ -211,9 +211,9 @@ def ingest_manifest(spark: SparkSession, manifest: list[dict], raw_root: str, lo
         src = spark.read.format(entry.get("format", "csv")).options(**entry.get("options", {})).load(entry["source"])
         out = f"{raw_root.rstrip('/')}/{entry['sink']}"
         src.withColumns({"load_id": F.lit(load_id), "load_time": clock}).write.mode("overwrite").parquet(out)
-        written = spark.read.parquet(out).groupBy("load_id").agg(F.count(F.lit(1)).alias("rows")).select(
+        written = spark.read.parquet(out).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(entry["sink"]).alias("sink"), F.lit(entry["source"]).alias("source"), F.lit(out).alias("path"),
-            "load_id", "rows")
+            F.lit(load_id).alias("load_id"), "rows")
         status = written if status is None else status.unionByName(written)
     return status
 
@@ -237,7 +237,7 @@ def validate_files(spark: SparkSession, paths: list[str], n_columns: int = 13, m
         return status
     for p in present:
         width = len(spark.read.option("sep", sep).option("header", True).csv(p).columns)
-        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(p)
+        files = (spark.read.format("binaryFile").load(p)
                  .select(F.col("path").alias("source"), F.lit(True).alias("exists"), "length",
                          F.lit(width).alias("columns"),
                          ((F.col("length") >= min_bytes) & F.lit(width == n_columns)).alias("ok")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import hhmm, minute_of_day, parse_month_year
 from quarry.operators import profile as D
+from quarry.operators.relational import crosstab_long
 from quarry.operators.stats import attach_scalars
 from quarry.session import new_workspace, read_table
 from quarry.sources import tables as T
@@ -122,19 +123,9 @@ def incident_half_hour_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def road_type_crosstab(filled: DataFrame) -> DataFrame:
     """Zero-filled (half hour, road type) counts in long form with the bucket's total."""
-    rows = filled.select(_bucket().alias("b"), "roadway_type")
-    types = sorted(r[0] for r in rows.filter(F.col("roadway_type").isNotNull())
-                   .select("roadway_type").distinct().collect())
-    bucketed = rows.filter(F.col("b").isNotNull())
-    if not types:
-        return filled.sparkSession.createDataFrame(
-            [], "bucket_start string, roadway_type string, incidents bigint, bucket_total bigint")
-    wide = bucketed.groupBy("b").pivot("roadway_type", types).agg(F.count(F.lit(1)))
-    long = wide.unpivot(["b"], types, "roadway_type", "incidents").withColumn(
-        "incidents", F.coalesce("incidents", F.lit(0)).cast("bigint"))
-    total = F.sum("incidents").over(Window.partitionBy("b")).cast("bigint")
-    return long.select(hhmm(F.col("b") * BUCKET_MINUTES).alias("bucket_start"), "roadway_type", "incidents",
-                       total.alias("bucket_total"))
+    cells = crosstab_long(filled.select(_bucket().alias("b"), "roadway_type"), "b", "roadway_type")
+    return cells.select(hhmm(F.col("b") * BUCKET_MINUTES).alias("bucket_start"), "roadway_type",
+                        F.col("count").alias("incidents"), F.col("row_total").alias("bucket_total"))
 
 
 def incident_road_type_crosstab(spark: SparkSession, root: str) -> DataFrame:

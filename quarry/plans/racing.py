@@ -23,6 +23,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.functions.dates import combine_date_time
 from quarry.functions.text import concat_fields
@@ -175,35 +176,47 @@ def ingest_lap_times_job(feed: DataFrame, path: str, staging: str, drops: list[s
 
 
 def processed_circuits(circuits: DataFrame, file_date: str) -> DataFrame:
-    """Circuits feed: snake-case keys, url dropped, lineage columns."""
-    return circuits.select(
-        F.col("circuitId").cast("int").alias("circuit_id"), F.col("circuitRef").alias("circuit_ref"),
+    """One drop of the circuits feed: snake-case keys, url dropped, lineage columns; repeated copies count once."""
+    drop = T.first_by(circuits.filter(F.col("file_date") == F.lit(file_date)), ["circuitId"],
+                      [("circuitRef", False), ("name", False), ("location", False)])
+    return drop.select(
+        F.col("circuitId").cast("bigint").alias("circuit_id"), F.col("circuitRef").alias("circuit_ref"),
         F.col("name"), F.col("location"), F.col("country"), F.col("lat").cast("double").alias("latitude"),
         F.col("lng").cast("double").alias("longitude"), F.col("alt").cast("int").alias("altitude"),
         F.lit(file_date).alias("file_date"), F.current_timestamp().alias("ingestion_date"))
 
 
-def ingest_pit_stops_job(feed: DataFrame, file_date: str, path: str, staging: str) -> None:
-    """One drop of pit stops merged on (race, driver, stop) into the race-partitioned table."""
-    batch = feed.select(F.col("raceId").cast("bigint").alias("race_id"), F.col("driverId").cast("bigint")
-                        .alias("driver_id"), F.col("stop").cast("int"), F.col("lap").cast("int"),
-                        F.col("time").cast("string"), F.col("duration").cast("string"),
-                        F.col("milliseconds").cast("int")).withColumns(
-        {"file_date": F.lit(file_date), "ingestion_date": F.current_timestamp()})
-    upsert_drops(batch, path, ["race_id", "driver_id", "stop"], staging, [("lap", False), ("milliseconds", False)])
+def ingest_circuits_job(circuits: DataFrame, path: str, file_date: str) -> DataFrame | None:
+    """Full refresh from one drop; an absent drop does nothing (returns None)."""
+    batch = processed_circuits(circuits, file_date)
+    return None if batch.isEmpty() else T.overwrite_table(batch, path)
 
 
-def ingest_qualifying_job(feed: DataFrame, file_date: str, path: str, staging: str) -> None:
-    """One drop of qualifying results merged on (qualify id, race) into the race-partitioned table."""
-    batch = feed.select(F.col("qualifyId").cast("bigint").alias("qualify_id"), F.col("raceId").cast("bigint")
-                        .alias("race_id"), F.col("driverId").cast("bigint").alias("driver_id"),
-                        F.col("constructorId").cast("bigint").alias("constructor_id"), F.col("number").cast("int"),
-                        F.col("position").cast("int"), "q1", "q2", "q3").withColumns(
-        {"file_date": F.lit(file_date), "ingestion_date": F.current_timestamp()})
-    upsert_drops(batch, path, ["qualify_id", "race_id"], staging, [("driver_id", False)])
+PIT_STOP_COLUMNS = [("raceId", "race_id", "bigint"), ("driverId", "driver_id", "bigint"), ("stop", "stop", "int"),
+                    ("lap", "lap", "int"), ("time", "time", "string"), ("duration", "duration", "string"),
+                    ("milliseconds", "milliseconds", "int"), ("file_date", "file_date", "string")]
+QUALIFYING_COLUMNS = [("qualifyId", "qualify_id", "bigint"), ("raceId", "race_id", "bigint"),
+                      ("driverId", "driver_id", "bigint"), ("constructorId", "constructor_id", "bigint"),
+                      ("number", "number", "int"), ("position", "position", "int"), ("q1", "q1", "string"),
+                      ("q2", "q2", "string"), ("q3", "q3", "string"), ("file_date", "file_date", "string")]
+PIT_STOP_KEYS, QUALIFYING_KEYS = ["race_id", "driver_id", "stop"], ["qualify_id", "race_id"]
 
 
-# --------------------------------------------------------------------------- presentation and standings
+def renamed_batch(feed: DataFrame, columns: list[tuple[str, str, str]]) -> DataFrame:
+    """Feed rows under their table's names and types, with the load time."""
+    return feed.select(*[F.col(s).cast(t).alias(d) for s, d, t in columns]).withColumn("ingestion_date", F.current_timestamp())
+
+
+def ingest_drops_job(feed: DataFrame, columns: list[tuple[str, str, str]], keys: list[str], path: str, staging: str,
+                     drops: list[str] | None = None) -> bool:
+    """Incremental load of drops (all in the feed, or the listed ones), upserted on
+    ``keys`` into a race-partitioned table.  Returns False, writing nothing, when
+    the selected drops hold no rows."""
+    batch = renamed_batch(feed if drops is None else feed.filter(F.col("file_date").isin(*drops)), columns)
+    if drops is not None and batch.isEmpty():
+        return False
+    upsert_drops(batch, path, keys, staging, [("driver_id", False)])
+    return True
 
 
 def presentation_rows(results: DataFrame, races: DataFrame, drivers: DataFrame, teams: DataFrame) -> DataFrame:
@@ -372,6 +385,66 @@ def ingest_lap_times(spark: SparkSession, root: str) -> DataFrame:
         *[d for _, d, _ in LAP_COLUMNS], "ingestion_date")
 
 
+def ingest_circuits(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of the processed circuits table from the latest drop."""
+    load = RacingLoad(spark, root, "ingest_circuits")
+    feed = load.raw("circuits")
+    drop = latest_drop(feed.select("file_date"))
+    stored = ingest_circuits_job(feed, load.path("circuits"), drop)
+    return processed_circuits(feed, drop) if stored is None else stored
+
+
+def _ingested(spark: SparkSession, root: str, name: str, columns: list, keys: list[str]) -> DataFrame:
+    load = RacingLoad(spark, root, f"ingest_{name}")
+    feed = load.raw(name)
+    ingest_drops_job(feed, columns, keys, load.path(name), load.path(f"_staging_{name}"))
+    return load.read(name, renamed_batch(feed, columns)).select(*[d for _, d, _ in columns], "ingestion_date")
+
+
+def ingest_pit_stops(spark: SparkSession, root: str) -> DataFrame:
+    """All pit-stop drops merged into the race-partitioned pit-stop table."""
+    return _ingested(spark, root, "pit_stops", PIT_STOP_COLUMNS, PIT_STOP_KEYS)
+
+
+def ingest_qualifying(spark: SparkSession, root: str) -> DataFrame:
+    """All qualifying drops merged into the race-partitioned qualifying table."""
+    return _ingested(spark, root, "qualifying", QUALIFYING_COLUMNS, QUALIFYING_KEYS)
+
+
+def latest_rows(feed: DataFrame, columns: list, keys: list[str]) -> DataFrame:
+    """The rows that the merge of all drops leaves, computed in place."""
+    return T.collapse_batch(renamed_batch(feed, columns), keys, [("file_date", True), ("driver_id", False)])
+
+
+def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Number of pit stops and total stop time of each driver in each race."""
+    stops = latest_rows(read_table(spark, root, "pit_stops"), PIT_STOP_COLUMNS, PIT_STOP_KEYS)
+    return stops.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("stops"), F.sum("milliseconds").cast("bigint").alias("total_milliseconds"))
+
+
+def _session_milliseconds(column: str) -> Column:
+    """Milliseconds of a ``m:ss.SSS`` text; NULL for any other text."""
+    part = [F.regexp_extract(column, r"\A([0-9]{1,2}):([0-5][0-9])\.([0-9]{3})\z", i).try_cast("int") for i in (1, 2, 3)]
+    return part[0] * 60_000 + part[1] * 1_000 + part[2]
+
+
+def best_sessions(rows: DataFrame) -> DataFrame:
+    """Position and best session time of each driver in each race; an equal time counts for the earlier session."""
+    best = F.array_min(F.filter(F.array(*[
+        F.struct(_session_milliseconds(f"q{i}").alias("ms"), F.lit(i).alias("session")) for i in (1, 2, 3)]),
+        lambda s: s["ms"].isNotNull()))
+    found = rows.select("race_id", "driver_id", "position", best.alias("best")).groupBy("race_id", "driver_id").agg(
+        F.min("position").alias("position"), F.min("best").alias("best"))
+    return found.select("race_id", "driver_id", "position", F.col("best.session").alias("best_session"),
+                        F.col("best.ms").cast("bigint").alias("best_milliseconds"))
+
+
+def qualifying_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Qualifying position and best session time of each driver in each race."""
+    return best_sessions(latest_rows(read_table(spark, root, "qualifying"), QUALIFYING_COLUMNS, QUALIFYING_KEYS))
+
+
 PRESENTATION_OUTPUT = ["race_id", "driver_id", "race_year", "race_name", "race_date", "driver_name",
                        "driver_number", "driver_nationality", "team", "grid", "fastest_lap", "race_time",
                        "points", "position", "file_date", "created_date"]
@@ -570,15 +643,37 @@ def results_stream_handler(load: RacingLoad, races: DataFrame, drivers: DataFram
     return handle
 
 
+def land_drops(feed: DataFrame, landing: str, mode: str = "overwrite") -> None:
+    """Land dated drops as files, then one marker file for each drop.
+
+    A drop may be split over several files.  A stream of the markers still sees it
+    as one arrival, and only once all its files are there.
+    """
+    land_feed(feed, f"{landing}/drops", ["file_date"], mode)
+    land_feed(feed.select("file_date", F.lit(True).alias("landed")).distinct(), f"{landing}/markers", ["file_date"], mode)
+
+
+def whole_drops(landing: str, schema: StructType, handle):
+    """A batch handler for markers: ``handle`` gets all rows of the marked drops."""
+    def run(markers: DataFrame, batch_id: int) -> None:
+        drops = [r.file_date for r in markers.select("file_date").distinct().collect()]  # as many as a batch has files
+        if drops:
+            rows = markers.sparkSession.read.schema(schema).parquet(f"{landing}/drops")
+            handle(rows.filter(F.col("file_date").isin(*drops)), batch_id)
+
+    return run
+
+
 def stream_results_job(load: RacingLoad, drops_per_batch: int = 1, checkpoint: str | None = None) -> DataFrame:
     spark = load.spark
     races, drivers, teams = load.races(), load.drivers(), load.teams()
     feed = load.raw("race_results")
     landing = load.path("landing/race_results")
     if not T.path_exists(spark, landing):
-        land_feed(feed, landing, ["file_date"])
-    stream_upsert(spark, landing, feed.schema, checkpoint or load.path("_checkpoints/results"),
-                  results_stream_handler(load, races, drivers, teams), max_files=drops_per_batch)
+        land_drops(feed, landing)
+    stream_upsert(spark, f"{landing}/markers", StructType().add("landed", "boolean").add("file_date", "string"),
+                  checkpoint or load.path("_checkpoints/results"),
+                  whole_drops(landing, feed.schema, results_stream_handler(load, races, drivers, teams)), max_files=drops_per_batch)
     return spark.read.parquet(load.path("driver_standings")).select(
         "race_year", "driver_id", "driver_name", "total_points", "number_wins", "rank")
 
@@ -586,7 +681,7 @@ def stream_results_job(load: RacingLoad, drops_per_batch: int = 1, checkpoint: s
 def stream_results_upsert(spark: SparkSession, root: str, drops_per_batch: int = 64) -> DataFrame:
     """Results drops merged as a stream, driver standings refreshed per batch.
 
-    Each micro-batch takes whole drops (one file per drop); because the merge
+    Each micro-batch takes whole drops, however many files hold one; because the merge
     is version-aware, batches of several drops, or drops arriving out of
     order, end in the same tables as one drop at a time in date order.
     """
@@ -595,6 +690,26 @@ def stream_results_upsert(spark: SparkSession, root: str, drops_per_batch: int =
 
 # --------------------------------------------------------------------------- DuckDB statements of the same results
 
+PIT_STOP_SUMMARY_SQL = """
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS stops,
+       CAST(sum(milliseconds) AS BIGINT) AS total_milliseconds
+FROM (SELECT *, row_number() OVER (PARTITION BY raceId, driverId, stop ORDER BY file_date DESC) AS k FROM pit_stops)
+WHERE k = 1 GROUP BY 1, 2
+"""
+
+QUALIFYING_GRID_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY qualifyId, raceId ORDER BY file_date DESC, driverId) AS k
+                 FROM qualifying) WHERE k = 1),
+times AS (
+  SELECT raceId, driverId, position, session, CASE WHEN regexp_full_match(t, '[0-9]{1,2}:[0-5][0-9]\\.[0-9]{3}')
+           THEN CAST(split_part(t, ':', 1) AS INT) * 60000 + CAST(replace(split_part(t, ':', 2), '.', '') AS INT) END AS ms
+  FROM (SELECT raceId, driverId, position, unnest([q1, q2, q3]) AS t, unnest([1, 2, 3]) AS session FROM latest))
+SELECT raceId AS race_id, driverId AS driver_id, min(position) AS position,
+       arg_min(session, ms * 4 + session) AS best_session, CAST(min(ms) AS BIGINT) AS best_milliseconds
+FROM times GROUP BY 1, 2
+"""
+
 DRIVER_SEASON_LAPS_SQL = """
 WITH m AS (SELECT raceId, driverId, max(lap) AS max_lap FROM lap_times GROUP BY 1, 2)
 SELECT r.year AS race_year, m.driverId AS driver_id, CAST(sum(max_lap) AS BIGINT) AS laps_completed,

@@ -214,6 +214,9 @@ def upsert(source: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
         return
     target = spark.read.schema(source.schema).parquet(path)
     touched = source.select(*by).distinct()
+    bounds = touched.agg(*[f(c).alias(f"{n}_{c}") for c in by for n, f in (("lo", F.min), ("hi", F.max))]).first()
+    for c in by:  # a range that the scan can prune partitions by
+        target = target.filter(F.col(c).between(bounds[f"lo_{c}"], bounds[f"hi_{c}"]))
     target_touched = target.join(touched, by, "left_semi")
     merged = merge_frames(target_touched, source, keys, version)
     merged.write.mode("overwrite").parquet(staging)
@@ -308,9 +311,10 @@ def materialize(queries_by_table: dict[str, DataFrame], root: str, database: str
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
                     quote_all: bool = False, compression: str | None = None) -> None:
-    """Delimited text export (CSV, TSV, pipe), optionally compressed."""
+    """Delimited text export (CSV, TSV, pipe), optionally compressed; blanks around a text are kept."""
     w = (df.write.mode("overwrite").option("sep", sep).option("header", header)
-         .option("quoteAll", quote_all))
+         .option("quoteAll", quote_all).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False))
     if compression:
         w = w.option("compression", compression)
     w.csv(path)
