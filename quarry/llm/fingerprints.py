@@ -24,6 +24,7 @@ from quarry.session import read_table, ship_package
 SAMPLES = 128
 _SLOT_BITS = 17
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_SALTS = mix(np.arange(1, 6, dtype=np.uint64) * _ODD)
 
 
 class WeightedSampler:
@@ -38,7 +39,7 @@ class WeightedSampler:
     def _draw(self, words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The score of each word in each sample, and a 16-bit code of the word and its quantised weight."""
         base = mix(mix(words)[:, None] + np.arange(1, self.samples + 1, dtype=np.uint64) * _ODD)
-        uniform = [((mix(base + mix(_ODD * np.uint64(i + 1))) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53 for i in range(5)]
+        uniform = [((mix(base + salt) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53 for salt in _SALTS]
         r, c, beta = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3]), uniform[4]
         t = np.floor(np.log(weights)[:, None] / r + beta)
         scores = np.log(c) - r * (t - beta) - r
