@@ -33,3 +33,17 @@ def components(links: DataFrame) -> DataFrame:
         if state == before:
             break
     return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+
+
+def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after further links ``(a, b)``: only the components that these links touch are worked on.
+
+    A node without a label is a component of its own.
+    """
+    end = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
+    touched = links.join(end("a"), "a", "left").join(end("b"), "b", "left").select(
+        F.coalesce("a_component", "a").alias("a"), F.coalesce("b_component", "b").alias("b"))
+    merged = staged(components(touched), "merged")
+    moved = labels.join(merged.select(F.col("node").alias("component"), F.col("component").alias("to")), "component", "left")
+    return (moved.select("node", F.coalesce("to", "component").alias("component"))
+            .union(merged.join(labels, "node", "left_anti").select("node", "component")))

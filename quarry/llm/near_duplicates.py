@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import components
+from quarry.llm.components import components, joined
 from quarry.llm.frames import by_batch, key_type, staged
 from quarry.llm.ragged import mix
 from quarry.llm.shingles import band_keys, shingle_sets, signatures
@@ -93,8 +93,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     tested = staged(entries.filter("node <> centre").select("centre", "node", "n").distinct().join(sizes, "centre").filter(_fit("n", "centre_n", percent))
                     .select(F.col("centre").alias("a"), F.col("node").alias("b")), "pairs")
-    links = staged(_confirmed(tested, sets, percent), "confirmed")
-    labels = staged(components(links), "labels")
+    labels = staged(components(_confirmed(tested, sets, percent)), "labels")
     turn = 0
     while True:
         turn += 1
@@ -110,8 +109,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         more = staged(_confirmed(pairs, sets, percent), "confirmed")
         if more.isEmpty():
             break
-        links, tested = links.union(more), tested.union(pairs)
-        labels = staged(components(links), "labels")
+        tested = tested.union(pairs)
+        labels = staged(joined(labels, more), "labels")
 
     found = members.join(labels, "node", "left").select("id", "n", F.coalesce("component", "node").alias("component_id"))
     alone = signed.filter("n = 0 or id is null").select("id", "n", F.col("id").alias("component_id"))
