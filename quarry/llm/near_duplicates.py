@@ -102,8 +102,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         mixed = (placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.array(*centres).alias("centres"))
                  .filter("lo < hi").select("bucket", F.explode(F.array_distinct("centres")).alias("centre")))
         own = labels.toDF("centre", "centre_component")
-        pairs = (placed.join(mixed.join(own, "centre", "left").join(sizes, "centre"), "bucket")
-                 .filter((F.col("component") != F.coalesce("centre_component", "centre")) & _fit("n", "centre_n", percent))
+        mixed = (mixed.join(own, "centre", "left").join(sizes, "centre").groupBy("bucket")
+                 .agg(F.collect_list(F.struct("centre", F.coalesce("centre_component", "centre").alias("component"), F.col("centre_n").alias("n"))).alias("centres")))
+        # a node has at most one bucket for each band, so its centres are few; each is taken once
+        others = F.filter("centres", lambda c: (c["component"] != F.col("component"))
+                          & (100 * F.least(c["n"], F.col("n")) >= percent * F.greatest(c["n"], F.col("n"))))
+        pairs = (placed.join(mixed, "bucket").select("node", F.transform(others, lambda c: c["centre"]).alias("centres")).filter(F.size("centres") > 0)
+                 .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres"))
+                 .select("node", F.explode("centres").alias("centre"))
                  .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
         pairs = staged(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         more = staged(_confirmed(pairs, sets, percent), "confirmed")
