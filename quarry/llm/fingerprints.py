@@ -22,9 +22,16 @@ from quarry.llm.ragged import mix, offsets, white_space_words
 from quarry.session import read_table, ship_package
 
 SAMPLES = 128
+#: Words whose draws are worked out together (so that they stay in the processor's cache), and words compared together.
+_DRAWN, _COMPARED = 256, 8_192
 _SLOT_BITS = 17
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_SALTS = mix(np.arange(1, 6, dtype=np.uint64) * _ODD)
+_SALTS = mix(np.arange(1, 3, dtype=np.uint64) * _ODD)
+
+
+def _gamma(uniform: np.ndarray, samples: int) -> np.ndarray:
+    """Gamma(2, 1) variables, each from two of the uniform ones."""
+    return np.maximum(-np.log(uniform[:, :samples] * uniform[:, samples:]), np.float32(1e-6))
 
 
 class WeightedSampler:
@@ -38,13 +45,39 @@ class WeightedSampler:
 
     def _draw(self, words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The score of each word in each sample, and a 16-bit code of the word and its quantised weight."""
-        base = mix(mix(words)[:, None] + np.arange(1, self.samples + 1, dtype=np.uint64) * _ODD)
-        uniform = [((mix(base + salt) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53 for salt in _SALTS]
-        r, c, beta = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3]), uniform[4]
-        t = np.floor(np.log(weights)[:, None] / r + beta)
-        scores = np.log(c) - r * (t - beta) - r
-        codes = mix(base ^ mix(t.astype(np.int64).astype(np.uint64))) >> np.uint64(48)
-        return scores.astype(np.float32), codes.astype(np.uint16)
+        n = self.samples
+        scores, codes = np.empty((len(words), n), np.float32), np.empty((len(words), n), np.uint16)
+        steps, logs = np.arange(1, n + 1, dtype=np.uint64) * _ODD, np.log(weights).astype(np.float32)[:, None]
+        for a in range(0, len(words), _DRAWN):
+            b = a + _DRAWN
+            first = mix(mix(words[a:b])[:, None] + steps)
+            second = mix(first + _SALTS[0])
+            third = mix(second + _SALTS[1]).view(np.uint32)  # each 64-bit value holds two random numbers
+            r, c = (_gamma((x.view(np.uint32).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-32), n) for x in (first, second))
+            beta = third[:, :n].astype(np.float32) * np.float32(2.0**-32)
+            t = np.floor(logs[a:b] / r + beta)
+            scores[a:b] = np.log(c) - r * (t - beta) - r
+            codes[a:b] = ((third[:, n:] ^ t.astype(np.uint32) * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)) >> np.uint32(16)
+        return scores, codes
+
+    def _least(self, words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least score in each sample, and its code."""
+        keys = mix(words + weights.astype(np.uint64) * _ODD)
+        slots = (keys >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        scores, every = self.scores[slots], np.arange(self.samples)
+        new = np.flatnonzero(self.keys[slots] != keys)
+        if len(new):
+            scores[new], codes = self._draw(words[new], weights[new])
+        best = scores.argmin(axis=0)
+        found = self.codes[slots[best], every]
+        if len(new):
+            at = np.minimum(np.searchsorted(new, best), len(new) - 1)
+            found = np.where(new[at] == best, codes[at, every], found)
+            _, last = np.unique(slots[new][::-1], return_index=True)  # one word for each slot
+            kept = len(new) - 1 - last
+            slot = slots[new[kept]]
+            self.keys[slot], self.scores[slot], self.codes[slot] = keys[new[kept]], scores[new[kept]], codes[kept]
+        return scores[best, every], found
 
     def sample(self, texts) -> np.ndarray:
         """One row of codes for each text; a text without words has zeros."""
@@ -57,25 +90,14 @@ class WeightedSampler:
         h, owner = h[order], owner[order]
         new = np.flatnonzero(np.append(True, (h[1:] != h[:-1]) | (owner[1:] != owner[:-1])))
         words, weights = h[new], np.diff(np.append(new, len(h)))
-        bounds = offsets(np.bincount(owner[new], minlength=len(texts)))
-        keys = mix(words + weights.astype(np.uint64) * _ODD)
-        slots = (keys >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-        every = np.arange(self.samples)
-        for i in np.flatnonzero(np.diff(bounds)).tolist():
-            a, b = bounds[i], bounds[i + 1]
-            slot = slots[a:b]
-            if len(miss := np.flatnonzero(self.keys[slot] != keys[a:b])):
-                scores, codes = self._draw(words[a:b][miss], weights[a:b][miss])
-                self.keys[slot[miss]], self.scores[slot[miss]], self.codes[slot[miss]] = keys[a:b][miss], scores, codes
-                lost = np.flatnonzero(self.keys[slot] != keys[a:b])  # two words of this text share a slot
-            else:
-                lost = miss
-            best = self.scores[slot].argmin(axis=0)
-            out[i] = self.codes[slot[best], every]
-            if len(lost):
-                extra, code = self._draw(words[a:b][lost], weights[a:b][lost])
-                top = extra.argmin(axis=0)
-                out[i] = np.where(extra[top, every] < self.scores[slot].min(axis=0), code[top, every], out[i])
+        bounds = offsets(np.bincount(owner[new], minlength=len(texts))).tolist()
+        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            least = np.full(self.samples, np.inf, np.float32)
+            for start in range(a, b, _COMPARED):
+                end = min(b, start + _COMPARED)
+                scores, codes = self._least(words[start:end], weights[start:end])
+                out[i] = np.where(scores < least, codes, out[i])
+                least = np.minimum(scores, least)
         return out
 
 
