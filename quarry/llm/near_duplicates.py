@@ -4,7 +4,8 @@
    sets form a class, held by its least document from here on.
 2. Classes that agree in one of 32 bands of 4 values share a bucket.  Each bucket
    links its members to one of them only, so links grow with the members.
-3. Candidate links are confirmed on the full shingle sets.
+3. Candidate links that set sizes and parities rule out are dropped before any
+   join; the others are confirmed on the full shingle sets.
 4. Buckets whose members still lie in different components try again with other
    centres, until a round finds no new link.
 """
@@ -12,7 +13,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components, joined
@@ -23,6 +24,8 @@ from quarry.session import read_table
 
 #: Centres that a bucket with members of several components tries in one round.
 CENTRES = 4
+#: 64-bit words of the parities that stand for a set.
+PARITY_WORDS = 4
 
 
 def _digests(sets) -> tuple[list[int], list[int]]:
@@ -32,9 +35,21 @@ def _digests(sets) -> tuple[list[int], list[int]]:
                      for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F))
 
 
-def _fit(n: str, other: str, percent: int):
-    """Whether the sizes of two sets allow the wanted likeness."""
-    return F.expr(f"100 * least({n}, {other}) >= {percent} * greatest({n}, {other})")
+def _parities(sets) -> list[list[int]]:
+    """For each set, whether an odd number of its hashes falls into each of ``64 * PARITY_WORDS`` cells, as bits."""
+    cells = 64 * PARITY_WORDS
+    return [np.packbits(np.bincount((s % np.uint64(cells)).astype(np.int64), minlength=cells) % 2 == 1).view(np.int64).tolist() for s in sets]
+
+
+def _may_link(n: Column, parity: Column, other_n: Column, other_parity: Column, percent: int) -> Column:
+    """False only for sets that can't be alike enough.
+
+    Each cell of unequal parity holds at least one shingle that only one of the
+    sets has, so their number is never more than the sets' real difference.
+    """
+    unequal = sum(F.bit_count(parity[i].bitwiseXOR(other_parity[i])) for i in range(PARITY_WORDS))
+    return ((100 * F.least(n, other_n) >= percent * F.greatest(n, other_n))
+            & ((100 + percent) * unequal <= (100 - percent) * (n + other_n)))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -68,20 +83,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     def sign(keys, texts):
         sets = shingle_sets(texts, words)
         d1, d2 = _digests(sets)
-        return {"id": keys, "n": [len(s) for s in sets], "d1": d1, "d2": d2, "bands": list(band_keys(signatures(sets)))}
+        return {"id": keys, "n": [len(s) for s in sets], "d1": d1, "d2": d2, "parity": _parities(sets), "bands": list(band_keys(signatures(sets)))}
 
     whole = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = staged(by_batch(whole, ["id", "text"], "id long, n long, d1 long, d2 long, bands array<long>", sign), "signatures")
+    signed = staged(by_batch(whole, ["id", "text"], "id long, n long, d1 long, d2 long, parity array<long>, bands array<long>", sign), "signatures")
     full = signed.filter("n > 0 and id is not null")
     classes = full.groupBy("d1", "d2", "n").agg(F.min("id").alias("node"))
     members = staged(full.join(classes, ["d1", "d2", "n"])
-                     .select("id", "n", "node", F.when(F.col("id") == F.col("node"), F.col("bands")).alias("bands")), "members")
+                     .select("id", "n", "node", *[F.when(F.col("id") == F.col("node"), F.col(c)).alias(c) for c in ("parity", "bands")]), "members")
 
     classes = members.filter("bands is not null")
-    sizes = classes.select(F.col("node").alias("centre"), F.col("n").alias("centre_n"))
+    sizes = classes.select(F.col("node").alias("centre"), F.col("n").alias("centre_n"), F.col("parity").alias("centre_parity"))
     entries = classes.select("node", "n", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last")).filter("centre < last")
-    entries = staged(entries.join(shared.select("bucket", "centre"), "bucket"), "buckets")
+    entries = staged(entries.join(shared.select("bucket", "centre"), "bucket").join(classes.select("node", "parity").distinct(), "node"), "buckets")
 
     def gather(nodes, texts):
         sets = shingle_sets(texts, words)
@@ -91,22 +106,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     sets = staged(by_batch(whole.join(wanted, "id", "left_semi"), ["id", "text"], "node long, shingles binary", gather)
                   .dropDuplicates(["node"]), "shingles")
 
-    tested = staged(entries.filter("node <> centre").select("centre", "node", "n").distinct().join(sizes, "centre").filter(_fit("n", "centre_n", percent))
+    possible = _may_link(F.col("n"), F.col("parity"), F.col("centre_n"), F.col("centre_parity"), percent)
+    tested = staged(entries.filter("node <> centre").select("centre", "node", "n", "parity").distinct().join(sizes, "centre").filter(possible)
                     .select(F.col("centre").alias("a"), F.col("node").alias("b")), "pairs")
     labels = staged(components(_confirmed(tested, sets, percent)), "labels")
     turn = 0
     while True:
         turn += 1
-        placed = entries.select("bucket", "node", "n").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        placed = entries.select("bucket", "node", "n", "parity").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         centres = [F.min_by("node", F.xxhash64("node", "bucket", F.lit(turn * CENTRES + i))) for i in range(CENTRES)]
         mixed = (placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.array(*centres).alias("centres"))
                  .filter("lo < hi").select("bucket", F.explode(F.array_distinct("centres")).alias("centre")))
         own = labels.toDF("centre", "centre_component")
         mixed = (mixed.join(own, "centre", "left").join(sizes, "centre").groupBy("bucket")
-                 .agg(F.collect_list(F.struct("centre", F.coalesce("centre_component", "centre").alias("component"), F.col("centre_n").alias("n"))).alias("centres")))
+                 .agg(F.collect_list(F.struct("centre", F.coalesce("centre_component", "centre").alias("component"), F.col("centre_n").alias("n"),
+                                         F.col("centre_parity").alias("parity"))).alias("centres")))
         # a node has at most one bucket for each band, so its centres are few; each is taken once
         others = F.filter("centres", lambda c: (c["component"] != F.col("component"))
-                          & (100 * F.least(c["n"], F.col("n")) >= percent * F.greatest(c["n"], F.col("n"))))
+                          & _may_link(F.col("n"), F.col("parity"), c["n"], c["parity"], percent))
         pairs = (placed.join(mixed, "bucket").select("node", F.transform(others, lambda c: c["centre"]).alias("centres")).filter(F.size("centres") > 0)
                  .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres"))
                  .select("node", F.explode("centres").alias("centre"))

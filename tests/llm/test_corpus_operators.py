@@ -182,3 +182,14 @@ def test_languages_of_held_out_documents(spark, odd, none):
     assert all(strange[i].lang_pred == "und" and strange[i].rejected and strange[i].score == 0 for i in (0, 1, 2))
     assert language.identify_languages(none, models).isEmpty()
     assert language.in_known_language(docs, models).columns == docs.columns
+
+
+def test_parities_never_rule_out_a_link():
+    rng = np.random.default_rng(3)
+    for n in (1, 7, 60, 400, 5_000):
+        for changed in (0, n // 10, n // 4, n):
+            a = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
+            b = np.unique(np.concatenate([a[changed:], rng.integers(0, 2**63, changed).astype(np.uint64)]))
+            p, q = near_duplicates._parities([a, b])
+            unequal = sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(p, q))
+            assert unequal <= len(np.setxor1d(a, b))
