@@ -177,11 +177,23 @@ def multi_hot_long(df: DataFrame, id_col: str, list_col: str, items: Sequence[st
     return e.select(id_col, item_name, F.array_contains("__l", F.col(item_name)).cast("int").alias(flag_name))
 
 
+def column_names(items: Sequence[str], prefix: str) -> list[str]:
+    """A column name for each item; items that normalise alike get a number, so none is lost."""
+    names: list[str] = []
+    for item in items:
+        base = name = f"{prefix}{normalise_text(item)}"
+        turn = 1
+        while name in names:
+            turn += 1
+            name = f"{base}_{turn}"
+        names.append(name)
+    return names
+
+
 def multi_hot_wide(df: DataFrame, list_col: str, items: Sequence[str], prefix: str) -> DataFrame:
     """0/1 columns for each vocabulary item (whole-item match)."""
     lst = F.coalesce(F.col(list_col), F.array().cast("array<string>"))
-    return df.withColumns({f"{prefix}{normalise_text(x)}": F.array_contains(lst, F.lit(x)).cast("int")
-                           for x in items})
+    return df.withColumns({n: F.array_contains(lst, F.lit(x)).cast("int") for x, n in zip(items, column_names(items, prefix))})
 
 
 def ordinal_encode(col, order: Sequence[str]) -> Column:
@@ -203,7 +215,7 @@ def category_levels(df: DataFrame, col: str, limit: int = 10000) -> list[str]:
 def one_hot_names(levels: Sequence[str], prefix: str, drop_last: bool = True) -> list[tuple[str, str]]:
     """(level, column name) pairs: sorted levels, the last dropped."""
     keep = list(levels)[:-1] if drop_last else list(levels)
-    return [(v, f"{prefix}{normalise_text(v)}") for v in keep]
+    return list(zip(keep, column_names(keep, prefix)))
 
 
 def one_hot_long(df: DataFrame, id_col: str, col: str, prefix: str, drop_last: bool = True) -> DataFrame:

@@ -10,7 +10,9 @@ from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from quarry.functions.dates import date_parts
 from quarry.functions.parse import parse_flag, parse_percent
 from quarry.functions.text import json_string_list
 from quarry.operators import features as C
@@ -294,38 +296,63 @@ def linear_fit(spark: SparkSession, root: str) -> DataFrame:
 
 AMENITY_TOP_K = 30
 VERIFICATION_TOP_K = 10
-# Skewed counts that get a log transform in the exploration table (with price).
-LOG_COLUMNS = ["accommodates", "bedrooms", "beds", "bathrooms", "minimum_nights", "maximum_nights",
+# Skewed columns that the exploration table holds as logarithms, besides the price.
+LOG_COLUMNS = ["host_response_rate", "host_acceptance_rate", "host_listings_count", "host_total_listings_count",
+               "accommodates", "bedrooms", "beds", "bathrooms", "minimum_nights", "maximum_nights",
                "availability_30", "availability_60", "availability_90", "availability_365", "number_of_reviews",
-               "number_of_reviews_ltm", "reviews_per_month", "host_listings_count", "host_total_listings_count",
-               "host_response_rate", "host_acceptance_rate", "amenity_count"]
+               "number_of_reviews_ltm", "reviews_per_month", "review_scores_rating"]
 EXCLUDED_ROOM_TYPES = ["Shared room", "Hotel room"]
 DATE_COLUMNS = ["host_since", "first_review", "last_review"]
+# Stands for the review dates of a listing without reviews.
+NO_REVIEW_DATE = "1900-01-01"
+# Figures and bands that summarise other columns; a model would read its own target from some of them.
+SUMMARIES = ["district", "bedroom_band", "area_price_avg", "area_reviews_avg", "area_rating_avg", "district_band_price_avg"]
+ONE_HOT = {"room_type": "room_type_", "bathroom_type": "bathroom_is_", "neighbourhood_cleansed": "area_", "property_type": "property_"}
+
+
+def fill_listing_gaps(df: DataFrame) -> DataFrame:
+    """What other columns tell about missing reviews, host rates, bedrooms and beds.
+
+    Without reviews, both review dates are 1900-01-01 and reviews per month 0.  A
+    missing host rate is 0 only if the place is free all year.  A private room has
+    one bed and, if unknown, one bedroom; a camper has no bedroom; an entire place
+    with one bed has one bedroom if unknown.
+    """
+    unreviewed = F.col("first_review").isNull() & F.col("last_review").isNull()
+    df = df.withColumn("reviews_per_month", F.when(unreviewed & F.col("reviews_per_month").isNull(), 0.0).otherwise(F.col("reviews_per_month")))
+    df = df.withColumns({c: F.when(unreviewed, F.lit(NO_REVIEW_DATE).cast("date")).otherwise(F.col(c)) for c in ("first_review", "last_review")})
+    df = df.withColumns({c: F.when(F.col(c).isNull() & (F.col("availability_365") == 365), 0.0).otherwise(F.col(c)) for c in HOST_RATES})
+    private, unknown = F.col("room_type") == "Private room", F.col("bedrooms").isNull()
+    df = C.fill_by_rules(df, "beds", [(private, F.lit(1))])
+    return C.fill_by_rules(df, "bedrooms", [
+        (unknown & private, F.lit(1)),
+        (F.col("property_type") == "Camper/RV", F.lit(0)),
+        (unknown & (F.col("beds") == 1) & F.col("room_type").contains("Entire"), F.lit(1))])
 
 
 def prepare(raw: DataFrame) -> DataFrame:
     """Feature preparation of raw listings.
 
-    Presence flags for free text; bedrooms inferred from the original name and
-    description where missing; bedrooms and beds filled with the rounded mean
-    of their property type, then bathrooms with the mean of their bedroom
-    count; price, host rates (missing rates become 0 after parsing) and t/f
-    flags parsed; bathroom text split into number and type; the commonest
-    amenities and verification methods as 0/1 columns.
+    Price, host rates and t/f flags parsed; bedrooms inferred from name and
+    description where missing; the rules of ``fill_listing_gaps``; bedrooms and
+    beds filled with the rounded mean of their property type, then bathrooms with
+    the mean of their bedroom count; presence flags for free text; bathroom text
+    split into number and type; the commonest amenities and verification methods
+    as 0/1 columns.
     """
     df = raw.withColumn("price", F.regexp_replace("price", r"[$,]", "").try_cast("double"))
+    df = df.withColumns({c: parse_percent(c) for c in HOST_RATES} | {c: parse_flag(c) for c in HOST_FLAGS})
     df = df.withColumn("bedrooms", F.coalesce(F.col("bedrooms"),
                                               C.infer_count_from_text(["name", "description"])))
+    df = fill_listing_gaps(df)
     df = C.fill_group_mean(df, "bedrooms", "property_type")
     df = C.fill_group_mean(df, "beds", "property_type")
     baths, typ = C.parse_quantity_text(F.col("bathrooms_text"), F.col("room_type"), F.col("bedrooms"))
     df = df.withColumn("bathrooms", baths).withColumn("bathroom_type", typ)
-    df = C.fill_group_mean(df.withColumn("bathrooms", F.col("bathrooms")), "bathrooms", "bedrooms", digits=1)
-    df = df.withColumns({c: F.coalesce(parse_percent(c), F.lit(0.0)) for c in HOST_RATES})
-    df = df.withColumns({c: parse_flag(c) for c in HOST_FLAGS})
+    df = C.fill_group_mean(df, "bathrooms", "bedrooms", digits=1)
     df = df.withColumn("host_response_time", F.coalesce(F.nullif("host_response_time", F.lit("N/A")),
                                                         F.lit("unknown")))
-    df = C.presence_flags(df, FREE_TEXT)
+    df = C.presence_flags(df, ["name"] + FREE_TEXT)
     # vocabularies from one-column scans of the raw table: bounded lists of names
     amen_vocab = C.top_items(raw.select(json_string_list("amenities").alias("i")), "i", AMENITY_TOP_K)
     ver_vocab = C.top_items(raw.select(verification_items().alias("i")), "i", VERIFICATION_TOP_K)
@@ -333,7 +360,7 @@ def prepare(raw: DataFrame) -> DataFrame:
     df = C.multi_hot_wide(df, "__amen", amen_vocab, "amenity_")
     df = df.withColumn("__ver", verification_items())
     df = C.multi_hot_wide(df, "__ver", ver_vocab, "verification_")
-    return df.drop("__amen", "__ver", "amenities", "host_verifications", "bathrooms_text", "name")
+    return df.drop("__amen", "__ver", "amenities", "host_verifications", "bathrooms_text")
 
 
 def _stage(df: DataFrame, path: str) -> DataFrame:
@@ -347,57 +374,70 @@ def prepare_listings(spark: SparkSession, root: str) -> DataFrame:
     return _stage(prepare(_listings(spark, root)), f"{new_workspace(spark, 'prepare_listings')}/listings_prepared")
 
 
-def explore(prepared: DataFrame) -> DataFrame:
-    """Exploration table: 3-sigma upper price cut, shared and hotel rooms
-    dropped, neighbourhood and bedroom-band figures attached, missing ratings
-    filled with the mean, and ``log_`` columns of price and 18 skewed counts."""
+def explore(prepared: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """Exploration table of prepared listings.
+
+    Prices above three deviations, shared rooms and hotel rooms go.  Each listing
+    gets the mean price, reviews and rating of its neighbourhood, and the mean
+    price of its district and bedroom band.  Missing host rates and ratings take
+    the mean; ``log_`` columns replace the price and 18 skewed columns.
+    """
     df = M.sigma_filter(prepared, "price", 3.0).filter(
         ~F.coalesce(F.col("room_type").isin(*EXCLUDED_ROOM_TYPES), F.lit(False)))
     df = df.withColumn("bedroom_band", C.bucketize(F.col("bedrooms"), [-1, 0, 1, 3, 1e9], BEDROOM_BAND_LABELS))
+    districts = neighbourhoods.groupBy(F.col("neighbourhood").alias("neighbourhood_cleansed")).agg(F.min("district").alias("district"))
+    df = df.join(districts, "neighbourhood_cleansed", "left")
     area = df.groupBy("neighbourhood_cleansed").agg(
         F.avg("price").alias("area_price_avg"), F.avg("number_of_reviews").alias("area_reviews_avg"),
         F.avg("review_scores_rating").alias("area_rating_avg"))
-    band = df.groupBy("bedroom_band").agg(F.avg("price").alias("band_price_avg"))
-    df = df.join(area, "neighbourhood_cleansed", "left").join(band, "bedroom_band", "left")
-    df = C.fill_mean(df, ["review_scores_rating"])
-    return C.log1p_columns(df, ["price"] + LOG_COLUMNS, replace=False)
+    band = df.groupBy("district", "bedroom_band").agg(F.avg("price").alias("district_band_price_avg"))
+    df = df.join(area, "neighbourhood_cleansed", "left").join(band, ["district", "bedroom_band"], "left")
+    df = C.fill_mean(df, HOST_RATES + ["review_scores_rating"])
+    return C.log1p_columns(df, ["price"] + LOG_COLUMNS)
+
+
+def _explored(spark: SparkSession, root: str, workspace: str) -> DataFrame:
+    prepared = _stage(prepare(_listings(spark, root)), f"{workspace}/listings_prepared")
+    return _stage(explore(prepared, read_table(spark, root, "neighbourhoods")), f"{workspace}/listings_explored")
 
 
 def explore_listings(spark: SparkSession, root: str) -> DataFrame:
     """Exploration table of prepared listings, each stage written and read back."""
-    ws = new_workspace(spark, "explore_listings")
-    prepared = _stage(prepare(_listings(spark, root)), f"{ws}/listings_prepared")
-    return _stage(explore(prepared), f"{ws}/listings_explored")
+    return _explored(spark, root, new_workspace(spark, "explore_listings"))
+
+
+def model_features(df: DataFrame) -> list[str]:
+    """The numeric columns that a model may read: all but the keys and the price."""
+    return [f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name not in ("id", "host_id", "log_price")]
 
 
 def model_matrix(explored: DataFrame, workspace: str) -> DataFrame:
-    """Model matrix: date parts, collinear features pruned against price,
-    ordinal response time, one-hot room type; correlation diagnostics
-    (pairs dropped, eigenvalues, VIF) written beside it."""
-    from quarry.functions.dates import date_parts
-    df = explored
+    """Model matrix without text columns.
+
+    Dates become their parts.  Of each pair of numeric features correlated above
+    0.7, the one that tells less about the price goes.  The response time becomes
+    its rank (0 if unknown), every other category 0/1 columns.  The pairs, the
+    eigenvalues and the inflation factors are written beside the matrix.
+    """
+    df = explored.drop(*SUMMARIES)
     for c in DATE_COLUMNS:
-        if c in df.columns:
-            df = date_parts(df, c).drop(c)
-    feats = [c for c in FEATURES if c in df.columns]
-    pairs = M.prune_collinear(df, "price", feats, 0.7)
-    dropped = sorted({r.dropped for r in pairs.select("dropped").collect()})
+        df = date_parts(df, c).drop(c)
+    pairs = M.prune_collinear(df, "log_price", model_features(df), 0.7)
     pairs.write.mode("overwrite").parquet(f"{workspace}/collinear_pairs")
-    kept = [c for c in feats if c not in dropped]
-    M.corr_eigenvalues(df, ["price"] + kept).write.mode("overwrite").parquet(f"{workspace}/eigenvalues")
+    df = df.drop(*{r.dropped for r in pairs.select("dropped").collect()})
+    kept = model_features(df)
+    M.corr_eigenvalues(df, ["log_price"] + kept).write.mode("overwrite").parquet(f"{workspace}/eigenvalues")
     M.vif(df, kept).write.mode("overwrite").parquet(f"{workspace}/vif")
-    df = df.drop(*dropped)
-    df = df.withColumn("host_response_time_code", C.ordinal_encode("host_response_time", RESPONSE_TIME_ORDER))
-    df = C.one_hot_wide(df, "room_type", "room_type_")
-    return df
+    df = df.withColumn("host_response_time_code", F.coalesce(C.ordinal_encode("host_response_time", ["unknown"] + RESPONSE_TIME_ORDER), F.lit(0)))
+    for c, prefix in ONE_HOT.items():
+        df = C.one_hot_wide(df, c, prefix).drop(c)
+    return df.drop("host_response_time")
 
 
 def listing_model_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Model matrix of explored listings, written with its diagnostics and read back."""
     ws = new_workspace(spark, "listing_model_matrix")
-    prepared = _stage(prepare(_listings(spark, root)), f"{ws}/listings_prepared")
-    explored = _stage(explore(prepared), f"{ws}/listings_explored")
-    return _stage(model_matrix(explored, ws), f"{ws}/model_matrix")
+    return _stage(model_matrix(_explored(spark, root, ws), ws), f"{ws}/model_matrix")
 
 
 # --------------------------------------------------------------------------- DuckDB statements of the same results
