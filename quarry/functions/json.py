@@ -11,8 +11,9 @@ def _c(c) -> Column:
 
 
 def json_value(col, path: str, type_: str = "string") -> Column:
-    """A scalar at a JSON path (``$.a[0].b``), cast with NULL on failure."""
-    return F.get_json_object(_c(col), path).try_cast(type_)
+    """A scalar at a JSON path (``$.a[0].b``), cast with NULL on failure; an object or array gives NULL."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_c(col)), path, "variant"))
+    return F.when(~kind.rlike("^(OBJECT|ARRAY)"), F.get_json_object(_c(col), path).try_cast(type_))
 
 
 def json_to_columns(df: DataFrame, col: str, schema: str, rename: dict[str, str] | None = None) -> DataFrame:

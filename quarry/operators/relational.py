@@ -162,18 +162,6 @@ def pivot_sum(df: DataFrame, keys: Sequence[str], on: str, values: Mapping[str,
     return df.groupBy(*keys).agg(*aggs)
 
 
-def pivot_dynamic(df: DataFrame, keys: Sequence[str], on: str, measure: str, limit: int = 1000) -> DataFrame:
-    """Pivot with the column values found in the data.
-
-    One small job finds the distinct values (the schema depends on them); more
-    than ``limit`` of them is refused rather than building a huge row.
-    """
-    values = [r[0] for r in df.select(on).distinct().filter(F.col(on).isNotNull()).limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"{on} has more than {limit} values to pivot")
-    return df.groupBy(*keys).pivot(on, sorted(values)).agg(F.sum(measure))
-
-
 def crosstab_long(df: DataFrame, row: str, col: str) -> DataFrame:
     """Zero-filled count matrix in long form: every (row value, column value)
     pair of values present in the data, with the row's total.
@@ -281,9 +269,8 @@ def pair_sides(df: DataFrame, key: str, side: str, label: str, home: str = "home
 
 
 def join_calendar(df: DataFrame, calendar: DataFrame, ts: str, date_col: str = "date") -> DataFrame:
-    """Join each row to the calendar day of its timestamp (the calendar is one
-    row per day, so its size is bounded by the span of days)."""
-    return df.join(F.broadcast(calendar), F.to_date(F.col(ts)) == calendar[date_col], "inner")
+    """Join each row to the calendar day of its timestamp."""
+    return df.join(calendar, F.to_date(F.col(ts)) == calendar[date_col], "inner")
 
 
 def register_view(df_or_sql, name: str, stored: bool = False, spark=None) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quarry.session import new_workspace
 from quarry.sources.tables import path_exists
 
 
@@ -44,13 +45,12 @@ def read_csv_escaped(spark: SparkSession, path, columns: Sequence[str], sep: str
     """Delimited text whose fields may hold a backslash-escaped delimiter (``a\\,b``).
 
     Lines are split on delimiters not preceded by a backslash, then unescaped;
-    all columns are text (cast afterwards).
+    all columns are text (cast afterwards).  The first line of every file is its
+    header, whatever it says; blank lines are left out.
     """
-    lines = spark.read.text(path)
-    if skip_header:
-        first = lines.limit(1).collect()
-        if first:
-            lines = lines.filter(F.col("value") != F.lit(first[0][0]))
+    # whole lines: a separator that text doesn't hold, and no quotes or escapes
+    lines = (spark.read.schema("value string").option("header", skip_header).option("sep", "\u0001")
+             .option("quote", "").option("escape", "").csv(path))
     parts = F.split(F.col("value"), rf"(?<!\\){_re_escape(sep)}")
 
     def unescape(c):
@@ -127,24 +127,26 @@ def read_partitioned(spark: SparkSession, root: str, schema: StructType | str,
 
 
 def read_with_rejects(spark: SparkSession, path, schema: StructType, reject_path: str,
-                      max_rejects: int = 10, header: bool = True, sep: str = ",") -> DataFrame:
+                      max_rejects: int | None = None, header: bool = True, sep: str = ",") -> DataFrame:
     """Typed delimited text with malformed rows diverted to ``reject_path``.
 
     Rows that do not fit the schema are written (as their raw text) to the
-    reject folder; more than ``max_rejects`` of them fails the load.  Good and
-    rejected rows together are exactly the input rows.
+    reject folder; more than ``max_rejects`` of them, if given, fail the load.
+    Good and rejected rows together are exactly the input rows.
     """
     corrupt = "_corrupt_record"
     full = StructType(list(schema.fields) + [StructField(corrupt, StringType(), True)])
     raw = (spark.read.schema(full).option("header", header).option("sep", sep).option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", corrupt).csv(path))
     # the corrupt-record column may only be queried from a materialised scan
-    staged = raw.checkpoint(eager=True)
+    folder = f"{new_workspace(spark, 'typed_rows')}/rows"
+    raw.write.parquet(folder)
+    staged = spark.read.schema(full).parquet(folder)
     bad = staged.filter(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("raw_line"))
     n_bad = bad.count()
     if n_bad:
         bad.write.mode("overwrite").text(reject_path)
-    if n_bad > max_rejects:
+    if max_rejects is not None and n_bad > max_rejects:
         raise ValueError(f"{n_bad} rejected rows exceed the limit of {max_rejects}")
     return staged.filter(F.col(corrupt).isNull()).drop(corrupt)
 

@@ -38,6 +38,9 @@ def test_csv_readers(spark, ws):
     _write(f"{ws}/b/v.csv", "id,name\n1,Acme\\, Inc\n2,Plain\n")
     esc = S.read_csv_escaped(spark, f"{ws}/b", ["id", "name"])
     assert sorted(tuple(r) for r in esc.collect()) == [("1", "Acme, Inc"), ("2", "Plain")]
+    _write(f"{ws}/b/w.csv", 'key,label\n3,"Both\\, \n')
+    esc = S.read_csv_escaped(spark, f"{ws}/b", ["id", "name"])
+    assert sorted(tuple(r) for r in esc.collect()) == [("1", "Acme, Inc"), ("2", "Plain"), ("3", '"Both, ')]
     _write(f"{ws}/c/v.csv", "7,11,3,2,1:30.000,90000\n7,11,4,1,1:29.000,89000\n")
     pos = S.read_csv_positional(spark, f"{ws}/c", {1: ("race_id", "bigint"), 3: ("lap", "int"), 6: ("ms", "int")})
     assert sorted(tuple(r) for r in pos.collect()) == [(7, 3, 90000), (7, 4, 89000)]
@@ -139,6 +142,8 @@ def test_json_functions(spark):
                                 ('{"payment_type": 2, "d": []}',)], "j string")
     vals = [r[0] for r in df.select(J.json_value("j", "$.payment_type", "smallint")).collect()]
     assert vals == [1, 2]
+    other = df.select(J.json_value("j", "$.d"), J.json_value("j", "$.d[0]"), J.json_value("j", "$.d[0].value"), J.json_value("j", "$.none"))
+    assert [tuple(r) for r in other.collect()] == [(None, None, "Card", None), (None,) * 4]
     rows = J.json_explode(df.select(F.get_json_object("j", "$.d").alias("d")), "d", "sub_type smallint, value string")
     assert [tuple(r) for r in rows.collect()] == [(1, "Card")]
     cols = J.json_to_columns(df, "j", "payment_type int", {"payment_type": "code"})
