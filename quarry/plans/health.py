@@ -41,10 +41,8 @@ def country_lookup(countries: DataFrame) -> DataFrame:
     """At most one lookup row per country name: the smallest three-letter code."""
     one = dedupe_by_key(countries.filter(F.col("country").isNotNull()), ["country"],
                         [F.col("country_code_3_digit").asc_nulls_last(), F.col("country_code_2_digit").asc_nulls_last()])
-    return F.broadcast(one.select(F.col("country").alias("__lk_country"),
-                                  F.col("country_code_2_digit").alias("lk_code_2"),
-                                  F.col("country_code_3_digit").alias("lk_code_3"),
-                                  F.col("population").alias("lk_population")))
+    return one.select(F.col("country").alias("__lk_country"), F.col("country_code_2_digit").alias("lk_code_2"),
+                      F.col("country_code_3_digit").alias("lk_code_3"), F.col("population").alias("lk_population"))
 
 
 def with_lookup(df: DataFrame, countries: DataFrame) -> DataFrame:
@@ -162,12 +160,12 @@ def week_bounds(cal: DataFrame) -> DataFrame:
 def weekly_testing_job(testing: DataFrame, countries: DataFrame, cal: DataFrame) -> DataFrame:
     """Testing figures with week bounds (left join) and countries by two-letter code (inner)."""
     t = testing.withColumn("year_week", normalise_year_week("year_week"))
-    b = F.broadcast(week_bounds(cal))
+    b = week_bounds(cal)
     c = countries.select(F.col("country_code_2_digit").alias("country_code"),
                          F.col("country_code_3_digit"), F.col("country").alias("lookup_country"))
     c = dedupe_by_key(c.filter(F.col("country_code").isNotNull()), ["country_code"],
                       [F.col("country_code_3_digit").asc_nulls_last()])
-    j = t.join(b, "year_week", "left").join(F.broadcast(c), "country_code", "inner")
+    j = t.join(b, "year_week", "left").join(c, "country_code", "inner")
     return j.select("country", "country_code", "country_code_3_digit", "population", "new_cases", "tests_done",
                     "testing_rate", "positivity_rate", "testing_data_source", "year_week", "week_start_date",
                     "week_end_date")
@@ -192,8 +190,8 @@ def population_by_age_job(raw: DataFrame, countries: DataFrame, code_col: str =
                      "percentage")
     c = dedupe_by_key(countries.filter(F.col("country_code_2_digit").isNotNull()), ["country_code_2_digit"],
                       [F.col("country_code_3_digit").asc_nulls_last()])
-    j = wide.join(F.broadcast(c.select(F.col("country_code_2_digit").alias("country_code"), "country",
-                                       "country_code_3_digit", "population")), "country_code")
+    j = wide.join(c.select(F.col("country_code_2_digit").alias("country_code"), "country",
+                           "country_code_3_digit", "population"), "country_code")
     return j.select("country", "country_code", "country_code_3_digit", "population",
                     *[f"age_group_{b.replace('-', '_').lower()}" for b in bands])
 

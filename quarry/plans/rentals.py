@@ -113,7 +113,7 @@ def let_versus_rent(spark: SparkSession, root: str) -> DataFrame:
         F.round(F.avg("price"), 2).alias("price_avg"))
     g = g.withColumn("income_avg", (F.lit(30) - F.col("availability_30_avg")) * F.col("price_avg"))
     rents = spark.createDataFrame(RENTS, "is_downtown boolean, bedrooms int, rent_avg double")
-    j = g.join(F.broadcast(rents), ["is_downtown", "bedrooms"])
+    j = g.join(rents, ["is_downtown", "bedrooms"])
     return j.select("is_downtown", "bedrooms", "availability_30_avg", "price_avg", "income_avg", "rent_avg",
                     (F.col("income_avg") > F.col("rent_avg")).alias("is_let_better"))
 

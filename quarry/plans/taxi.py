@@ -85,8 +85,7 @@ def gold_rows(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Per folder month, pickup borough and pickup date: day name, weekend flag,
     payment and trip-type counts, distance, minutes and fare totals."""
     s = silver.filter(F.col("payment_type").isNotNull() & F.col("trip_type").isNotNull())
-    # the zone lookup is a fixed table of a few hundred rows
-    z = F.broadcast(zones.select(F.col("location_id").cast("int").alias("pu_location_id"), "borough"))
+    z = zones.select(F.col("location_id").cast("int").alias("pu_location_id"), "borough")
     j = s.join(z, "pu_location_id").withColumn("trip_date", F.to_date("lpep_pickup_datetime"))
     g = j.groupBy("year", "month", "borough", "trip_date").agg(
         F.count_if(F.col("payment_type") == PAYMENT_CARD).cast("int").alias("card_trip_count"),
@@ -105,11 +104,10 @@ def gold_rows(silver: DataFrame, zones: DataFrame) -> DataFrame:
 def trips_gold_daily(spark: SparkSession, root: str) -> DataFrame:
     """Gold daily trip summary per borough, each month partition replaced alone."""
     ws = new_workspace(spark, "trips_gold")
-    silver = trips_silver_job(_trips(spark, root), f"{ws}/silver/trips", view=None)
+    rows = gold_rows(silver_rows(_trips(spark, root)), _zones(spark, root))
     path = f"{ws}/gold/trips_daily"
-    T.overwrite_partitions(gold_rows(silver, _zones(spark, root)), path, PARTITIONS)
-    schema = gold_rows(silver, _zones(spark, root)).schema
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    T.overwrite_partitions(rows, path, PARTITIONS)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def route_rows(trips: DataFrame) -> DataFrame:
@@ -184,7 +182,7 @@ def zone_lookup(zones: DataFrame, trips: DataFrame, name: str) -> DataFrame:
         .select("location_id", "borough", "zone")
     ids = z.select(F.col("location_id").cast("int").alias("PULocationID"))
     # the matched zones are a handful of lookup rows
-    picked = trips.select("PULocationID").join(F.broadcast(ids), "PULocationID", "left_semi") \
+    picked = trips.select("PULocationID").join(ids, "PULocationID", "left_semi") \
         .groupBy("PULocationID").agg(F.count(F.lit(1)).alias("pickups"))
     j = z.join(picked, z["location_id"].cast("int") == picked["PULocationID"], "left")
     return j.select("location_id", "borough", "zone", F.coalesce("pickups", F.lit(0)).cast("bigint").alias("pickups"))
