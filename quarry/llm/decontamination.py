@@ -1,7 +1,8 @@
 """Finds passages of benchmark items in documents, small edits included.
 
 Texts are compared by their letters and digits in lower case.  Items are cut
-into overlapping windows.  A window with at most ``k`` edits shares at least
+into overlapping windows: long ones, which may hold more edits, and short ones a
+few letters apart, so that a copied part of an item holds one too.  A window with at most ``k`` edits shares at least
 ``m - q + 1 - k * q`` of its q-grams with the document, all on diagonals at most
 ``k`` apart.  So the shared q-grams are counted in overlapping bands of diagonals;
 bands that reach the bound are aligned, within the band, to confirm the edits.
@@ -22,12 +23,14 @@ from quarry.llm.ragged import WINDOW, SpanHash, code_points, offsets, spread
 from quarry.session import read_table
 
 Q = 8
-#: Letters of a window of an item; windows overlap by half.  A shorter item is one window.
-WINDOW_LETTERS = 96
-#: Edits allowed for each letter.
-EDIT_SHARE = 0.1
+#: Letters of a long window of an item, and from one to the next.  A shorter item is one window.
+WINDOW_LETTERS, WINDOW_STEP = 96, 48
+#: The same for short windows: any part of an item with 43 letters, about ten words, holds a whole one.
+PART_LETTERS, PART_STEP = 40, 4
+#: Edits allowed for each letter, and the fewest q-grams that a window must still share after them, if it has as many.
+EDIT_SHARE, LEAST_SHARED = 0.1, 9
 #: Characters of benchmark text that one pass over the documents looks for; more items take more passes.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 500_000
 _FILTER_BITS = 22
 
 
@@ -45,22 +48,21 @@ def _letters(pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return _lower()[codes[kept]], kept, np.searchsorted(kept, at)
 
 
-class PassageIndex:
-    """The q-grams of a block of benchmark items."""
+class _Windows:
+    """The q-grams of all windows of one length in a block of benchmark items."""
 
-    def __init__(self, items: Sequence, texts: Sequence[str | None]):
-        letters, _, at = _letters([t or "" for t in texts])
+    def __init__(self, letters: np.ndarray, at: np.ndarray, length: int, step: int, least: int):
         starts, owners = [], []
         for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
             if b - a >= Q:
-                last = max(a, b - WINDOW_LETTERS)
-                own = sorted({*range(a, last, WINDOW_LETTERS // 2), last})
+                last = max(a, b - length)
+                own = sorted({*range(a, last, step), last})
                 starts += own
                 owners += [i] * len(own)
-        self.items, self.letters = list(items), letters
+        self.letters, self.length = letters, length
         self.owner, self.start = np.array(owners, np.int64), np.array(starts, np.int64)
-        self.size = np.minimum(WINDOW_LETTERS, at[self.owner + 1] - self.start) if len(owners) else np.zeros(0, np.int64)
-        self.budget = np.minimum((EDIT_SHARE * self.size).astype(np.int64), (self.size - Q) // Q)
+        self.size = np.minimum(length, at[self.owner + 1] - self.start) if len(owners) else np.zeros(0, np.int64)
+        self.budget = np.minimum((EDIT_SHARE * self.size).astype(np.int64), np.maximum(0, self.size - Q + 1 - least) // Q)
         self.bound = self.size - Q + 1 - self.budget * Q
         grams = self.size - Q + 1
         place = spread(self.start, grams)
@@ -68,8 +70,8 @@ class PassageIndex:
         order = np.argsort(h, kind="stable")
         self.gram, first = np.unique(h[order], return_index=True)
         self.posting = np.append(first, len(h))
-        self.window = np.repeat(np.arange(len(grams)), grams)[order]
-        self.place = (place - np.repeat(self.start, grams))[order]
+        self.window = np.repeat(np.arange(len(grams), dtype=np.int32), grams)[order]
+        self.place = (place - np.repeat(self.start, grams)).astype(np.int32)[order]
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[self.gram >> np.uint64(64 - _FILTER_BITS)] = True
         self.step = int(self.budget.max(initial=0)) + 1
@@ -87,15 +89,15 @@ class PassageIndex:
         count = self.posting[i + 1] - self.posting[i]
         entry = spread(self.posting[i], count)
         where = np.repeat(where, count)
-        band = (where - self.place[entry] + WINDOW_LETTERS) // self.step
+        band = (where - self.place[entry] + self.length) // self.step
         piece = np.searchsorted(at, where, "right") - 1
-        bands = (len(letters) + 2 * WINDOW_LETTERS) // self.step + 2
+        bands = (len(letters) + 2 * self.length) // self.step + 2
         key = (piece * len(self.size) + self.window[entry]) * bands + band
         key, shared = np.unique(np.concatenate([key, key - 1]), return_counts=True)  # each band and the one before overlap by half
         window = key // bands % len(self.size)
         enough = shared >= self.bound[window]
         key, window = key[enough], window[enough]
-        return key // bands // len(self.size), window, key % bands * self.step - WINDOW_LETTERS
+        return key // bands // len(self.size), window, key % bands * self.step - self.length
 
     def confirmed(self, letters, at, piece, window, diagonal) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Least edits of each candidate, and the letters where its alignment starts and ends."""
@@ -119,21 +121,31 @@ class PassageIndex:
                 end[done] = first[done] + i + 1 + best
         return edits, start, end
 
-    def passages(self, texts: Sequence[str | None]) -> list[tuple[int, int, int, int, int]]:
-        """Text, item, start, end (code points of the text) and edits of every confirmed window."""
+
+class PassageIndex:
+    """A block of benchmark items, ready to be looked for."""
+
+    def __init__(self, items: Sequence, texts: Sequence[str | None]):
+        letters, _, at = _letters([t or "" for t in texts])
+        self.items = list(items)
+        self.windows = [_Windows(letters, at, WINDOW_LETTERS, WINDOW_STEP, 1), _Windows(letters, at, PART_LETTERS, PART_STEP, LEAST_SHARED)]
+
+    def passages(self, texts: Sequence[str | None]) -> list[tuple[int, int, int, int, int, int]]:
+        """Text, item, start, end (code points of the text), edits and length of every confirmed window."""
         out = []
         for pieces, owners, begins in _overlapping(texts):
             letters, places, at = _letters(pieces)
-            piece, window, diagonal = self.candidates(letters, at)
-            for c in range(0, len(piece), 4096):
-                p, w = piece[c : c + 4096], window[c : c + 4096]
-                edits, start, end = self.confirmed(letters, at, p, w, diagonal[c : c + 4096])
-                good = edits <= self.budget[w]
-                p, w, edits = p[good], w[good], edits[good]
-                start, end = np.maximum(start[good], at[p]), np.minimum(end[good], at[p + 1])
-                shift = begins[p] - offsets(np.fromiter(map(len, pieces), np.int64))[p]
-                out += zip(owners[p].tolist(), self.owner[w].tolist(), (places[start] + shift).tolist(),
-                           (places[end - 1] + 1 + shift).tolist(), edits.tolist())
+            shift = begins - offsets(np.fromiter(map(len, pieces), np.int64))[:-1]
+            for index in self.windows:
+                piece, window, diagonal = index.candidates(letters, at)
+                for c in range(0, len(piece), 4096):
+                    p, w = piece[c : c + 4096], window[c : c + 4096]
+                    edits, start, end = index.confirmed(letters, at, p, w, diagonal[c : c + 4096])
+                    good = edits <= index.budget[w]
+                    p, w, edits = p[good], w[good], edits[good]
+                    start, end = np.maximum(start[good], at[p]), np.minimum(end[good], at[p + 1])
+                    out += zip(owners[p].tolist(), index.owner[w].tolist(), (places[start] + shift[p]).tolist(),
+                               (places[end - 1] + 1 + shift[p]).tolist(), edits.tolist(), [index.length] * len(p))
         return out
 
 
@@ -171,9 +183,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     """Documents that hold a passage of a benchmark item: a row for each document and item.
 
     A passage is a window of 96 letters or a whole shorter item, with at most one
-    edit in ten letters.  Returns ``key``, ``item``, the span of the document that
+    edit in ten letters, or a window of 40 letters with at most three edits.  Returns ``key``, ``item``, the span of the document that
     the matches cover (``start``, ``end``, in code points), the number of matching
-    windows and the fewest edits of one.  Null and empty texts match nothing, nor do
+    windows and the fewest edits of a long one, or of a short one if no long one matches.  Null and empty texts match nothing, nor do
     items of fewer than eight letters.  Repeated rows give one row.
     """
     names = f"`{key}` {key_type(docs, key)}, `{item}` {key_type(benchmark, item)}"
@@ -183,16 +195,16 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
         def work(keys, texts):
             found = shared.value.passages(texts)
-            owner, which, start, end, edits = zip(*found) if found else ([],) * 5
-            return {key: [keys[i] for i in owner], item: [shared.value.items[i] for i in which], "start": start, "end": end, "edits": edits}
+            owner, which, start, end, edits, length = zip(*found) if found else ([],) * 6
+            return {key: [keys[i] for i in owner], item: [shared.value.items[i] for i in which], "start": start, "end": end, "edits": edits, "length": length}
 
-        return by_batch(docs, [key, text], f"{names}, start long, end long, edits long", work)
+        return by_batch(docs, [key, text], f"{names}, start long, end long, edits long, length long", work)
 
     found = None
     for index in _blocks(benchmark, item, item_text):
         found = search(index) if found is None else found.union(search(index))
     return found.groupBy(key, item).agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                        F.count_distinct("start").alias("windows"), F.min("edits").alias("edits"))
+                                        F.count_distinct("start").alias("windows"), F.min(F.struct(-F.col("length"), "edits"))["edits"].alias("edits"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text") -> DataFrame:

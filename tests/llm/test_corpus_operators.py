@@ -141,6 +141,16 @@ def test_benchmark_passages_with_edits(spark, odd, none):
     assert decontamination.benchmark_passages(none, bench).isEmpty() and decontamination.benchmark_passages(docs, bench.limit(0)).isEmpty()
 
 
+def test_parts_of_benchmark_items_are_found():
+    items = [sentence(60 + i, 50) for i in range(8)]
+    index = decontamination.PassageIndex(range(8), items)
+    for n in (13, 20, 25):
+        parts = [(i, " ".join(t.split()[k:k + n])) for i, t in enumerate(items) for k in range(0, 50 - n, 6)]
+        found = {p[:2] for p in index.passages([f"{sentence(90, 30)} {part}, {sentence(91, 30)}" for _, part in parts])}
+        assert {(k, i) for k, (i, _) in enumerate(parts)} <= found
+    assert not index.passages([sentence(1_000 + i, 200) for i in range(20)])
+
+
 def test_secrets(spark, none):
     # made-up credentials for this test
     known, token = "a1b2c3d4" * 4, "Zk3vQ9xT1mB7pL0wR5yH8nC2dF6gJ4sU"
