@@ -1,10 +1,10 @@
 """Secrets in texts: known formats, and tokens that pass for random in a battery of tests.
 
 Three formats are found by their pattern.  Any other long token is read in the
-encoding that its characters suggest (hexadecimal, base 32 or base 64) and tested
+encoding that its characters suggest (hexadecimal, base 32, 36 or 64) and tested
 for uniform symbols and character classes (chi-squared), for runs of high and low
-symbols, and for correlation of neighbours.  Ordinary names and paths fail these
-tests.  Which p-values count as failed is set for each length band by the
+symbols, for correlation of neighbours, and for more of the letters that words are
+made of than chance gives.  Ordinary names and paths fail these tests.  Which p-values count as failed is set for each length band by the
 Benjamini-Hochberg rule over the whole table, so few random tokens are given up
 whatever their length.  All of it is column expressions.
 """
@@ -21,14 +21,17 @@ from quarry.session import read_table
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
-#: Tokens to test; upper case, lower case and digits must be mixed unless the token is hexadecimal or base 32.
+#: Tokens to test.
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 #: For each encoding: its symbols, and the shares of upper case, lower case and digits among them.
 ENCODINGS = {
     "hex": ("0123456789ABCDEF", 6 / 16, 0.0, 10 / 16),
     "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 26 / 32, 0.0, 6 / 32),
+    "base36": ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 26 / 36, 0.0, 10 / 36),
     "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 26 / 62, 26 / 62, 10 / 62),
 }
+#: Letters that make up about three quarters of words in European languages.
+WORD_LETTERS = "ADEILNORST"
 #: Share of random tokens that may be given up, and bins of the p-values' logarithm.
 DISCOVERY_RATE, BINS = 0.01, 400
 #: The least p-value that is told apart; smaller ones share the last bin.
@@ -48,16 +51,17 @@ def _chi_squared_tail(x: Column, freedom: Column) -> Column:
 
 
 def _encoding(token: Column) -> Column:
-    """The token's symbols and what its encoding expects of them; null for tokens of one kind of letters."""
+    """The token's symbols and what its encoding expects of them; null for plain numbers."""
     def read(name: str, symbols: Column) -> Column:
         alphabet, upper, lower, digit = ENCODINGS[name]
         return F.struct(symbols.alias("token"), F.length(symbols).cast("double").alias("n"), F.lit(alphabet).alias("alphabet"),
                         F.lit(float(len(alphabet))).alias("size"), F.lit(upper).alias("upper"), F.lit(lower).alias("lower"), F.lit(digit).alias("digit"))
 
-    return (F.when(~token.rlike("[0-9]"), None)
-            .when(token.rlike("^(?:[0-9A-F]++|[0-9a-f]++)$") & token.rlike("[A-Fa-f]"), read("hex", F.upper(token)))
-            .when(token.rlike("^[A-Z2-7]++$"), read("base32", token))
-            .when(token.rlike("[A-Z]") & token.rlike("[a-z]"), read("base64", F.translate(token, "-_", "+/"))))
+    return (F.when(~token.rlike("[A-Za-z]"), None)
+            .when(token.rlike("^(?:[0-9A-F]++|[0-9a-f]++)$"), read("hex", F.upper(token)))
+            .when(token.rlike("^(?:[A-Z2-7]++|[a-z2-7]++)$"), read("base32", F.upper(token)))
+            .when(token.rlike("^(?:[A-Z0-9]++|[a-z0-9]++)$"), read("base36", F.upper(token)))
+            .otherwise(read("base64", F.translate(token, "-_", "+/"))))
 
 
 def _symbols(e: Column) -> Column:
@@ -106,9 +110,27 @@ def _serial(e: Column) -> Column:
     return let(places, lambda v: let(total(v) / e["n"], lambda mean: let(F.transform(v, lambda x: x - mean), test)))
 
 
+def _wordlike(e: Column) -> Column:
+    """Number of letters that are common in words; hexadecimal tokens have too few kinds of letters for it."""
+    share = len(WORD_LETTERS) / 26
+    letters = F.regexp_replace(F.upper(e["token"]), "[^A-Z]", "")
+    common = F.length(F.regexp_replace(letters, f"[^{WORD_LETTERS}]", ""))
+    return F.when((e["size"] == 16) | (letters == ""), 1.0).otherwise(
+        _tail((common - share * F.length(letters)) / F.sqrt(share * (1 - share) * F.length(letters))))
+
+
 def _p_value(token: Column) -> Column:
-    """The least p-value of the four tests, times their number, if the token were random."""
-    return let(_encoding(token), lambda e: F.when(e.isNotNull(), F.least(F.lit(1.0), 4 * F.least(_symbols(e), _classes(e), _runs(e), _serial(e)))))
+    """The least p-value of the tests, times their number, if the token were random; 0 for plain numbers.
+
+    The three tests of how often symbols occur count as one (Fisher's method): a long
+    word without digits may pass each of them, but hardly all.
+    """
+    def joint(product: Column) -> Column:
+        log = F.log(F.greatest(product, F.lit(1e-300)))
+        return product * (1 - log + log * log / 2)
+
+    return let(_encoding(token), lambda e: F.when(e.isNull(), 0.0).otherwise(
+        F.least(F.lit(1.0), 3 * F.least(let(_symbols(e) * _classes(e) * _wordlike(e), joint), _runs(e), _serial(e)))))
 
 
 def _band(length: Column) -> Column:

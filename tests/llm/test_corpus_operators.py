@@ -163,6 +163,23 @@ def test_secrets(spark, none):
     assert secrets.find_secrets(none).isEmpty()
 
 
+def test_random_tokens_of_every_alphabet(spark):
+    # made-up tokens and names for this test
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    kinds = {"base36": lower + digits, "BASE36": lower.upper() + digits, "base32": lower + "234567", "BASE32": lower.upper() + "234567",
+             "letters": lower + lower.upper(), "hex": digits + "ABCDEF", "base64": lower + lower.upper() + digits + "+/"}
+    pick = random.Random(11)
+    names = ["donaudampfschifffahrtsgesellschaft", "rechtsschutzversicherungen", "internationalization", "anticonstitutionnellement", "electroencefalografista",
+             "getElementsByClassName", "MAXIMUM_RETRY_COUNT_PER_HOST", "src/main/resources/templates", "well-known-configuration", "12345678901234567890123",
+             "COUNTERREVOLUTIONARIES", "kraftfahrzeughaftpflicht", "summer2024collectionwomen", "otorhinolaryngologist"]
+    rows = [(kind, "".join(pick.choices(symbols, k=32))) for kind, symbols in kinds.items() for _ in range(40)] + [("name", x) for x in names] * 100  # as in real texts, most long tokens are names
+    docs = spark.createDataFrame([(k, f"use {t} here") for k, t in rows], "kind string, text string")
+    found = secrets.find_secrets(docs).filter(F.size(F.concat("known", "added")) > 0).collect()
+    counts = Counter(r.kind for r in found)
+    assert all(counts[kind] >= 36 for kind in kinds), counts
+    assert len({r.text for r in found if r.kind == "name"}) <= 1
+
+
 def test_personal_data(spark, none):
     # made-up addresses and numbers for this test
     text = "a.b@c.example.com, 10.0.0.255 999.1.1.1; 4539 1488 0343 6467 and +1 (555) 010-9999 then " + "7" * 9_000
