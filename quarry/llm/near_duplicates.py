@@ -8,6 +8,8 @@
    join; the others are confirmed on the full shingle sets.
 4. Buckets whose members still lie in different components try again with other
    centres, until a round finds no new link.
+5. What is still mixed then is searched in full: two sets that are alike enough
+   share one of their rarest shingles, so members that do are compared.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from quarry.session import read_table
 
 #: Centres that a bucket with members of several components tries in one round.
 CENTRES = 4
+#: Sets in which shingles are counted to order them by rarity, and the count from which one is common.
+COUNTED, COMMON = 20_000, 20
 #: 64-bit words of the parities that stand for a set.
 PARITY_WORDS = 4
 
@@ -69,6 +73,51 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return by_batch(both, ["a", "b", "sa", "sb"], "a long, b long", work)
 
 
+def _remaining(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of members (``node``, ``n``, ``parity``, ``component``) of different components that may be alike enough.
+
+    In any order of all shingles, the first one that two such sets share is among the
+    first ``n - percent / 100 * n + 1`` of each.  Common shingles come last.  If the
+    first shared one is common, all shared ones are, so both sets need enough of those.
+    """
+    own = sets.join(members.select("node"), "node", "left_semi")
+    share = min(1.0, COUNTED / max(1, members.count()))
+    counted = by_batch(own.filter(F.pmod(F.xxhash64("node"), F.lit(1_000_003)) <= share * 1_000_003), ["shingles"], "shingle long",
+                       lambda found: {"shingle": np.concatenate([np.frombuffer(x, np.int64) for x in found])})
+    common = counted.groupBy("shingle").count().filter(F.col("count") >= COMMON).orderBy(F.desc("count")).limit(1 << 20).toArrow()
+    shingle, count = (common.column(c).to_numpy() for c in ("shingle", "count"))
+    order = np.argsort(shingle)
+    shared = members.sparkSession.sparkContext.broadcast((shingle[order], count[order]))
+
+    def first(nodes, found):
+        known, times = shared.value
+        keys, owners, most = [], [], []
+        for node, x in zip(nodes, found):
+            x = np.frombuffer(x, np.int64)
+            seen = np.zeros(len(x), np.int64)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, x), len(known) - 1)
+                seen = np.where(known[at] == x, times[at], 0)
+            best = np.lexsort((x, seen))[: len(x) - -(-percent * len(x) // 100) + 1]
+            n_common = int((seen > 0).sum())
+            limit = np.where(seen[best] > 0, n_common, len(x))
+            able = 100 * limit >= percent * len(x)
+            keys.append(x[best][able])
+            most.append(limit[able])
+            owners.append(np.full(int(able.sum()), node))
+        return {"shingle": np.concatenate(keys), "node": np.concatenate(owners), "most": np.concatenate(most)}
+
+    rows = staged(by_batch(own, ["node", "shingles"], "shingle long, node long, most long", first).join(members, "node"), "rarest")
+    other = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "parity", "component", "most")])
+    # of two sets that share only common shingles, one at least has enough for a partner like itself
+    leading = rows.filter((100 + percent) * F.col("most") >= 2 * percent * F.col("n"))
+    return (leading.join(other, "shingle")
+            .filter((F.col("component") != F.col("other_component"))
+                    & ((100 + percent) * F.least("most", "other_most") >= percent * (F.col("n") + F.col("other_n")))
+                    & _may_link(F.col("n"), F.col("parity"), F.col("other_n"), F.col("other_parity"), percent))
+            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
     """The component of each document under links of near-equal texts.
 
@@ -131,6 +180,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         pairs = staged(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         more = staged(_confirmed(pairs, sets, percent), "confirmed")
         if more.isEmpty():
+            unsettled = placed.join(mixed.select("bucket"), "bucket", "left_semi").select("node", "n", "parity", "component").distinct()
+            pairs = _remaining(staged(unsettled, "unsettled"), sets, percent).join(tested.union(pairs), ["a", "b"], "left_anti")
+            labels = staged(joined(labels, staged(_confirmed(pairs, sets, percent), "confirmed")), "labels")
             break
         tested = tested.union(pairs)
         labels = staged(joined(labels, more), "labels")

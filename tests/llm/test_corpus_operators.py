@@ -120,6 +120,15 @@ def test_near_duplicates_equal_brute_force(spark, odd, none):
     assert near_duplicates.near_duplicates(none).isEmpty()
 
 
+def test_near_duplicates_under_a_long_template(spark):
+    template, texts = " ".join(f"t{i}" for i in range(126)), []
+    for i in range(1_500):  # the first 150 pairs share four more words than the template
+        pair = i // 2 if i < 300 else i
+        texts.append((i, " ".join([template, *(f"p{pair}x{k}" for k in range(4)), *(f"d{i}x{k}" for k in range(20))])))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 if i < 300 else i for i in range(1_500)}
+
+
 def test_fingerprints_estimate_weighted_similarity(odd, none):
     rows = {r.doc_id: r for r in fingerprints.fingerprints_of_edits(odd).collect()}
     assert rows[4].fingerprint == rows[5].fingerprint and rows[0].fingerprint == rows[1].fingerprint and rows[4].near_next == 1
