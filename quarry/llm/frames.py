@@ -25,6 +25,11 @@ def by_batch(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[
     Only the named columns reach Python, so other columns of ``df`` can't clash
     with the output.  ``work`` must not depend on how rows fall into batches.
     """
+    return by_arrow(df, columns, schema, lambda *arrays: work(*(a.to_pylist() for a in arrays)))
+
+
+def by_arrow(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[..., dict]) -> DataFrame:
+    """As ``by_batch``, but ``work`` gets the columns as Arrow arrays, which suits lists of numbers."""
     ship_package(df.sparkSession)
     empty = df.sparkSession.createDataFrame([], schema).schema
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,7 +39,7 @@ def by_batch(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                made = work(*(c.to_pylist() for c in batch.columns))
+                made = work(*batch.columns)
                 yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in out], schema=out)
 
     return df.select(*[F.col(c) for c in columns]).mapInArrow(run, empty)

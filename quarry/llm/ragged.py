@@ -20,11 +20,11 @@ _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 _WORD_END = re.compile(r"\S\s")
 
 
-def windows(texts: Sequence[str | None], size: int = WINDOW) -> Iterator[tuple[list[str], np.ndarray]]:
+def windows(texts: Sequence[str | None], size: int = WINDOW, cut: re.Pattern = _WORD_END) -> Iterator[tuple[list[str], np.ndarray]]:
     """Pieces of the texts, about ``size`` code points at a time, with the index of each piece's text.
 
-    A text longer than ``size`` is cut where white space follows a word, so no
-    word is cut.  A null text counts as empty; every text has at least one piece.
+    A text longer than ``size`` is cut where white space follows a word, or after
+    the first character of a match of ``cut``, so no word is cut.  A null text counts as empty; every text has at least one piece.
     """
     pieces: list[str] = []
     owners: list[int] = []
@@ -33,7 +33,7 @@ def windows(texts: Sequence[str | None], size: int = WINDOW) -> Iterator[tuple[l
         text, at = text or "", 0
         while True:
             end = len(text)
-            if end - at > size and (m := _WORD_END.search(text, at + size)):
+            if end - at > size and (m := cut.search(text, at + size)):
                 end = m.start() + 1
             pieces.append(text[at:end])
             owners.append(i)
