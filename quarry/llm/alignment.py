@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import BatchTokenizer, _byte_letters, vocabulary_text
-from quarry.llm.frames import by_arrow, key_type, staged
+from quarry.llm.frames import PORTION, by_arrow, key_type, staged
 from quarry.llm.pieces import MARK, PieceTokenizer, piece_model
-from quarry.llm.ragged import WINDOW, SpanHash, mix, offsets, spread
+from quarry.llm.ragged import SpanHash, mix, offsets, spread
 from quarry.session import read_table
 
 #: Distinct linked id pairs whose counts are sent to the tasks (16 bytes each); larger tables are joined instead.
@@ -174,18 +174,6 @@ def _aligner(vocabulary: str, model: bytes) -> Aligner:
     return _LOADED[key]
 
 
-def _runs(texts: list[str | None]):
-    """Neighbouring texts of about a window in all."""
-    start = held = 0
-    for i, t in enumerate(texts):
-        held += len(t or "")
-        if held >= WINDOW:
-            yield texts[start : i + 1]
-            start, held = i + 1, 0
-    if start < len(texts):
-        yield texts[start:]
-
-
 def align_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: str | None = None,
                  model: str | None = None) -> DataFrame:
     """Aligns two tokenizers on each whole text, with a space put before it.
@@ -204,14 +192,12 @@ def align_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", vocab
     shared = spark.sparkContext.broadcast((vocabulary_text(vocabulary), piece_model(model)))
 
     def work(keys, texts):
-        made = [_aligner(*shared.value).align(run) for run in _runs(texts.to_pylist())]
-        at = pa.array(offsets(np.concatenate([np.diff(m["at"]) for m in made])), pa.int32())
-        joined = {k: np.concatenate([m[k] for m in made]) for k in ("n_a", "n_b", "n_groups", "n_links", "pairs", "links")}
-        return joined | {key: keys, "groups": [g for m in made for g in m["groups"]],
-                         "pairs": pa.ListArray.from_arrays(at, pa.array(joined["pairs"])),
-                         "links": pa.ListArray.from_arrays(at, pa.array(joined["links"], pa.int32()))}
-
-    return by_arrow(docs, [key, text], f"`{key}` {key_type(docs, key)}, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, links array<int>", work)
+        made = _aligner(*shared.value).align(texts.to_pylist())
+        at = pa.array(made.pop("at"), pa.int32())
+        return made | {key: keys, "pairs": pa.ListArray.from_arrays(at, pa.array(made["pairs"])),
+                       "links": pa.ListArray.from_arrays(at, pa.array(made["links"], pa.int32()))}
+
+    return by_arrow(docs, [key, text], f"`{key}` {key_type(docs, key)}, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, links array<int>", work, PORTION)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

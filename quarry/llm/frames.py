@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from quarry.session import new_workspace, ship_package
 
 
+#: Bytes of text whose tokens and places are held at a time.
+PORTION = 1 << 21
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """The rows written once to the shared folder and read back: cuts the lineage and survives lost executors."""
     spark = df.sparkSession
@@ -28,8 +32,12 @@ def by_batch(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[
     return by_arrow(df, columns, schema, lambda *arrays: work(*(a.to_pylist() for a in arrays)))
 
 
-def by_arrow(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[..., dict]) -> DataFrame:
-    """As ``by_batch``, but ``work`` gets the columns as Arrow arrays, which suits lists of numbers."""
+def by_arrow(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[..., dict], portion: int | None = None) -> DataFrame:
+    """As ``by_batch``, but ``work`` gets the columns as Arrow arrays, which suits lists of numbers.
+
+    With ``portion``, it gets about so many bytes of a batch at a time, which bounds
+    the memory that the results of long texts take.
+    """
     ship_package(df.sparkSession)
     empty = df.sparkSession.createDataFrame([], schema).schema
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,8 +46,9 @@ def by_arrow(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                made = work(*batch.columns)
+            step = max(1, batch.num_rows * portion // max(batch.nbytes, portion)) if portion else batch.num_rows
+            for at in range(0, batch.num_rows, step or 1):
+                made = work(*batch.slice(at, step).columns)
                 yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in out], schema=out)
 
     return df.select(*[F.col(c) for c in columns]).mapInArrow(run, empty)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from quarry.llm.frames import by_batch, key_type
+from quarry.llm.frames import PORTION, by_arrow, by_batch, key_type
 from quarry.llm.ragged import SpanHash, code_points, offsets, spread, windows
 from quarry.session import read_table
 
@@ -99,6 +99,9 @@ class PieceTokenizer:
         self.prefix, self.squeeze, self.escape = int(rules.add_dummy_prefix), rules.remove_extra_whitespaces, rules.escape_whitespaces
         self.by_word = self.escape and not any(MARK in p.piece.lstrip(MARK) for p in spec.pieces)
         self.width = np.array([1 if p.type == p.BYTE else len(p.piece.encode()) for p in spec.pieces], np.int32)
+        #: Source bytes of each piece where nothing is replaced; of byte pieces only those that are a whole character.
+        self.plain_width = np.array([0 if p.type in (p.UNKNOWN, p.CONTROL) or p.type == p.BYTE and int(p.piece[3:5], 16) > 127
+                                     else 1 if p.type == p.BYTE else len(p.piece.replace(MARK, " ").encode()) for p in spec.pieces])
         self.library = SentencePieceProcessor(model_proto=model)
         rules.precompiled_charsmap, rules.add_dummy_prefix, rules.remove_extra_whitespaces, rules.escape_whitespaces = b"", False, False, False
         self.cutter = SentencePieceProcessor(model_proto=spec.SerializeToString())
@@ -194,9 +197,17 @@ class PieceTokenizer:
         """
         made = [self.normalise(t) for t in texts]
         (ids, width), at = self._encode([x for x, _ in made])
-        begins, ends = np.zeros(len(ids), np.int32), np.zeros(len(ids), np.int32)
-        for text, (normalised, origin), a, b in zip(texts, made, at.tolist(), at[1:].tolist()):
-            if a == b:
+        width_here = self.plain_width[ids]
+        ends = np.cumsum(width_here)
+        begins = ends - width_here
+        before = np.append(begins, 0)[at[:-1]]
+        # only the mark put before a text has no source
+        shift = np.repeat(before + self.prefix, np.diff(at))
+        begins, ends = np.maximum(begins - shift, 0).astype(np.int32), (ends - shift).astype(np.int32)
+        odd = np.bincount(np.searchsorted(at, np.flatnonzero(width_here == 0), "right") - 1, minlength=len(texts))
+        for i, (text, (normalised, origin)) in enumerate(zip(texts, made)):
+            a, b = at[i], at[i + 1]
+            if a == b or not (odd[i] or origin is not None or MARK in text):
                 continue
             source = offsets(_utf8_widths(text))
             if origin is None:
@@ -229,38 +240,41 @@ def piece_tokenizer(model: bytes) -> PieceTokenizer:
     return _LOADED[key]
 
 
-def encode_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", model: str | None = None) -> DataFrame:
+def encode_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", model: str | None = None, decoded: bool = False) -> DataFrame:
     """The pieces of each whole text: ``ids``, and for each the source bytes from ``begins`` up to ``ends``.
 
     ``model`` is the path of a ``sentencepiece`` model.  Nothing is added before or
-    after a text.  One row comes back per input row, repeated rows included; a null
-    text counts as empty and has no pieces, a null key stays null, and other
-    columns are left out.
+    after a text.  ``decoded`` adds the text that the ids stand for, which differs
+    from the source where the model normalises.  One row comes back per input row,
+    repeated rows included; a null text counts as empty and has no pieces, a null key
+    stays null, and other columns are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(piece_model(model))
 
     def work(keys, texts):
-        ids, at, begins, ends = piece_tokenizer(shared.value).encode_with_places(texts)
+        tokens = piece_tokenizer(shared.value)
+        ids, at, begins, ends = tokens.encode_with_places(texts.to_pylist())
+        back = tokens.decode([ids[a:b].tolist() for a, b in zip(at, at[1:])]) if decoded else None
         lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x)) for x in (ids, begins, ends)]
-        return {key: keys, "ids": lists[0], "begins": lists[1], "ends": lists[2]}
+        return {key: keys, "ids": lists[0], "begins": lists[1], "ends": lists[2], "decoded": back}
 
-    return by_batch(docs, [key, text], f"`{key}` {key_type(docs, key)}, ids array<int>, begins array<int>, ends array<int>", work)
+    return by_arrow(docs, [key, text], f"`{key}` {key_type(docs, key)}, ids array<int>, begins array<int>, ends array<int>" + ", decoded string" * decoded, work, PORTION)
 
 
 def decode_pieces(encoded: DataFrame, key: str = "doc_id", ids: str = "ids", model: str | None = None) -> DataFrame:
-    """The text that each row's piece ids stand for, beside the ids; a null list counts as empty."""
+    """The text that each row's stored piece ids stand for; a null list counts as empty."""
     shared = encoded.sparkSession.sparkContext.broadcast(piece_model(model))
 
     def work(keys, lists):
-        lists = [x or [] for x in lists]
-        return {key: keys, "ids": lists, "decoded": piece_tokenizer(shared.value).decode(lists)}
+        return {key: keys, "decoded": piece_tokenizer(shared.value).decode([x or [] for x in lists])}
 
-    return by_batch(encoded, [key, ids], f"`{key}` {key_type(encoded, key)}, ids array<int>, decoded string", work)
+    return by_batch(encoded, [key, ids], f"`{key}` {key_type(encoded, key)}, decoded string", work)
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Checksums of every document's piece ids and of the text decoded from them, to compare encoders by."""
-    done = decode_pieces(encode_pieces(read_table(spark, root, "documents")))
-    return done.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode_pieces(read_table(spark, root, "documents"), decoded=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"),
+                          F.coalesce(F.get("ends", F.size("ids") - 1), F.lit(0)).cast("long").alias("source_bytes"))
