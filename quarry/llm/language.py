@@ -12,17 +12,18 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import LETTER, _classes
-from quarry.llm.frames import by_batch, key_type, rows_where
+from quarry.llm.frames import by_batch, key_type, rows_where, staged
 from quarry.llm.ragged import SpanHash, code_points, offsets, spread, true_spans, windows
 from quarry.session import read_table
 
 ORDER = 5
-#: Documents of each language that the models are fitted on, about; all of them if there are fewer.
-SAMPLE = 2_000
+#: Characters of each language that the models are fitted on, about; all of them if there are fewer.
+SAMPLE = 5_000_000
 UNKNOWN = "und"
 _PAD = ord(" ")
 _UNSEEN = 1e-3
@@ -52,36 +53,20 @@ class LanguageModels:
     sharpness: float = 1.0
 
     @staticmethod
-    def of(languages: list[str], language: np.ndarray, words: list[str], counts: np.ndarray) -> LanguageModels:
-        """Fits from distinct words, each with its language's number and its count."""
-        codes, at = code_points(words)
-        codes, places, word = _padded(codes, at[:-1], np.diff(at))
-        hashes, label, weight = SpanHash(codes), language[word], counts[word].astype(np.float64)
+    def of(languages: list[str], table: pa.Table) -> LanguageModels:
+        """From the rows of ``_probabilities``: each value goes to the place of its hash and the column of its language."""
         models = LanguageModels(languages)
-        for order in range(ORDER, 0, -1):
-            # below the highest order, an n-gram counts once for each character seen before it
-            gram, context = hashes.of(places - order + 1, places + 1), hashes.of(places - order + 1, places)
-            by = np.lexsort((gram, label))
-            new = np.append(True, (gram[by][1:] != gram[by][:-1]) | (label[by][1:] != label[by][:-1]))
-            count = np.add.reduceat(weight[by], np.flatnonzero(new))
-            first = by[new]
-            gram, context, label, places = gram[first], context[first], label[first], places[first]
-            keys, which = np.unique(gram, return_inverse=True)
-            heads, head = np.unique(context, return_inverse=True)
-            seen, backoff = np.zeros((len(keys), len(languages)), np.float32), np.ones((len(heads), len(languages)), np.float32)
-            for k in range(len(languages)):
-                own = label == k
-                once, twice = (count[own] == 1).sum(), (count[own] == 2).sum()
-                discount = once / (once + 2 * twice) if once and twice else 0.5
-                total = np.bincount(head[own], count[own], len(heads))
-                kinds = np.bincount(head[own], minlength=len(heads))
-                seen[which[own], k] = np.maximum(count[own] - discount, 0) / total[head[own]]
-                backoff[total > 0, k] = (discount * kinds / np.maximum(total, 1))[total > 0]
-            models.grams.insert(0, keys)
-            models.seen.insert(0, seen)
-            models.contexts.insert(0, heads)
-            models.backoff.insert(0, backoff)
-            weight = np.ones(len(first))
+        number = np.array([languages.index(x) for x in table["label"].combine_chunks().dictionary_encode().dictionary.to_pylist()] or [0])
+        label = number[table["label"].combine_chunks().dictionary_encode().indices.to_numpy()]
+        order, whole, h, value = (table[c].to_numpy() for c in ("order", "whole", "hash", "value"))
+        for k in range(1, ORDER + 1):
+            for keys, values, own, none in ((models.grams, models.seen, whole, 0), (models.contexts, models.backoff, ~whole, 1)):
+                rows = np.flatnonzero((order == k) & own)
+                found, which = np.unique(h[rows].view(np.uint64), return_inverse=True)
+                columns = np.full((len(found), len(languages)), none, np.float32)
+                columns[which, label[rows]] = value[rows]
+                keys.append(found)
+                values.append(columns)
         return models
 
     def word_costs(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -134,6 +119,9 @@ class Scorer:
 
     def judge(self, texts: list[str | None]) -> dict:
         """Language, confidence and rejection of each text."""
+        if not self.models.languages:
+            n = len(texts)
+            return {"lang_pred": [UNKNOWN] * n, "score": np.zeros(n), "cross_entropy": np.zeros(n), "rejected": np.ones(n, bool)}
         cost, chars, words = self.costs_of(texts)
         entropy = cost / np.maximum(chars, 1)[:, None]
         best = entropy.argmin(axis=1)
@@ -168,27 +156,68 @@ class _Shared:
         return self.broadcast.value
 
 
+def _top_grams(labels: list[str], texts: list[str]) -> dict:
+    """The distinct n-grams of the highest order in the words of each label, with their numbers."""
+    out: dict[str, list] = {"label": [], "gram": [], "n": []}
+    for label in set(labels):
+        for pieces, _ in windows([t.lower() for t, x in zip(texts, labels) if x == label]):
+            codes, at = code_points(pieces)
+            starts, ends, _ = true_spans(_classes()[codes] == LETTER, at)
+            if not len(starts):
+                continue
+            codes, places, _ = _padded(codes, starts, ends - starts)
+            _, first, n = np.unique(SpanHash(codes).of(places - ORDER + 1, places + 1), return_index=True, return_counts=True)
+            text = codes[spread(places[first] - ORDER + 1, np.full(len(first), ORDER))].tobytes().decode("utf-32-le")
+            out["label"] += [label] * len(first)
+            out["gram"] += [text[i : i + ORDER] for i in range(0, len(text), ORDER)]
+            out["n"] += n.tolist()
+    return out
+
+
+def _probabilities(top: DataFrame) -> DataFrame:
+    """Interpolated Kneser-Ney values of all orders: the discounted share of each n-gram (``whole``), and the rest left to each context."""
+    counts = top.groupBy("label", "gram").agg(F.sum("n").alias("n"))
+    levels = counts.withColumn("order", F.lit(ORDER))
+    for order in range(ORDER - 1, 0, -1):
+        # below the highest order, an n-gram counts once for each character seen before it
+        counts = counts.groupBy("label", F.substring("gram", 2, order).alias("gram")).agg(F.count("*").alias("n"))
+        levels = levels.unionByName(counts.withColumn("order", F.lit(order)))
+    levels = staged(levels.withColumn("context", F.expr("left(gram, order - 1)")), "character-counts")
+    once, twice = (F.count_if(F.col("n") == k) for k in (1, 2))
+    discount = levels.groupBy("label", "order").agg(F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5).alias("discount"))
+    contexts = levels.groupBy("label", "order", "context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).join(discount, ["label", "order"])
+    shares = levels.join(contexts, ["label", "order", "context"]).select("label", "order", F.col("gram").alias("text"), F.lit(True).alias("whole"), (F.greatest(F.col("n") - F.col("discount"), F.lit(0)) / F.col("total")).alias("value"))
+    rest = contexts.select("label", "order", F.col("context").alias("text"), F.lit(False).alias("whole"), (F.col("discount") * F.col("kinds") / F.col("total")).alias("value"))
+
+    def hashed(label, order, text, whole, value):
+        codes, at = code_points(text)
+        return {"label": label, "order": order, "whole": whole, "value": value, "hash": SpanHash(codes).of(at[:-1], at[1:]).view(np.int64)}
+
+    return by_batch(shares.unionByName(rest), ["label", "order", "text", "whole", "value"], "label string, order int, whole boolean, value float, hash long", hashed)
+
+
 def fit_languages(labelled: DataFrame, label: str = "lang", key: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> LanguageModels:
     """Fits a model for each language of the labelled texts.
 
-    About ``sample`` whole documents of each language are used, picked by a hash
-    of their key; this bounds the model, whatever the size of the table.  Rows
-    without a label or a letter are left out.  A fifth of the sample is kept from
-    the counts and tells how unlikely the languages' own texts usually are.
+    Whole documents with about ``sample`` characters in all are used for each
+    language, picked by a hash of their key; this bounds the models, whatever the
+    size of the table.  N-grams are counted in Spark, and only the finished values
+    come to the driver.  Rows without a label or a letter are left out; if none is
+    left, the models know no language.  A fifth of the sample is kept from the counts
+    and tells how unlikely the languages' own texts usually are.
     """
     spark = labelled.sparkSession
     rows = labelled.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"), F.xxhash64(key).alias("h")).filter(F.col("text").rlike(r"\p{L}") & F.col("label").isNotNull())
-    sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
-    if not sizes:
-        raise ValueError("no labelled text to learn from")
+    sizes = {r.label: r for r in rows.groupBy("label").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars")).collect()}
     languages = sorted(sizes)
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample / sizes[k]))])
+    if not languages:
+        return LanguageModels([])
+    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample / sizes[k].chars))])
     picked = rows.filter(F.pmod("h", F.lit(1_000_003)) < share[F.col("label")] * 1_000_003)
-    aside = (F.pmod(F.shiftright("h", 20), F.lit(5)) == 0) & F.col("label").isin([k for k in languages if sizes[k] >= 50])
-    words = (picked.filter(~aside).select("label", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,60})"))).alias("word"))
-             .groupBy("label", "word").count().toArrow().sort_by([("label", "ascending"), ("word", "ascending")]))
+    aside = (F.pmod(F.shiftright("h", 20), F.lit(5)) == 0) & F.col("label").isin([k for k in languages if sizes[k].n >= 50])
     number = {k: i for i, k in enumerate(languages)}
-    models = LanguageModels.of(languages, np.array([number[x] for x in words["label"].to_pylist()]), words["word"].to_pylist(), words["count"].to_numpy())
+    top = by_batch(picked.filter(~aside), ["label", "text"], "label string, gram string, n long", _top_grams)
+    models = LanguageModels.of(languages, _probabilities(top).toArrow())
     models.usual = models.spread = np.zeros(len(languages))
     shared = _Shared(spark, models)
 
