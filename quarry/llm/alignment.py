@@ -25,7 +25,7 @@ from quarry.session import read_table
 #: Distinct linked id pairs whose counts are sent to the tasks (16 bytes each); larger tables are joined instead.
 SENT_PAIRS = 4_000_000
 #: Windows remembered by a worker before it starts afresh, and their pairs.
-_WINDOWS, _POOL = 500_000, 1 << 22
+_WINDOWS, _POOL = 200_000, 1 << 21
 _MANY_LINKS = 4_096
 #: A pair of ids is one number: A's id above this many bits, which hold B's.
 _B_BITS = 20
@@ -197,7 +197,7 @@ def align_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", vocab
         return made | {key: keys, "pairs": pa.ListArray.from_arrays(at, pa.array(made["pairs"])),
                        "links": pa.ListArray.from_arrays(at, pa.array(made["links"], pa.int32()))}
 
-    return by_arrow(docs, [key, text], f"`{key}` {key_type(docs, key)}, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, links array<int>", work, PORTION)
+    return by_arrow(docs, [key, text], f"`{key}` {key_type(docs, key)}, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, links array<int>", work, PORTION // 2)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
