@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import normalise_text
+from quarry.operators.ranges import running_total
+from quarry.operators.stats import attach_scalars
 
 
 def _c(c) -> Column:
@@ -89,7 +91,6 @@ def fill_group_mean(df: DataFrame, col: str, by: str, digits: int = 0, out: str
 
 def fill_mean(df: DataFrame, cols: Sequence[str], sentinel=None) -> DataFrame:
     """Fill NULL (or ``sentinel``) with the column mean over present values."""
-    from quarry.operators.stats import attach_scalars
     clean = {c: (F.when(F.col(c) == F.lit(sentinel), F.lit(None)).otherwise(F.col(c)) if sentinel is not None
                  else F.col(c)) for c in cols}
     base = df.withColumns(clean)
@@ -199,14 +200,32 @@ def ordinal_encode(col, order: Sequence[str]) -> Column:
     return F.try_element_at(F.create_map(*pairs), _c(col))
 
 
-def category_levels(df: DataFrame, col: str, limit: int = 10000) -> list[str]:
-    """Sorted distinct non-NULL values of a category column (bounded by ``limit``)."""
-    vals = [r[0] for r in df.select(col).distinct().filter(F.col(col).isNotNull()).limit(limit + 1).collect()]
-    if len(vals) > limit:
-        raise ValueError(f"{col} has more than {limit} levels")
+def category_levels(df: DataFrame, col: str) -> list[str]:
+    """Sorted distinct non-NULL values of a category column, for one column each; see ``one_hot_sparse`` for very many."""
+    vals = [r[0] for r in df.select(col).distinct().filter(F.col(col).isNotNull()).collect()]
     return sorted(vals, key=lambda s: s.encode("utf-8"))
 
 
+def level_table(df: DataFrame, col: str) -> DataFrame:
+    """The distinct non-NULL values of a category column with their places from 0, in order: ``level, index``."""
+    levels = df.select(F.col(col).alias("level")).filter(F.col(col).isNotNull()).distinct()
+    return running_total(levels, [], [F.col("level").asc()], out="index")
+
+
+def one_hot_sparse(df: DataFrame, col: str, out: str, levels: DataFrame | None = None) -> DataFrame:
+    """One-hot encoding with any number of levels: ``out`` holds ``size`` and the ``indices`` that are 1.
+
+    ``levels`` is a table of ``level_table``, that of ``df`` if not given.  A NULL or
+    a level that the table lacks has no index.
+    """
+    levels = level_table(df, col) if levels is None else levels
+    size = levels.agg(F.count("*").alias("__size"))
+    known = levels.select(F.col("level").alias("__level"), F.col("index").alias("__index"))
+    j = attach_scalars(df.join(known, F.col(col) == F.col("__level"), "left"), size)
+    vector = F.struct(F.col("__size").alias("size"), F.array_compact(F.array("__index")).alias("indices"))
+    return j.withColumn(out, vector).drop("__level", "__index", "__size")
+
+
 def one_hot_names(levels: Sequence[str], prefix: str, drop_last: bool = True) -> list[tuple[str, str]]:
     """(level, column name) pairs: sorted levels, the last dropped."""
     keep = list(levels)[:-1] if drop_last else list(levels)

@@ -162,6 +162,35 @@ def pivot_sum(df: DataFrame, keys: Sequence[str], on: str, values: Mapping[str,
     return df.groupBy(*keys).agg(*aggs)
 
 
+def pivot_map(df: DataFrame, keys: Sequence[str], on: str, measure: str, out: str) -> DataFrame:
+    """Sums of ``measure`` for each value of ``on``, whatever values there are, as one map per key.
+
+    Values are compared exactly, so those alike but for case, dots or blanks keep
+    their own entries; a NULL value of ``on`` has none.
+    """
+    cells = df.filter(F.col(on).isNotNull()).groupBy(*keys, on).agg(F.sum(measure).alias("__sum"))
+    return cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(on, "__sum"))).alias(out))
+
+
+def map_columns(df: DataFrame, col: str) -> DataFrame:
+    """A column for each key that the maps of ``col`` hold, in order; NULL where a row's map lacks it.
+
+    Column names ignore case, so a key that another one equals but for case, or that
+    another column is named like, gets a number.
+    """
+    found = sorted(r[0] for r in df.select(F.explode(F.map_keys(col))).distinct().collect())
+    taken = {c.lower() for c in df.columns if c != col}
+    made = []
+    for key in found:
+        name, turn = key, 1
+        while name.lower() in taken:
+            turn += 1
+            name = f"{key}_{turn}"
+        taken.add(name.lower())
+        made.append(F.try_element_at(F.col(col), F.lit(key)).alias(name))
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c != col], *made)
+
+
 def crosstab_long(df: DataFrame, row: str, col: str) -> DataFrame:
     """Zero-filled count matrix in long form: every (row value, column value)
     pair of values present in the data, with the row's total.
@@ -275,12 +304,14 @@ def join_calendar(df: DataFrame, calendar: DataFrame, ts: str, date_col: str = "
 
 def register_view(df_or_sql, name: str, stored: bool = False, spark=None) -> None:
     """A named query -- a DataFrame, or SQL text run on ``spark`` -- as a
-    session temporary view, or a global one with ``stored``."""
-    df = spark.sql(df_or_sql) if isinstance(df_or_sql, str) else df_or_sql
-    if stored:
-        df.createOrReplaceGlobalTempView(name)
+    temporary view of the session.  With ``stored``, SQL text over catalog tables
+    becomes a view in the catalog, which other sessions can read."""
+    if not stored:
+        (spark.sql(df_or_sql) if isinstance(df_or_sql, str) else df_or_sql).createOrReplaceTempView(name)
+    elif isinstance(df_or_sql, str):
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {df_or_sql}")
     else:
-        df.createOrReplaceTempView(name)
+        raise ValueError("a stored view needs SQL text; see store_view for files")
 
 
 def time_of_day_counts(df: DataFrame, ts: str, minutes: int = 30, by: Sequence[str] = ()) -> DataFrame:

@@ -5,9 +5,9 @@ on each executor, a tiny final merge).  Only k-by-k summaries of k columns
 reach the driver (eigenvalues, variance inflation), and long result tables are
 built with ``inline`` so they stay distributed.
 
-Exact quantiles use Spark's ``percentile`` over (value, frequency) pairs: the
-rows are first counted per distinct value (a distributed, map-side combined
-aggregate), so the per-group state grows with distinct values, not rows.
+Exact quantiles count the rows per distinct value (a distributed, map-side
+combined aggregate) and pick the values at the wanted positions from sorted
+ranges, so no task holds the values of a group.
 ``approx_quantiles`` gives bounded-memory answers for inputs with very many
 distinct values.
 """
@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from quarry.operators.ranges import picked_quantiles
+
 
 def _d(c: str) -> Column:
     return F.col(c).cast("double")
@@ -357,6 +359,29 @@ def linear_fit(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
                                                  "r2 double")
 
 
+def ridge_fit(df: DataFrame, y: str, xs: Sequence[str], penalty: float = 1e-3) -> tuple[dict[str, float], float]:
+    """Weights of a linear model of ``y`` on many features at once, and its intercept.
+
+    Only the matrix of covariances comes to the driver.  ``penalty``, a share of each
+    feature's variance, keeps weights finite where features repeat each other; a
+    constant feature gets no weight.  Columns must not hold NULL.
+    """
+    cols = [*xs, y]
+    means = df.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    if means[y] is None:
+        return dict.fromkeys(xs, 0.0), 0.0
+    mm = moment_matrices(df, cols)
+    g = np.array([[pair_stats(mm, *sorted((i, j)))[5 if i != j else 3] for j in range(len(cols))] for i in range(len(cols))])
+    size = np.sqrt(np.diag(g)[:-1])
+    used = np.flatnonzero(size > 0)
+    weights = np.zeros(len(xs))
+    if len(used):
+        scaled = g[np.ix_(used, used)] / np.outer(size[used], size[used]) + penalty * np.eye(len(used))
+        weights[used] = np.linalg.solve(scaled, g[used, -1] / size[used]) / size[used]
+    found = dict(zip(xs, weights.tolist()))
+    return found, float(means[y] - sum(w * means[x] for x, w in found.items()))
+
+
 # --------------------------------------------------------------------------- distributions
 
 
@@ -371,11 +396,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
 
     Returns ``*by, n, q`` where ``q`` is an array aligned with ``probs``.
     """
-    freq = value_frequencies(df, value, by)
-    return freq.groupBy(*by).agg(
-        F.sum("__freq").alias("n"),
-        F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(p)) for p in probs]),
-                     F.col("__freq")).alias("q"))
+    return picked_quantiles(value_frequencies(df, value, by), value, "__freq", probs, by)
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),

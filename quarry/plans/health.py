@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import iso_week_monday, normalise_year_week, to_local_time, year_week_key
@@ -139,6 +139,60 @@ def hospital_weekly(spark: SparkSession, root: str) -> DataFrame:
     return export_sorted(rows, path, ["year_week", "country"], WEEKLY_SCHEMA)
 
 
+def week_report(cases: DataFrame, hospital: DataFrame) -> DataFrame:
+    """Cases, deaths and admissions of each country and ISO week that either feed has.
+
+    ``cases`` holds the daily rows of ``cases_rows``, ``hospital`` the weekly rows of
+    ``weekly_rows``.  A figure that nobody reported is NULL, never 0.
+    """
+    day = F.col("cases_reported_date")
+    thursday = F.date_add(day, 3 - F.weekday(day))
+    weeks = cases.groupBy(F.col("cases_country").alias("country"), year_week_key(F.year(thursday), F.weekofyear(day)).alias("year_week")).agg(
+        F.sum("cases_confirmed_count").alias("confirmed_count"), F.sum("cases_deaths_count").alias("deaths_count"))
+    rates = hospital.groupBy("country", "year_week").agg(
+        F.avg("weekly_hospital_admissions_per_100k").alias("hospital_admissions_per_100k"),
+        F.avg("weekly_icu_admissions_per_100k").alias("icu_admissions_per_100k"))
+    return weeks.join(rates, ["country", "year_week"], "full")
+
+
+def country_week_report(spark: SparkSession, root: str) -> DataFrame:
+    """Cases and deaths beside hospital and intensive-care admissions, per country and week; written as a full refresh."""
+    cases, hospital, countries = (read_table(spark, root, t) for t in ("case_reports", "hospital_admissions", "countries"))
+    path = f"{new_workspace(spark, 'country_week_report')}/processed/country_weeks"
+    return T.overwrite_table(week_report(cases_rows(cases, countries), weekly_rows(hospital, countries)), path)
+
+
+def rate_rows(cases: DataFrame, days: int = 14) -> DataFrame:
+    """Cases and deaths per 100,000 people over the last ``days`` days, and how cases compare with as many days before.
+
+    A sum is NULL without a count, or if its days begin before the country's first
+    one; corrections count as they are.
+    """
+    country = ["country", "country_code_3_digit"]
+    daily = cases.groupBy(F.col("cases_country").alias("country"), F.col("cases_country_code_3_digit").alias("country_code_3_digit"),
+                          F.col("cases_reported_date").alias("reported_date")).agg(
+        F.sum("cases_confirmed_count").alias("cases"), F.sum("cases_deaths_count").alias("deaths"), F.max("cases_population").alias("population"))
+    daily = daily.withColumn("__day", F.unix_date("reported_date"))
+    place = Window.partitionBy(*country).orderBy("__day")
+    first = F.min("__day").over(Window.partitionBy(*country))
+
+    def over(column: str, back: int) -> Column:
+        known = F.col("__day") - back - days + 1 >= first
+        return F.when(known, F.sum(column).over(place.rangeBetween(-back - days + 1, -back)))
+
+    def rate(column: str) -> Column:
+        return F.try_divide(over(column, 0) * F.lit(100000.0), F.col("population").cast("double"))
+
+    before = over("cases", days)
+    return daily.select(*country, "reported_date", rate("cases").alias("cases_per_100k"), rate("deaths").alias("deaths_per_100k"),
+                        F.when(before > 0, over("cases", 0) / before).alias("cases_change"))
+
+
+def case_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Fourteen-day rates of cases and deaths for each country and day, and whether cases are rising."""
+    return rate_rows(cases_rows(read_table(spark, root, "case_reports"), read_table(spark, root, "countries")))
+
+
 # --------------------------------------------------------------------------- jobs over prepared feeds
 
 

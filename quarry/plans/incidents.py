@@ -57,6 +57,30 @@ def incident_latest_version(spark: SparkSession, root: str) -> DataFrame:
     return latest_versions(_incidents(spark, root)).select(*LATEST_COLUMNS)
 
 
+# Fields whose changes from version to version are listed.
+REVISED = ["incident_date", "incident_time", "make", "lighting", "roadway_type", "roadway_surface", "highest_injury_severity"]
+
+
+def revisions(df: DataFrame) -> DataFrame:
+    """One row for each field that a report's version changed against the one before it; outer blanks don't count."""
+    keys = ["report_id", "report_version"]
+    order = [(c, False) for c in [*TIE_ORDER, "highest_injury_severity"] if c in df.columns]
+    one = T.first_by(df.filter(F.col("report_id").isNotNull() & F.col("report_version").isNotNull()), keys, order)
+    values = F.array(*[F.struct(F.lit(c).alias("field"), F.trim(c).alias("value")) for c in REVISED])
+    before = Window.partitionBy("report_id").orderBy("report_version")
+    pairs = one.select(*keys, values.alias("new")).withColumns(
+        {"previous_version": F.lag("report_version").over(before), "old": F.lag("new").over(before)})
+    changes = F.filter(F.zip_with("old", "new", lambda o, n: F.struct(
+        n["field"].alias("field"), o["value"].alias("old_value"), n["value"].alias("new_value"))),
+        lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
+    return pairs.filter("previous_version IS NOT NULL").select(*keys, "previous_version", F.inline(changes))
+
+
+def incident_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """What each new version of a report changed."""
+    return revisions(_incidents(spark, root))
+
+
 def incident_month_parse(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct month-year text of incident and submission dates, parsed."""
     i = _incidents(spark, root)
@@ -238,6 +262,17 @@ SELECT report_id, report_version, report_year, report_submission_date, incident_
        lighting, roadway_type, roadway_surface FROM latest
 """
 
+INCIDENT_REVISIONS_SQL = """
+WITH versions AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_id, report_version ORDER BY """ + ", ".join(
+    f"{c} NULLS LAST" for c in [*TIE_ORDER, "highest_injury_severity"]) + """) AS k FROM incidents) WHERE k = 1),
+pairs AS (
+  SELECT *, lag(report_version) OVER w AS previous_version, """ + ", ".join(
+    f"trim({c}) AS new_{c}, lag(trim({c})) OVER w AS old_{c}" for c in REVISED) + """
+  FROM versions WINDOW w AS (PARTITION BY report_id ORDER BY report_version))
+""" + "\nUNION ALL\n".join(f"""SELECT report_id, report_version, previous_version, '{c}' AS field, old_{c} AS old_value, new_{c} AS new_value
+FROM pairs WHERE previous_version IS NOT NULL AND old_{c} IS DISTINCT FROM new_{c}""" for c in REVISED)
+
 INCIDENT_MONTH_PARSE_SQL = """
 WITH t AS (SELECT incident_date AS text FROM incidents UNION SELECT report_submission_date FROM incidents)
 SELECT text, """ + _MONTH.format(c="text") + """ AS parsed FROM t WHERE text IS NOT NULL

@@ -319,8 +319,9 @@ def fill_listing_gaps(df: DataFrame) -> DataFrame:
     with one bed has one bedroom if unknown.
     """
     unreviewed = F.col("first_review").isNull() & F.col("last_review").isNull()
-    df = df.withColumn("reviews_per_month", F.when(unreviewed & F.col("reviews_per_month").isNull(), 0.0).otherwise(F.col("reviews_per_month")))
     df = df.withColumns({c: F.when(unreviewed, F.lit(NO_REVIEW_DATE).cast("date")).otherwise(F.col(c)) for c in ("first_review", "last_review")})
+    never = F.col("reviews_per_month").isNull() & (F.col("first_review") == F.lit(NO_REVIEW_DATE).cast("date"))
+    df = df.withColumn("reviews_per_month", F.when(never, 0.0).otherwise(F.col("reviews_per_month")))
     df = df.withColumns({c: F.when(F.col(c).isNull() & (F.col("availability_365") == 365), 0.0).otherwise(F.col(c)) for c in HOST_RATES})
     private, unknown = F.col("room_type") == "Private room", F.col("bedrooms").isNull()
     df = C.fill_by_rules(df, "beds", [(private, F.lit(1))])
@@ -330,6 +331,28 @@ def fill_listing_gaps(df: DataFrame) -> DataFrame:
         (unknown & (F.col("beds") == 1) & F.col("room_type").contains("Entire"), F.lit(1))])
 
 
+def gap_fills(raw: DataFrame) -> DataFrame:
+    """Raw listings with host rates parsed and every gap filled that text, rules or the property type can fill.
+
+    Bedrooms are first read from name and description, then come the rules of
+    ``fill_listing_gaps``, then the rounded mean of the property type.  A missing
+    response time is ``unknown``.
+    """
+    df = raw.withColumns({c: parse_percent(c) for c in HOST_RATES})
+    df = df.withColumn("bedrooms", F.coalesce(F.col("bedrooms"), C.infer_count_from_text(["name", "description"])))
+    df = fill_listing_gaps(df)
+    for c in ("bedrooms", "beds"):
+        df = C.fill_group_mean(df, c, "property_type")
+    return df.withColumn("host_response_time", F.coalesce(F.nullif("host_response_time", F.lit("N/A")), F.lit("unknown")))
+
+
+def listing_gap_fills(spark: SparkSession, root: str) -> DataFrame:
+    """Bedrooms, beds, review dates and rates, host rates and response time of every listing, without their gaps."""
+    filled = gap_fills(_listings(spark, root))
+    return filled.select("id", F.col("bedrooms").cast("int"), F.col("beds").cast("int"), "first_review", "last_review",
+                         "reviews_per_month", *HOST_RATES, "host_response_time")
+
+
 def prepare(raw: DataFrame) -> DataFrame:
     """Feature preparation of raw listings.
 
@@ -341,17 +364,10 @@ def prepare(raw: DataFrame) -> DataFrame:
     as 0/1 columns.
     """
     df = raw.withColumn("price", F.regexp_replace("price", r"[$,]", "").try_cast("double"))
-    df = df.withColumns({c: parse_percent(c) for c in HOST_RATES} | {c: parse_flag(c) for c in HOST_FLAGS})
-    df = df.withColumn("bedrooms", F.coalesce(F.col("bedrooms"),
-                                              C.infer_count_from_text(["name", "description"])))
-    df = fill_listing_gaps(df)
-    df = C.fill_group_mean(df, "bedrooms", "property_type")
-    df = C.fill_group_mean(df, "beds", "property_type")
+    df = gap_fills(df.withColumns({c: parse_flag(c) for c in HOST_FLAGS}))
     baths, typ = C.parse_quantity_text(F.col("bathrooms_text"), F.col("room_type"), F.col("bedrooms"))
     df = df.withColumn("bathrooms", baths).withColumn("bathroom_type", typ)
     df = C.fill_group_mean(df, "bathrooms", "bedrooms", digits=1)
-    df = df.withColumn("host_response_time", F.coalesce(F.nullif("host_response_time", F.lit("N/A")),
-                                                        F.lit("unknown")))
     df = C.presence_flags(df, ["name"] + FREE_TEXT)
     # vocabularies from one-column scans of the raw table: bounded lists of names
     amen_vocab = C.top_items(raw.select(json_string_list("amenities").alias("i")), "i", AMENITY_TOP_K)

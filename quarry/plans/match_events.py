@@ -10,10 +10,11 @@ rows marked home in ``sides`` (``match_id, team, side`` with side ``home`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.features import bucketize
+from quarry.operators.ranges import numbered
 from quarry.operators.relational import build_dimension, natural_join
 
 # Right-closed halves of a match in minutes: (0, 45] and (45, 130]; minute 0 is in neither.
@@ -28,9 +29,8 @@ def enrich(events: DataFrame, sides: DataFrame, abbreviations: DataFrame) -> Dat
     home and an away side has no fixture and is dropped by the fixture join.
     """
     e = events.withColumn("half", bucketize(F.col("event_time"), HALF_EDGES, HALF_LABELS))
-    w = Window.partitionBy("match_id", "event_team", "event_type").orderBy(
-        F.col("event_time").asc_nulls_last(), F.col("event_id").asc())
-    e = e.withColumn("occurrence", F.row_number().over(w))
+    e = numbered(e, ["match_id", "event_team", "event_type"],
+                 [F.col("event_time").asc_nulls_last(), F.col("event_id").asc()], "occurrence")
     dim = build_dimension(abbreviations.select("team"), "team", "team_id")
     e = e.join(dim.select(F.col("team").alias("event_team"), "team_id"), "event_team", "left")
     s = natural_join(sides, abbreviations)

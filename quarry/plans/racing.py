@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from quarry.functions.dates import combine_date_time
 from quarry.functions.text import concat_fields
+from quarry.operators.relational import map_columns, pivot_map
 from quarry.session import new_workspace, read_table
 from quarry.sources import tables as T
 from quarry.streaming.jobs import land_feed, stream_file_arrivals, stream_upsert
@@ -455,6 +456,45 @@ def race_results_presentation(spark: SparkSession, root: str) -> DataFrame:
     return RacingLoad(spark, root, "race_results", materialize=False).presentation().select(*PRESENTATION_OUTPUT)
 
 
+def season_grid(presentation: DataFrame) -> DataFrame:
+    """Each driver's season: total points, and a map from race name to the points won there."""
+    driver = ["race_year", "driver_id"]
+    totals = presentation.groupBy(*driver).agg(F.max("driver_name").alias("driver_name"), F.sum("points").alias("total_points"))
+    return totals.join(pivot_map(presentation, driver, "race_name", "points", "points_by_race"), driver, "left")
+
+
+def season_table(grid: DataFrame, season: int) -> DataFrame:
+    """The wide table of one season: a column for each race that it held, NULL where a driver has no row."""
+    return map_columns(grid.filter(F.col("race_year") == season), "points_by_race")
+
+
+def season_results_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Season table of the championship, whatever races the data holds."""
+    return season_grid(RacingLoad(spark, root, "season_grid", materialize=False).presentation_rows())
+
+
+def stint_rows(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Pace of each driver's stints: the lap of a pit stop is the last one of its stint.
+
+    ``laps`` has one row per race, driver and lap; ``fade`` is the slope of lap times
+    over lap numbers, in milliseconds a lap.
+    """
+    driver = ["race_id", "driver_id"]
+    pits = stops.groupBy(*driver).agg(F.collect_set("lap").alias("pits"))
+    earlier = F.size(F.filter(F.coalesce("pits", F.array().cast("array<int>")), lambda p: p < F.col("lap")))
+    return laps.join(pits, driver, "left").withColumn("stint", earlier + 1).groupBy(*driver, "stint").agg(
+        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count("*").alias("laps"),
+        F.avg("milliseconds").alias("mean_milliseconds"), F.regr_slope("milliseconds", "lap").alias("fade"))
+
+
+def race_stint_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Pace of every stint between pit stops, and how it fades."""
+    laps = T.first_by(read_table(spark, root, "lap_times").select("raceId", "driverId", "lap", "milliseconds", "file_date"),
+                      ["raceId", "driverId", "lap"], [("file_date", True), ("milliseconds", False)])
+    stops = latest_rows(read_table(spark, root, "pit_stops"), PIT_STOP_COLUMNS, PIT_STOP_KEYS)
+    return stint_rows(laps.withColumnsRenamed({"raceId": "race_id", "driverId": "driver_id"}), stops)
+
+
 def driver_standings(spark: SparkSession, root: str) -> DataFrame:
     """Season standings per driver, merged for the seasons the load touches."""
     load = RacingLoad(spark, root, "driver_standings", materialize=False)
@@ -690,6 +730,23 @@ def stream_results_upsert(spark: SparkSession, root: str, drops_per_batch: int =
 
 # --------------------------------------------------------------------------- DuckDB statements of the same results
 
+RACE_STINT_PACE_SQL = """
+WITH laps AS (
+  SELECT raceId AS race_id, driverId AS driver_id, lap, milliseconds FROM (
+    SELECT *, row_number() OVER (PARTITION BY raceId, driverId, lap ORDER BY file_date DESC, milliseconds) AS k
+    FROM lap_times) WHERE k = 1),
+stops AS (
+  SELECT DISTINCT raceId AS race_id, driverId AS driver_id, lap FROM (
+    SELECT *, row_number() OVER (PARTITION BY raceId, driverId, stop ORDER BY file_date DESC) AS k FROM pit_stops)
+  WHERE k = 1),
+stints AS (
+  SELECT l.*, 1 + (SELECT count(*) FROM stops s WHERE s.race_id = l.race_id AND s.driver_id = l.driver_id AND s.lap < l.lap) AS stint
+  FROM laps l)
+SELECT race_id, driver_id, CAST(stint AS INT) AS stint, min(lap) AS first_lap, max(lap) AS last_lap, count(*) AS laps,
+       avg(milliseconds) AS mean_milliseconds, CASE WHEN count(*) > 1 THEN regr_slope(milliseconds, lap) END AS fade
+FROM stints GROUP BY 1, 2, 3
+"""
+
 PIT_STOP_SUMMARY_SQL = """
 SELECT raceId AS race_id, driverId AS driver_id, count(*) AS stops,
        CAST(sum(milliseconds) AS BIGINT) AS total_milliseconds

@@ -65,14 +65,14 @@ def silver_rows(bronze: DataFrame, months: list[tuple[str, str]] | None = None)
 def trips_silver_job(bronze: DataFrame, path: str, months: list[tuple[str, str]] | None = None,
                      view: str | None = "silver_trips") -> DataFrame:
     """Rewrite the silver month partitions of the loaded folders only; other
-    months keep their files.  A catalog view is (re)declared over the table."""
+    months keep their files.  A view stored in the catalog is (re)declared over them."""
     spark = bronze.sparkSession
     T.overwrite_partitions(silver_rows(bronze, months), path, PARTITIONS)
     schema = ", ".join(f"{c} {t}" for c, t in SILVER_TYPES)
-    out = spark.read.schema(schema).parquet(path)
     if view:
-        out.createOrReplaceTempView(view)
-    return out
+        T.store_view(spark, view, path, schema, PARTITIONS)
+        return spark.table(view)
+    return spark.read.schema(schema).parquet(path)
 
 
 def trips_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -101,13 +101,40 @@ def gold_rows(silver: DataFrame, zones: DataFrame) -> DataFrame:
                     "street_hail_trip_count", "dispatch_trip_count", "trip_distance", "trip_duration", "fare_amount")
 
 
+def gold_job(silver: DataFrame, zones: DataFrame, path: str, view: str | None = None) -> DataFrame:
+    """Writes the gold summary of the silver rows' months, and stores a view over it if named."""
+    rows = gold_rows(silver, zones)
+    T.overwrite_partitions(rows, path, PARTITIONS)
+    if view:
+        T.store_view(silver.sparkSession, view, path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema), PARTITIONS)
+    return silver.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def layer_audit(silver: DataFrame, gold: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every silver trip of a month is in the gold layer, lacks a code, or starts in no known zone; with both layers' fares."""
+    known = zones.select(F.col("location_id").cast("int").alias("pu_location_id"), F.lit(True).alias("__zone")).distinct()
+    missing = F.col("payment_type").isNull() | F.col("trip_type").isNull()
+    unknown = ~missing & F.col("__zone").isNull()
+    months = silver.join(known, "pu_location_id", "left").groupBy(*PARTITIONS).agg(
+        F.count("*").alias("silver_trips"), F.count_if(~missing & ~unknown).alias("gold_trips"),
+        F.count_if(missing).alias("missing_codes"), F.count_if(unknown).alias("unknown_zone"),
+        F.coalesce(F.sum("fare_amount"), F.lit(0.0)).alias("silver_fare_amount"))
+    fares = gold.groupBy(*PARTITIONS).agg(F.sum("fare_amount").alias("gold_fare_amount"))
+    return months.join(fares, PARTITIONS, "left").fillna(0.0, ["gold_fare_amount"])
+
+
+def trip_layer_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Both trip layers written and published as stored views, and what the gold layer leaves out in each month."""
+    ws = new_workspace(spark, "trip_layers")
+    silver = trips_silver_job(_trips(spark, root), f"{ws}/silver/trips")
+    gold_job(silver, _zones(spark, root), f"{ws}/gold/trips_daily", "gold_trips_daily")
+    return layer_audit(silver, spark.table("gold_trips_daily"), _zones(spark, root))
+
+
 def trips_gold_daily(spark: SparkSession, root: str) -> DataFrame:
     """Gold daily trip summary per borough, each month partition replaced alone."""
     ws = new_workspace(spark, "trips_gold")
-    rows = gold_rows(silver_rows(_trips(spark, root)), _zones(spark, root))
-    path = f"{ws}/gold/trips_daily"
-    T.overwrite_partitions(rows, path, PARTITIONS)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return gold_job(silver_rows(_trips(spark, root)), _zones(spark, root), f"{ws}/gold/trips_daily")
 
 
 def route_rows(trips: DataFrame) -> DataFrame:
@@ -249,6 +276,17 @@ def stream_trip_daily_windows(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- DuckDB statements of the same results
 
+TRIP_LAYER_AUDIT_SQL = """
+WITH t AS (
+  SELECT year, month, fare_amount, payment_type IS NULL OR trip_type IS NULL AS missing,
+         PULocationID IN (SELECT location_id FROM taxi_zones) AS known
+  FROM trips)
+SELECT year, month, count(*) AS silver_trips, count(*) FILTER (NOT missing AND known) AS gold_trips,
+       count(*) FILTER (missing) AS missing_codes, count(*) FILTER (NOT missing AND NOT known) AS unknown_zone,
+       sum(fare_amount) AS silver_fare_amount, coalesce(sum(fare_amount) FILTER (NOT missing AND known), 0) AS gold_fare_amount
+FROM t GROUP BY 1, 2
+"""
+
 TRIPS_SILVER_SQL = """
 SELECT VendorID AS vendor_id, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag,
        RatecodeID AS rate_code_id, PULocationID AS pu_location_id, DOLocationID AS do_location_id, passenger_count,

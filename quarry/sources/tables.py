@@ -289,6 +289,28 @@ def register_external_table(spark: SparkSession, name: str, path: str, fmt: str
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
+def store_view(spark: SparkSession, name: str, path: str, schema: str, partition_by: Sequence[str] = (),
+               query: str = "SELECT * FROM {table}") -> None:
+    """A view in the catalog over Parquet files, which other sessions can read too.
+
+    The files are declared as the table ``<name>_files`` with ``schema``, so partition
+    columns keep their declared types (``01`` stays text), and new partitions are
+    found.  Running it again points the view at ``path``; a table of that name that
+    owns its files is an error, since replacing it would delete them.
+    """
+    table = f"{name}_files"
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and owns its files")
+        spark.sql(f"DROP TABLE {table}")
+    parts = _as_list(partition_by)
+    by = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
+    spark.sql(f"CREATE TABLE {table} ({schema}) USING PARQUET {by} LOCATION '{path}'")
+    if parts:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query.format(table=table)}")
+
+
 def create_layer(spark: SparkSession, name: str, location: str, reset: bool = False) -> None:
     """Create a layer's database at ``location``; with ``reset`` drop it first."""
     if reset:
@@ -341,6 +363,6 @@ def clock(now: _dt.datetime | None = None) -> Column:
 __all__ = [
     "table_exists", "path_exists", "overwrite_table", "write_partitioned", "overwrite_partitions",
     "first_by", "latest_per_key", "merge_frames", "collapse_batch", "check_keys", "upsert", "merge_audited",
-    "register_external_table", "create_layer", "materialize", "write_delimited", "transcode_parquet",
+    "register_external_table", "store_view", "create_layer", "materialize", "write_delimited", "transcode_parquet",
     "clock", "remove_own_folder",
 ]
