@@ -23,6 +23,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _portions(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, about ``size`` bytes at a time."""
+    step = max(1, batch.num_rows * size // max(batch.nbytes, size))
+    for at in range(0, batch.num_rows, step):
+        yield batch.slice(at, step)
+
+
 def by_batch(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[..., dict | None]) -> DataFrame:
     """Runs ``work(*lists)`` on each Arrow batch of the named columns; it returns the output columns as arrays.
 
@@ -32,11 +39,11 @@ def by_batch(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[
     return by_arrow(df, columns, schema, lambda *arrays: work(*(a.to_pylist() for a in arrays)))
 
 
-def by_arrow(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[..., dict], portion: int | None = None) -> DataFrame:
+def by_arrow(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[..., dict], portion: int = 2 * PORTION) -> DataFrame:
     """As ``by_batch``, but ``work`` gets the columns as Arrow arrays, which suits lists of numbers.
 
-    With ``portion``, it gets about so many bytes of a batch at a time, which bounds
-    the memory that the results of long texts take.
+    It gets about ``portion`` bytes of a batch at a time, which bounds the memory that
+    long texts take, and a worker keeps.
     """
     ship_package(df.sparkSession)
     empty = df.sparkSession.createDataFrame([], schema).schema
@@ -46,9 +53,8 @@ def by_arrow(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = max(1, batch.num_rows * portion // max(batch.nbytes, portion)) if portion else batch.num_rows
-            for at in range(0, batch.num_rows, step or 1):
-                made = work(*batch.slice(at, step).columns)
+            for part in _portions(batch, portion):
+                made = work(*part.columns)
                 yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in out], schema=out)
 
     return df.select(*[F.col(c) for c in columns]).mapInArrow(run, empty)
@@ -61,8 +67,8 @@ def rows_where(df: DataFrame, column: str, keep: Callable[[list], Sequence[bool]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(pa.array(keep(batch.column(at).to_pylist()), pa.bool_()))
+            for part in _portions(batch, 2 * PORTION):
+                yield part.filter(pa.array(keep(part.column(at).to_pylist()), pa.bool_()))
 
     return df.mapInArrow(run, df.schema)
 
