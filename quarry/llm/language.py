@@ -10,6 +10,7 @@ against the texts that the models were fitted on, is rejected.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -149,7 +150,7 @@ class _Shared:
 
     def __init__(self, spark: SparkSession, value):
         self.broadcast = spark.sparkContext.broadcast(value)
-        self.id = f"{spark.sparkContext.applicationId}-{id(self.broadcast)}"
+        self.id = uuid4().hex
 
     @property
     def value(self):

@@ -145,3 +145,10 @@ def test_languages_without_labelled_text(docs):
     models = language.fit_languages(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {r.lang_pred for r in language.identify_languages(docs, models).collect()} == {"und"}
     assert language.in_known_language(docs, models).isEmpty()
+
+
+def test_workers_never_mistake_one_model_for_another(spark):
+    shared = [language._Shared(spark, k) for k in range(3)]
+    ids = {s.id for s in shared}
+    del shared  # Python may give the next objects the same addresses
+    assert not ids & {language._Shared(spark, k).id for k in range(50)} and len(ids) == 3
