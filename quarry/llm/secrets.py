@@ -184,9 +184,10 @@ def find_secrets(docs: DataFrame, text: str = "text", known: str = "known", adde
 
 
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents with every secret in their text replaced by its kind in square brackets."""
-    found = find_secrets(docs, text, "_known", "_added")
-    return found.withColumn(text, replaced(F.col(text), F.concat("_known", "_added"))).select(docs.columns)
+    """The documents with every secret in their text replaced by its kind in square brackets; all other columns stay."""
+    whole = F.coalesce(F.col(text), F.lit(""))
+    random = random_tokens(whole, randomness_limits(docs, text))
+    return docs.withColumn(text, replaced(F.col(text), let(known_secrets(whole), lambda known: F.concat(known, apart(random, known)))))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import (decontamination, fingerprints, language, near_duplicates, packing, personal_data, secrets,
-                        token_counts, training_order, url_filter)
+                        spans, token_counts, training_order, url_filter)
 from quarry.llm.bpe import BatchTokenizer, vocabulary_text
 from quarry.session import new_workspace, read_table
 
@@ -198,6 +198,56 @@ def test_personal_data(spark, none):
     assert found[1].known == [] and personal_data.find_personal_data(none).isEmpty()
 
 
+def test_spans_equal_the_regular_expressions(spark):
+    # made-up texts for this test
+    pick = random.Random(5)
+    bits = ["a.b@c.de", "x@y", "10.0.0.1", "+49 30 1234567", "token=abcdefg", "secret: x", "AKIA" + "B" * 17, "0af9" * 7, "😀", "é", " ", "\n", "-", "@", "7"]
+    texts = ["".join(pick.choices(bits, k=pick.randrange(40))) for _ in range(400)] + [" ".join(f"u{i}@mail.example" for i in range(40_000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    patterns = {"email": personal_data.EMAIL.replace(r"|\G", ""), "access": secrets.ACCESS, "hex": secrets.HEX}
+    whole = F.col("text")
+    found = docs.select("id", *[spans.matches(whole, p, k, 0).alias(k) for k, p in patterns.items()],
+                        spans.replaced(whole, F.concat(*[spans.matches(whole, p, k, 0) for k, p in patterns.items()])).alias("clean")).collect()
+    for r in found:
+        places = []
+        for kind, pattern in patterns.items():
+            expected = [m.span() for m in re.finditer(pattern, texts[r.id])]
+            assert [(s.start, s.end) for s in r[kind]] == expected
+            places += [(*place, kind) for place in expected]
+        clean, at = "", 0
+        for start, end, kind in sorted(places, key=lambda p: (p[0], p[1])):
+            clean += "" if start < at else texts[r.id][at:start] + f"[{kind.upper()}]"
+            at = max(at, end)
+        assert r.clean == clean + texts[r.id][at:]
+
+
+def test_spans_apart_from_others(spark):
+    pick = random.Random(6)
+    some = lambda: [(a, 0, a + pick.randrange(1, 9), "x") for a in pick.sample(range(60), pick.randrange(6))]
+    rows = [(i, some(), some()) for i in range(300)]
+    docs = spark.createDataFrame(rows, f"id int, a array<{spans.SPAN}>, b array<{spans.SPAN}>")
+    for r in docs.select("id", spans.apart(F.col("a"), F.col("b")).alias("left")).collect():
+        _, a, b = rows[r.id]
+        assert sorted(tuple(s) for s in r.left) == sorted(s for s in a if not any(s[0] < o[2] and o[0] < s[2] for o in b))
+
+
+def test_loose_personal_data_is_found(spark):
+    # made-up names and numbers for this test
+    pick = random.Random(8)
+    number = lambda n: "".join(pick.choices("0123456789", k=n))
+    name = lambda: pick.choice(WORDS) + pick.choice(WORDS)
+    strict = [lambda: f"call +{pick.randrange(1, 99)} {number(3)} {number(3)} {number(4)}", lambda: f"write to {name()}@{name()}.com"]
+    other = [lambda: f"order {number(10)}", lambda: f"page {number(8)}", lambda: f"on 2024-0{pick.randrange(1, 9)}-11 12", lambda: f"part x{number(12)}y"]
+    loose = [lambda: f"call {pick.randrange(1, 99)} {number(3)} {number(3)} {number(4)}", lambda: f"write to {name()} [at] {name()} [dot] com"]
+    rows = [(kind, f"{sentence(pick.random(), 8)} {make()} {sentence(pick.random(), 8)}")
+            for kind, makes, n in (("strict", strict, 600), ("other", other, 600), ("loose", loose, 100)) for _ in range(n) for make in makes]
+    docs = spark.createDataFrame(rows, "kind string, text string")
+    found = {r.kind: r.share for r in personal_data.find_personal_data(docs).groupBy("kind").agg(F.avg((F.size("added") > 0).cast("int")).alias("share")).collect()}
+    assert found["loose"] >= 0.9 and found["other"] <= 0.05 and found["strict"] <= 0.05, found
+    clean = personal_data.redact_personal_data(docs.withColumn("_known", F.lit(1))).filter("kind = 'loose'").first()
+    assert clean._known == 1 and ("[NUMBER]" in clean.text or "[ADDRESS]" in clean.text or "[DIGITS]" in clean.text)
+
+
 def test_url_filter_and_cascade(spark):
     urls = ["https://WWW.Example.com/en/x?q", "http://a.example.com/en/", "http://b.net/fr/1", "http://b.net/de/1", "no scheme", None, "x://host"]
     got = [(r.host, r.path, r.rule, r.verdict) for r in url_filter.filter_urls(
