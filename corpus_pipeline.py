@@ -35,8 +35,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replaces secrets inside the texts; every document stays."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Replaces secrets inside the texts; every document stays.  A column ``n_chars``, if there is one, follows the new text."""
+    clean = redact_secrets(docs)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
