@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +18,37 @@ from quarry.session import new_workspace, ship_package
 PORTION = 1 << 21
 
 
+_MEMORIES: list[dict] = []
+_job = ""
+
+
+def job_memory() -> dict:
+    """A dictionary for what a Python worker loads; it is emptied when the worker turns to another job."""
+    _MEMORIES.append({})
+    return _MEMORIES[-1]
+
+
+@contextmanager
+def _task_of(job: str) -> Iterator[None]:
+    """Surrounds a task in a Python worker.
+
+    Spark keeps workers for later tasks, and the allocators keep what they freed;
+    both would add to the memory that joins of later stages need.
+    """
+    global _job
+    if job != _job:
+        _job = job
+        for memory in _MEMORIES:
+            memory.clear()
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+        if trim:
+            trim(0)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """The rows written once to the shared folder and read back: cuts the lineage and survives lost executors."""
     spark = df.sparkSession
@@ -49,13 +83,14 @@ def by_arrow(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[
     empty = df.sparkSession.createDataFrame([], schema).schema
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    out = to_arrow_schema(empty)
+    out, job = to_arrow_schema(empty), uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _portions(batch, portion):
-                made = work(*part.columns)
-                yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in out], schema=out)
+        with _task_of(job):
+            for batch in batches:
+                for part in _portions(batch, portion):
+                    made = work(*part.columns)
+                    yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in out], schema=out)
 
     return df.select(*[F.col(c) for c in columns]).mapInArrow(run, empty)
 
@@ -63,12 +98,13 @@ def by_arrow(df: DataFrame, columns: Sequence[str], schema: str, work: Callable[
 def rows_where(df: DataFrame, column: str, keep: Callable[[list], Sequence[bool]]) -> DataFrame:
     """The rows whose value of ``column`` is kept by ``keep``, called on the values of each Arrow batch; no join is needed."""
     ship_package(df.sparkSession)
-    at = df.columns.index(column)
+    at, job = df.columns.index(column), uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _portions(batch, 2 * PORTION):
-                yield part.filter(pa.array(keep(part.column(at).to_pylist()), pa.bool_()))
+        with _task_of(job):
+            for batch in batches:
+                for part in _portions(batch, 2 * PORTION):
+                    yield part.filter(pa.array(keep(part.column(at).to_pylist()), pa.bool_()))
 
     return df.mapInArrow(run, df.schema)
 

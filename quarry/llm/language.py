@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import LETTER, _classes
-from quarry.llm.frames import by_batch, key_type, rows_where, staged
+from quarry.llm.frames import by_batch, job_memory, key_type, rows_where, staged
 from quarry.llm.ragged import SpanHash, code_points, offsets, spread, true_spans, windows
 from quarry.session import read_table
 
@@ -135,7 +135,7 @@ class Scorer:
                 "rejected": ~some | (entropy.min(axis=1) > limit)}
 
 
-_SCORERS: dict[int, Scorer] = {}
+_SCORERS: dict[str, Scorer] = job_memory()
 
 
 def _scorer(shared) -> Scorer:
