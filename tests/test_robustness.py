@@ -75,6 +75,16 @@ def test_a_drop_in_several_files_arrives_whole(spark, sf01):
     assert_same_rows(R.stream_results_job(load, drops_per_batch=16), duck(sf01, R.DRIVER_STANDINGS_SQL))
 
 
+def test_marked_drops_are_read_whole_whatever_their_names(spark):
+    landing, got = f"{new_workspace(spark, 'drop_names')}/landing", []
+    feed = spark.createDataFrame([(1, "2024/01/01"), (2, "2024/01/01"), (3, "8 Jan: é"), (4, "later")], "id long, file_date string")
+    R.land_drops(feed, landing)
+    run = R.whole_drops(landing, feed.schema, lambda rows, _: got.extend(tuple(r) for r in rows.collect()))
+    run(feed.filter("id in (1, 3)").select("file_date"), 0)
+    run(spark.createDataFrame([("missing",), (None,)], "file_date string"), 1)
+    assert sorted(got) == [tuple(r) for r in feed.filter("id < 4").collect()]
+
+
 def test_pit_stops_and_qualifying(spark, sf01):
     assert_same_rows(R.pit_stop_summary(spark, sf01), duck(sf01, R.PIT_STOP_SUMMARY_SQL))
     assert_same_rows(R.qualifying_grid(spark, sf01), duck(sf01, R.QUALIFYING_GRID_SQL))

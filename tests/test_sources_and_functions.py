@@ -108,6 +108,18 @@ def test_dynamic_overwrite_keeps_other_partitions(spark, ws):
     assert sorted(tuple(r) for r in spark.read.parquet(f"{ws}/t").collect()) == [(2, "y"), (3, "x")]
 
 
+def test_upsert_reads_only_the_touched_folders(spark, ws):
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, p int, v string")
+    upsert = lambda df: T.upsert(df, f"{ws}/u", ["k", "p"], ["p"], f"{ws}/stage")
+    upsert(rows((1, 1, "a"), (2, 1, "b"), (3, 3, "c")))
+    os.makedirs(f"{ws}/u/p=2")
+    with open(f"{ws}/u/p=2/part.parquet", "w") as f:
+        f.write("not a Parquet file")  # damaged on purpose: reading this folder fails
+    upsert(rows((1, 1, "new"), (4, 3, "d"), (5, 4, "e")))
+    got = spark.read.parquet(*[f"{ws}/u/p={p}" for p in (1, 3, 4)]).collect()
+    assert sorted(tuple(r) for r in got) == [(1, "new"), (2, "b"), (3, "c"), (4, "d"), (5, "e")]
+
+
 def test_upsert_rejects_bad_batches(spark, ws):
     dup = spark.createDataFrame([(1, 1, "a"), (1, 1, "b")], "k int, p int, v string")
     with pytest.raises(ValueError):
