@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 format and checksum.  Generators then propose many more, overlapping spans that
-might be one of these.  No labels are needed: valid data of a bounded sample is
+might be one of these.  No labels are needed: all valid data of the documents is
 rewritten in loose forms (no plus sign, spelled-out signs, other separators), each in
 its own context, and gradient-boosted trees learn to tell these from the other
 candidates.  A threshold set on further rows picks the candidates to add.  The trees
@@ -48,8 +48,8 @@ LOOSE = {
 MISSES = {kind: [[("[^0-9]", ""), ("^(.{8}).*", "$1")], [("[^0-9]", ""), ("^(.+)$", "$1$1")], [("[^0-9]", ""), ("^(.+)$", "x$1y")]] for kind in ("card", "phone")}
 #: Characters kept on each side of a rewritten span.
 AROUND = 48
-#: Documents that the trees learn from, about, and the precision wanted of added spans.
-SAMPLE, PRECISION = 20_000, 0.95
+#: The precision wanted of added spans.
+PRECISION = 0.95
 
 
 def _digits(match: Column) -> Column:
@@ -135,31 +135,33 @@ class SpanModel:
         return let(packed, lambda f: self.score([f[k] for k in features]) >= self.threshold)
 
 
-def fit_candidates(docs: DataFrame, text: str = "text", sample: int = SAMPLE, precision: float = PRECISION) -> SpanModel | None:
+def fit_candidates(docs: DataFrame, text: str = "text", precision: float = PRECISION) -> SpanModel | None:
     """Learns which candidates look like valid personal data.
 
-    Reads about ``sample`` documents, picked row by row.  Positive are their valid spans
-    in loose forms.  Negative are near misses of those, and all candidates apart from
-    valid spans but for those that look like personal data themselves.  Examples equal
-    in value and context count once.  A quarter is kept aside; the threshold is the
+    Reads every document whole.  Positive are their valid spans in loose forms.
+    Negative are near misses of those, and all candidates apart from valid spans but for
+    those that look like personal data themselves.  Examples equal in value and context
+    count once.  A quarter is kept aside; the threshold is the
     least score above which at least ``precision`` of those are positive.  None if
     there are too few of either kind, or no such score.
     """
-    whole = docs.select(F.coalesce(text, F.lit("")).alias("text"))
-    picked = whole.sample(min(1.0, sample / max(1, whole.count())), seed=7)
-    spans = picked.select("text", known_personal_data(F.col("text")).alias("known"))
-
     def described(cut: Callable[[Column, Column], Column], found: Column) -> Column:
         return F.transform(found, lambda s: F.struct(F.xxhash64(cut(F.greatest(s["start"] - 24, F.lit(0)), s["end"])).alias("example"),
                                                      *[v.alias(k) for k, v in _features(cut, s).items()]))
 
-    proposed = spans.select("text", apart(_candidates(F.col("text")), F.col("known")).alias("proposed")).filter(F.size("proposed") > 0)
-    others = (proposed.select(cutter(F.col("text"), lambda cut: described(cut, F.col("proposed"))).alias("found"))
-              .select(F.inline("found")).filter(~_looks_personal()).withColumn("label", F.lit(0.0)))
-    # each valid span with the text around it
-    parts = spans.filter(F.size("known") > 0).select(F.explode(cutter(F.col("text"), lambda cut: F.transform("known", lambda s: F.struct(
-        cut(F.greatest(s["start"] - AROUND, F.lit(0)), s["start"]).alias("before"), cut(s["start"], s["end"]).alias("value"),
-        cut(s["end"], s["end"] + AROUND).alias("after"), s["kind"].alias("kind"))))).alias("part")).select("part.*")
+    def around(cut: Callable[[Column, Column], Column], known: Column) -> Column:
+        return F.transform(known, lambda s: F.struct(
+            cut(F.greatest(s["start"] - AROUND, F.lit(0)), s["start"]).alias("before"), cut(s["start"], s["end"]).alias("value"),
+            cut(s["end"], s["end"] + AROUND).alias("after"), s["kind"].alias("kind")))
+
+    # one pass over the texts gives the other candidates, and each valid span with the text around it
+    whole = F.coalesce(F.col(text), F.lit(""))
+    seen = let(known_personal_data(whole), lambda known: let(apart(_candidates(whole), known), lambda proposed: F.when(
+        F.size(known) + F.size(proposed) > 0,
+        cutter(whole, lambda cut: F.struct(described(cut, proposed).alias("others"), around(cut, known).alias("valid"))))))
+    spans = staged(docs.select(seen.alias("seen")), "spans")
+    others = spans.select(F.inline("seen.others")).filter(~_looks_personal()).withColumn("label", F.lit(0.0))
+    parts = spans.select(F.inline("seen.valid"))
     pick = F.xxhash64("before", "value")
     made = F.explode(F.array(*[F.struct(_rewritten(F.col("value"), F.col("kind"), pick, rules).alias("value"), F.lit(label).alias("label"))
                                for rules, label in ((LOOSE, 1.0), (MISSES, 0.0))]))

@@ -248,6 +248,17 @@ def test_loose_personal_data_is_found(spark):
     assert clean._known == 1 and ("[NUMBER]" in clean.text or "[ADDRESS]" in clean.text or "[DIGITS]" in clean.text)
 
 
+def test_rare_personal_data_is_learned_from_among_many_texts(spark):
+    # made-up numbers for this test
+    number = lambda i, n: str(i * 7_919_977 + 10 ** 9)[-n:]
+    rows = [(f"{WORDS[i % 9]} call +{10 + i} {number(i, 3)} {number(i + 1, 3)} {number(i + 2, 4)} {WORDS[i % 7]}",) for i in range(60)]
+    rows += [(f"{WORDS[i % 9]} order {number(i, 10)} {WORDS[i % 7]}",) for i in range(60)]
+    some = spark.createDataFrame(rows, "text string")
+    many = some.union(spark.range(400_000).select(F.lit("plain words").alias("text")))
+    alone, among = personal_data.fit_candidates(some), personal_data.fit_candidates(many)
+    assert alone is not None and among is not None and among.threshold == pytest.approx(alone.threshold)
+
+
 def test_url_filter_and_cascade(spark):
     urls = ["https://WWW.Example.com/en/x?q", "http://a.example.com/en/", "http://b.net/fr/1", "http://b.net/de/1", "no scheme", None, "x://host"]
     got = [(r.host, r.path, r.rule, r.verdict) for r in url_filter.filter_urls(
