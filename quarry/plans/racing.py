stream_results_upsert: look up the touched races and seasons once a batch

Symptom: each batch of drops ran 46 small Spark jobs, though it holds only about 1,400 rows.
Evidence: the event log showed the touched races and seasons worked out again for each merge, then joined to stored rows that had already been read from just those folders.
Fix: one query per batch lists its races and their seasons; upsert takes these values, and reads whole folders of the touched partitions without a join.
Effect: at 1 GB of input CPU 3168 -> 1931 s, shuffle 0.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.33 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 572 -> 605 MB; at 6 GB of input CPU 7735 -> 5250 s, shuffle 3.24 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.65 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 572 -> 572 MB; with hot keys, at 1 GB of input CPU 2547 -> 2511 s, shuffle 1.31 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.66 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 572 -> 605 MB.

@@ -134,15 +134,16 @@ def results_batch(feed: DataFrame) -> DataFrame:
 
 
 def upsert_drops(batch: DataFrame, path: str, keys: list[str], staging: str,
-                 tiebreak: list[tuple[str, bool]]) -> None:
+                 tiebreak: list[tuple[str, bool]], touched: list | None = None) -> None:
     """Merge a batch of drops into the race-partitioned table at ``path``.
 
     The batch is first collapsed to one row per key, the one from its latest
     drop (``tiebreak``, a list of ``(column, descending)``, orders rows of one
     drop that share a key), then merged with ``file_date`` as the version.
+    ``touched`` lists the batch's races, if they are known already.
     """
     collapsed = T.collapse_batch(batch, keys, [("file_date", True)] + list(tiebreak))
-    T.upsert(collapsed, path, keys, ["race_id"], staging, version="file_date", validate=False)
+    T.upsert(collapsed, path, keys, ["race_id"], staging, version="file_date", validate=False, touched=touched)
 
 
 def ingest_results_job(feed: DataFrame, path: str, staging: str, drops: list[str] | None = None) -> bool:
@@ -665,30 +666,32 @@ def results_stream_handler(load: RacingLoad, races: DataFrame, drivers: DataFram
     are as many folders of the results table, too many to read for each batch.
     """
 
+    race_years = races.select("race_id", "race_year", F.lit(True).alias("known")).distinct()
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         # kept in few parts: a batch is small
         rows = results_batch(batch).coalesce(load.spark.sparkContext.defaultParallelism).persist()
         try:
-            if not rows.isEmpty():
-                _merge_batch(rows)
+            # one row for each race of the batch: which folders and seasons all later steps touch
+            touched = rows.select("race_id").distinct().join(race_years, "race_id", "left").collect()
+            if touched:
+                _merge_batch(rows, [r.race_id for r in touched], list({r.race_year for r in touched if r.known}))
         finally:
             rows.unpersist()
 
-    def _merge_batch(rows: DataFrame) -> None:
+    def _merge_batch(rows: DataFrame, race_ids: list, seasons: list) -> None:
         upsert_drops(rows, load.path("results"), ["result_id", "race_id"],
-                     load.path("_staging_results"), [("driver_id", False)])
-        race_years = races.select("race_id", "race_year").distinct()
-        touched = [r.race_year for r in race_years.join(rows, "race_id", "left_semi").select("race_year").distinct().collect()]
-        if not touched:  # no race of the batch is known
+                     load.path("_staging_results"), [("driver_id", False)], race_ids)
+        if not seasons:  # no race of the batch is known
             return
         by_season = load.path("results_by_season")
         # the first batch takes over all results merged so far
         merged = rows if T.has_match(load.spark, f"{by_season}/race_year=*") else load.read("results", rows)
         latest = T.collapse_batch(merged, ["result_id", "race_id"], [("file_date", True), ("driver_id", False)])
-        seasonal = latest.join(race_years, "race_id")
+        seasonal = latest.join(race_years.drop("known"), "race_id")
         T.upsert(seasonal, by_season, ["result_id", "race_id", "race_year"], ["race_year"],
-                 load.path("_staging_by_season"), version="file_date", validate=False)
-        season = F.col("race_year").isin(*touched)
+                 load.path("_staging_by_season"), version="file_date", validate=False, touched=seasons)
+        season = F.col("race_year").isin(*seasons)
         results = load.read("results_by_season", seasonal).filter(season).drop("race_year")
         # whole seasons are recomputed, so replacing their partitions is the keyed merge
         T.overwrite_partitions(driver_standings_rows(presentation_rows(results, races.filter(season), drivers, teams)),

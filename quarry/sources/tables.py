@@ -205,24 +205,33 @@ def check_keys(source: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"upsert batch repeats keys {keys}")
 
 
-def _folders_of(spark: SparkSession, path: str, source: DataFrame, column: str, touched: DataFrame) -> DataFrame | None:
-    """Stored rows that may lie in the touched partitions; None if there are none.
+def _touched_rows(spark: SparkSession, path: str, source: DataFrame, by: Sequence[str],
+                  touched: Sequence | None) -> DataFrame | None:
+    """Stored rows of the partitions that ``source`` touches; None if there are none.
 
-    Whole numbers name their folders, so only those are listed and the cost doesn't
-    grow with the table; for other types the scan is pruned by their range.
+    Whole numbers name their folders, so only those are listed and read, and the cost
+    doesn't grow with the table; for other types the scan is pruned by their range.
     """
     table = spark.read.schema(source.schema)
-    if dict(source.dtypes)[column] in ("tinyint", "smallint", "int", "bigint"):
-        # as many values as folders to rewrite
-        values = [str(r[0]) for r in touched.select(column).distinct().collect() if r[0] is not None]
-        folders = f"{path}/{column}={{{','.join(values)}}}"
-        return table.option("basePath", path).parquet(folders) if values and has_match(spark, folders) else None
-    lo, hi = touched.agg(F.min(column), F.max(column)).first()
-    return table.parquet(path).filter(F.col(column).between(lo, hi))
+    parts = source.select(*by).distinct()
+    if dict(source.dtypes)[by[0]] in ("tinyint", "smallint", "int", "bigint"):
+        if touched is None:  # as many values as folders to rewrite
+            touched = [r[0] for r in source.select(by[0]).distinct().collect()]
+        values = sorted({v for v in touched if v is not None})
+        folders = f"{path}/{by[0]}={{{','.join(map(str, values))}}}"
+        if not values or not has_match(spark, folders):
+            return None
+        stored = table.option("basePath", path).parquet(folders)
+        if len(by) == 1:  # these folders hold nothing else
+            return stored
+    else:
+        lo, hi = parts.agg(F.min(by[0]), F.max(by[0])).first()
+        stored = table.parquet(path).filter(F.col(by[0]).between(lo, hi))
+    return stored.join(parts, by, "left_semi")
 
 
 def upsert(source: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str],
-           staging: str, version: str | None = None, validate: bool = True) -> None:
+           staging: str, version: str | None = None, validate: bool = True, touched: Sequence | None = None) -> None:
     """Keyed upsert of ``source`` into the partitioned Parquet table at ``path``.
 
     Matched rows are replaced, new rows inserted, none deleted; the table is
@@ -231,6 +240,9 @@ def upsert(source: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
     only those are read and rewritten, the others keep their files.  The merge
     is staged in ``staging`` (a folder this run owns) and then swapped in, so a
     failed run can be replayed from the start.
+
+    ``touched`` holds all values of the first partition column in ``source``, for
+    callers that know them already; otherwise they are looked up.
     """
     spark = source.sparkSession
     keys, by = _as_list(keys), _as_list(partition_by)
@@ -242,9 +254,8 @@ def upsert(source: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
     if not has_match(spark, f"{path}/{by[0]}=*"):
         write_partitioned(source, path, by)
         return
-    touched = source.select(*by).distinct()
-    target = _folders_of(spark, path, source, by[0], touched)
-    merged = source if target is None else merge_frames(target.join(touched, by, "left_semi"), source, keys, version)
+    target = _touched_rows(spark, path, source, by, touched)
+    merged = source if target is None else merge_frames(target, source, keys, version)
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(source.schema).parquet(staging)
     (spread(staged, by, [k for k in keys if k not in by]).write.mode("overwrite")

@@ -120,6 +120,18 @@ def test_upsert_reads_only_the_touched_folders(spark, ws):
     assert sorted(tuple(r) for r in got) == [(1, "new"), (2, "b"), (3, "c"), (4, "d"), (5, "e")]
 
 
+def test_upsert_takes_whole_folders_without_a_join(spark, ws, monkeypatch):
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, p int, v string")
+    T.upsert(rows((1, 1, "a"), (2, 1, "b"), (3, 3, "c"), (4, None, "d")), f"{ws}/w", ["k", "p"], ["p"], f"{ws}/stage", validate=False)
+    merge, plans = T.merge_frames, []
+    monkeypatch.setattr(T, "merge_frames", lambda target, *a: plans.append(target._jdf.queryExecution().toString()) or merge(target, *a))
+    T.upsert(rows((1, 1, "new"), (5, 9, "e")), f"{ws}/w", ["k", "p"], ["p"], f"{ws}/stage")
+    T.upsert(rows((2, 1, "newer")), f"{ws}/w", ["k", "p"], ["p"], f"{ws}/stage", touched=[1, None])
+    assert len(plans) == 2 and not any("Join" in p for p in plans)
+    assert sorted(map(repr, map(tuple, spark.read.parquet(f"{ws}/w").select("k", "p", "v").collect()))) == [
+        "(1, 1, 'new')", "(2, 1, 'newer')", "(3, 3, 'c')", "(4, None, 'd')", "(5, 9, 'e')"]
+
+
 def test_upsert_rejects_bad_batches(spark, ws):
     dup = spark.createDataFrame([(1, 1, "a"), (1, 1, "b")], "k int, p int, v string")
     with pytest.raises(ValueError):

@@ -32,6 +32,20 @@ def test_results_stream_equals_batch_standings(spark, sf01):
                      duck(sf01, R.DRIVER_STANDINGS_SQL))
 
 
+def test_results_of_unknown_races_are_kept_without_standings(spark, sf01):
+    load = R.RacingLoad(spark, sf01, "t_stream_unknown")
+    feed = load.raw("race_results")
+    handler = R.results_stream_handler(load, load.races(), load.drivers(), load.teams())
+    handler(feed.limit(0), 0)
+    assert not os.path.exists(load.path("results"))
+    handler(feed.limit(3).withColumn("raceId", F.lit(-1).cast(feed.schema["raceId"].dataType)), 1)  # a made-up race
+    assert spark.read.parquet(load.path("results")).filter("race_id = -1").count() > 0
+    assert not os.path.exists(load.path("driver_standings"))
+    handler(feed, 2)
+    assert_same_rows(spark.read.parquet(load.path("driver_standings")).select(
+        "race_year", "driver_id", "driver_name", "total_points", "number_wins", "rank"), duck(sf01, R.DRIVER_STANDINGS_SQL))
+
+
 def test_lap_arrivals_once_each(spark, sf01):
     got = R.stream_lap_arrivals(spark, sf01)
     assert_same_rows(got.drop("ingestion_date"), duck(sf01, LAPS_SQL))
