op5_personal_data: search texts for candidates once, and only where they can be

Symptom: finding personal data took 1,208 CPU seconds per input GB, nearly all in the two scans of the texts.
Evidence: timed one by one, the patterns for e-mail, loose and IP addresses cost most, also on texts without an at sign; the search for candidates ran twice for most texts, as its expression was used twice.
Fix: addresses, phone numbers and candidates are only searched for in texts that have the signs or digits they need; the IP pattern first looks for a digit; candidates are bound to a name before their overlaps are tested.
Effect: at 0.6 GB of input CPU 1040 -> 425 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9064 -> 2202 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 14.44 -> 14.44 GB, longest task 117 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 762 -> 312 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -26,7 +26,7 @@ from quarry.session import read_table
 _LOCAL = "A-Za-z0-9._%+-"
 # \G lets a match begin right where the last one ended, inside a run of the same characters
 EMAIL = rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+IP = r"(?=[0-9])(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
@@ -37,6 +37,8 @@ CANDIDATES = {
     "number": r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){7,40}+",
     "digits": r"(?<![0-9])[0-9]{8,}+",
 }
+#: Eight digits near each other, which every candidate that is a number has.
+DIGITS = r"[0-9](?:[\x20().-]{0,2}[0-9]){7}"
 CONTEXT = {"phone": "(?i)phone|tel|call|fax|mobile", "card": "(?i)card|visa|pay|credit", "mail": "(?i)mail|contact|write", "other": "(?i)order|isbn|serial|version|page|part"}
 #: Loose forms of valid data, as patterns and what replaces them, one after the other; the last form of a card has a mistyped digit.
 LOOSE = {
@@ -68,14 +70,22 @@ def _card_number(match: Column) -> Column:
 def known_personal_data(text: Column) -> Column:
     """Spans of valid e-mail addresses, IP addresses, card numbers and international phone numbers."""
     return F.concat(
-        matches(text, EMAIL, "email", 0),
+        F.when(text.contains("@"), matches(text, EMAIL, "email", 0)).otherwise(none()),
         matches(text, IP, "ip", 1, lambda m: m.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
         matches(text, CARD, "card", 2, _card_number),
-        matches(text, PHONE, "phone", 3, lambda m: F.length(_digits(m)).between(10, 15)))
+        F.when(text.contains("+"), matches(text, PHONE, "phone", 3, lambda m: F.length(_digits(m)).between(10, 15))).otherwise(none()))
 
 
 def _candidates(text: Column) -> Column:
-    return F.concat(*[matches(text, pattern, kind, 4 + i) for i, (kind, pattern) in enumerate(CANDIDATES.items())])
+    """All proposed spans; a text without a sign for "at", or without enough digits, isn't searched for that kind."""
+    address, number, digits = (matches(text, pattern, kind, 4 + i) for i, (kind, pattern) in enumerate(CANDIDATES.items()))
+    has_at = text.contains("@") | text.contains("at)") | text.contains("at]")
+    return F.concat(F.when(has_at, address).otherwise(none()), F.when(text.rlike(DIGITS), F.concat(number, digits)).otherwise(none()))
+
+
+def _proposed(text: Column, known: Column) -> Column:
+    """The candidates apart from known spans; ``let`` keeps ``apart`` from searching the text for each use of them."""
+    return let(_candidates(text), lambda found: apart(found, known))
 
 
 def _features(cut: Callable[[Column, Column], Column], span: Column) -> dict[str, Column]:
@@ -156,7 +166,7 @@ def fit_candidates(docs: DataFrame, text: str = "text", precision: float = PRECI
 
     # one pass over the texts gives the other candidates, and each valid span with the text around it
     whole = F.coalesce(F.col(text), F.lit(""))
-    seen = let(known_personal_data(whole), lambda known: let(apart(_candidates(whole), known), lambda proposed: F.when(
+    seen = let(known_personal_data(whole), lambda known: let(_proposed(whole, known), lambda proposed: F.when(
         F.size(known) + F.size(proposed) > 0,
         cutter(whole, lambda cut: F.struct(described(cut, proposed).alias("others"), around(cut, known).alias("valid"))))))
     spans = staged(docs.select(seen.alias("seen")), "spans")
@@ -195,7 +205,7 @@ def _added(text: Column, known: Column, model: SpanModel | None) -> Column:
 
     if model is None:
         return none()
-    return let(apart(_candidates(text), known), lambda found: F.when(F.size(found) == 0, none()).otherwise(
+    return let(_proposed(text, known), lambda found: F.when(F.size(found) == 0, none()).otherwise(
         let(cutter(text, lambda cut: F.filter(found, lambda s: model.takes(cut, s))), of_last)))
 
 

@@ -198,6 +198,20 @@ def test_personal_data(spark, none):
     assert found[1].known == [] and personal_data.find_personal_data(none).isEmpty()
 
 
+def test_candidates_are_searched_once_and_only_where_they_can_be(spark):
+    # made-up texts for this test
+    pick = random.Random(8)
+    bits = ["a.b@c.de", "x [at] y [dot] z", "x(at)y(dot)z", "at)", "10.0.0.1", "010.1.2.3.4", "+49 30 1234567", "1234567", "8", "12-34-56-7", " ", "(", ".", "-", "é", "@", "+"]
+    texts = [None, ""] + ["".join(pick.choices(bits, k=pick.randrange(12))) for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string").withColumn("text", F.coalesce("text", F.lit("")))
+    everywhere = F.concat(*[spans.matches(F.col("text"), p, k, 4 + i) for i, (k, p) in enumerate(personal_data.CANDIDATES.items())])
+    ips = spans.matches(F.col("text"), personal_data.IP.removeprefix("(?=[0-9])"), "ip", 1)
+    rows = docs.select(personal_data._candidates(F.col("text")).alias("found"), everywhere.alias("all"),
+                       spans.matches(F.col("text"), personal_data.IP, "ip", 1).alias("ip"), ips.alias("ips")).collect()
+    assert all(r.found == r["all"] and r.ip == r.ips for r in rows) and sum(map(len, (r.found for r in rows))) > 100
+    assert str(personal_data._proposed(F.col("text"), F.col("known"))).count("regexp_extract_all") == len(personal_data.CANDIDATES)
+
+
 def test_spans_equal_the_regular_expressions(spark):
     # made-up texts for this test
     pick = random.Random(5)
